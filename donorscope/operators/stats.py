@@ -61,22 +61,38 @@ def _quote(name: str) -> str:
 def top_k(df: DataFrame, key: str, k: int, n_name: str = "n") -> DataFrame:
     """The k most frequent non-NULL values of ``key`` with their count and rank.
 
-    Ties are broken by the value ascending. The count is one hash aggregate; the ranking
-    runs over the aggregated groups only.
+    Ties are broken by the value ascending. The count is one hash aggregate; the cut is a
+    ``TakeOrderedAndProject`` (per-partition top k, then a merge of k rows per partition),
+    so no step gathers the groups in one task.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(n_name))
-    return rank_rows(counts, [F.col(n_name).desc(), F.col(key).asc()], k)
+    return top_rows(counts, [F.col(n_name).desc(), F.col(key).asc()], k)
 
 
-def rank_rows(df: DataFrame, order: list[Column], k: int | None = None,
-              partition: list[str] | None = None, rank_name: str = "rank") -> DataFrame:
-    """Number rows 1.. by ``order`` (within ``partition``) and keep ranks up to k.
+def top_rows(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
+    """The first k rows by ``order`` numbered 1..k (a limit first, then ranking k rows)."""
+    head = df.orderBy(*order).limit(k)
+    return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
-    Used on aggregated tables whose size is the number of groups, never on raw rows.
+
+def rank_rows(df: DataFrame, order: list[Column], partition: list[str] | None = None,
+              rank_name: str = "rank") -> DataFrame:
+    """Number the rows of an aggregated table 1.. by ``order`` (within ``partition``).
+
+    Meant for tables with one row per group (campaigns, districts, conditions), never for
+    raw rows.
     """
     window = Window.partitionBy(*(partition or [])).orderBy(*order)
-    ranked = df.withColumn(rank_name, F.row_number().over(window))
-    return ranked.where(F.col(rank_name) <= k) if k is not None else ranked
+    return df.withColumn(rank_name, F.row_number().over(window))
+
+
+def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap even on a large table;
+    a larger side is left to the planner's shuffle join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def box_summary(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -175,11 +175,11 @@ _ISO_SQL = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
 _US_SQL = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}))?$"
 
 
-def _sql_list(values: list[str]) -> str:
+def sql_list(values: list[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def _sql_strip(expr: str) -> str:
+def sql_strip(expr: str) -> str:
     return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
@@ -187,8 +187,8 @@ def _sql_int(text: str, pattern: str, group: int) -> str:
     return f"CAST(coalesce(nullif(regexp_extract({text}, '{pattern}', {group}), ''), '0') AS BIGINT)"
 
 
-def _sql_timestamp(expr: str) -> str:
-    t = _sql_strip(expr)
+def sql_timestamp(expr: str) -> str:
+    t = sql_strip(expr)
 
     def i(group: int) -> str:
         return _sql_int(t, _ISO_SQL, group)
@@ -204,29 +204,29 @@ def _sql_timestamp(expr: str) -> str:
     )
 
 
-def _sql_location(expr: str) -> str:
+def sql_location(expr: str) -> str:
     inner = f"regexp_replace({expr}, '[^a-zA-Z0-9{_WS[1:-1]}]', '', 'g')"
-    return f"coalesce({_sql_strip(inner)}, 'Unknown')"
+    return f"coalesce({sql_strip(inner)}, 'Unknown')"
 
 
 def _sql_clean_select() -> str:
     flags = ",\n    ".join(
-        f"coalesce(lower({_sql_strip(raw)}) IN ({_sql_list(schema.FLAG_TRUE_TOKENS)}), false) AS {flag}"
+        f"coalesce(lower({sql_strip(raw)}) IN ({sql_list(schema.FLAG_TRUE_TOKENS)}), false) AS {flag}"
         for flag, raw in schema.HEALTH_FLAGS.items())
     return f"""
     form_id, donor_id,
-    {_sql_timestamp('date_remplissage')} AS form_ts,
-    CAST({_sql_timestamp('date_naissance')} AS DATE) AS birth_date,
-    CASE WHEN sexe IN ({_sql_list(schema.MALE_TOKENS)}) THEN 'Male'
-         WHEN sexe IN ({_sql_list(schema.FEMALE_TOKENS)}) THEN 'Female' END AS gender,
-    CASE WHEN {_sql_strip('eligibilite')} IN ({_sql_list(schema.ELIGIBLE_TOKENS)}) THEN 'Eligible'
+    {sql_timestamp('date_remplissage')} AS form_ts,
+    CAST({sql_timestamp('date_naissance')} AS DATE) AS birth_date,
+    CASE WHEN sexe IN ({sql_list(schema.MALE_TOKENS)}) THEN 'Male'
+         WHEN sexe IN ({sql_list(schema.FEMALE_TOKENS)}) THEN 'Female' END AS gender,
+    CASE WHEN {sql_strip('eligibilite')} IN ({sql_list(schema.ELIGIBLE_TOKENS)}) THEN 'Eligible'
          ELSE 'Ineligible' END AS eligibility,
-    CASE WHEN {_sql_strip('deja_donne')} IN ({_sql_list(schema.PREVIOUS_YES_TOKENS)}) THEN 'Yes'
-         WHEN {_sql_strip('deja_donne')} IN ({_sql_list(schema.PREVIOUS_NO_TOKENS)}) THEN 'No'
+    CASE WHEN {sql_strip('deja_donne')} IN ({sql_list(schema.PREVIOUS_YES_TOKENS)}) THEN 'Yes'
+         WHEN {sql_strip('deja_donne')} IN ({sql_list(schema.PREVIOUS_NO_TOKENS)}) THEN 'No'
          ELSE 'Unknown' END AS previous_donation,
     {flags},
-    {_sql_location('arrondissement')} AS district,
-    {_sql_location('quartier')} AS neighborhood,
+    {sql_location('arrondissement')} AS district,
+    {sql_location('quartier')} AS neighborhood,
     groupe_sanguin AS blood_type, phenotype, niveau_etude AS education, profession,
     centre AS campaign, campaign_type"""
 
@@ -268,3 +268,61 @@ FROM aged
 def featured_cte(body: str) -> str:
     """A DuckDB statement over the featured forms, available as ``featured``."""
     return f"WITH featured AS ({FEATURED_FORMS_SQL})\n{body}"
+
+NORMALIZE_ANSWERS_SQL = f"""
+SELECT form_id, received_at,
+  CASE WHEN sexe IN ({sql_list(schema.MALE_TOKENS)}) THEN 'Male'
+       WHEN sexe IN ({sql_list(schema.FEMALE_TOKENS)}) THEN 'Female' END AS gender,
+  CASE WHEN {sql_strip('eligibilite')} IN ({sql_list(schema.ELIGIBLE_TOKENS)}) THEN 'Eligible' ELSE 'Ineligible' END AS eligibility,
+  CASE WHEN {sql_strip('deja_donne')} IN ({sql_list(schema.PREVIOUS_YES_TOKENS)}) THEN 'Yes'
+       WHEN {sql_strip('deja_donne')} IN ({sql_list(schema.PREVIOUS_NO_TOKENS)}) THEN 'No' ELSE 'Unknown' END AS previous_donation,
+  {", ".join(f"coalesce(lower({sql_strip(raw)}) IN ({sql_list(schema.FLAG_TRUE_TOKENS)}), false) AS {flag}"
+             for flag, raw in schema.HEALTH_FLAGS.items())}
+FROM screening_forms"""
+
+PARSE_FORM_DATES_SQL = f"""
+SELECT form_id, received_at, {sql_timestamp('date_remplissage')} AS form_ts,
+  CAST({sql_timestamp('date_naissance')} AS DATE) AS birth_date
+FROM screening_forms"""
+
+CLEAN_LOCATIONS_SQL = f"""
+SELECT form_id, received_at, {sql_location('arrondissement')} AS district,
+  {sql_location('quartier')} AS neighborhood
+FROM screening_forms"""
+
+BINARIZE_FLAGS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY form_id ORDER BY received_at DESC) AS _rn FROM screening_forms)
+SELECT form_id, {", ".join(f"CAST(coalesce({raw} IN ({sql_list(schema.ANALYSIS_TRUE_TOKENS)}), false) AS INTEGER) AS {flag}"
+                           for flag, raw in schema.HEALTH_FLAGS.items())}
+FROM ranked WHERE _rn = 1"""
+
+ML_ENCODED_FORMS_SQL = featured_cte(f"""
+SELECT form_id, age, CASE gender WHEN 'Male' THEN 1 WHEN 'Female' THEN 0 END AS gender_male,
+  {", ".join(f"CAST({flag} AS INTEGER) AS {flag}" for flag in schema.FLAGS)},
+  CASE previous_donation WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS previous_donation,
+  CASE WHEN eligibility = 'Eligible' THEN 1 ELSE 0 END AS eligible
+FROM featured""")
+
+_PARSED_SQL = f"""
+WITH p AS (
+  SELECT *, {sql_timestamp('date_remplissage')} AS form_ts,
+    CAST({sql_timestamp('date_naissance')} AS DATE) AS birth_date FROM screening_forms)"""
+
+VALIDATE_SCREENING_FORMS_SQL = _PARSED_SQL + f"""
+SELECT 'form_date_unreadable' AS check_name,
+  count(*) FILTER (date_remplissage IS NOT NULL AND {sql_strip('date_remplissage')} <> '' AND form_ts IS NULL) AS n_rows FROM p
+UNION ALL SELECT 'birth_date_unreadable',
+  count(*) FILTER (date_naissance IS NOT NULL AND {sql_strip('date_naissance')} <> '' AND birth_date IS NULL) FROM p
+UNION ALL SELECT 'age_out_of_range',
+  count(*) FILTER (birth_date IS NOT NULL AND ({schema.AS_OF_YEAR} - year(birth_date) < 0
+                   OR {schema.AS_OF_YEAR} - year(birth_date) >= 100)) FROM p
+UNION ALL SELECT 'gender_unrecognized', count(*) FILTER (sexe IS NOT NULL
+  AND sexe NOT IN ({sql_list(schema.MALE_TOKENS + schema.FEMALE_TOKENS)})) FROM p
+UNION ALL SELECT 'history_unknown', count(*) FILTER (coalesce({sql_strip('deja_donne')} NOT IN
+  ({sql_list(schema.PREVIOUS_YES_TOKENS + schema.PREVIOUS_NO_TOKENS)}), true)) FROM p
+UNION ALL SELECT 'donor_id_missing', count(*) FILTER (donor_id IS NULL) FROM p
+UNION ALL SELECT 'exact_duplicate', CAST(coalesce(sum(c - 1), 0) AS BIGINT)
+  FROM (SELECT count(*) AS c FROM screening_forms GROUP BY {", ".join(schema.RAW_FORM_COLUMNS)})
+UNION ALL SELECT 'redelivered', CAST(coalesce(sum(c) FILTER (d > 1), 0) AS BIGINT)
+  FROM (SELECT form_id, count(*) AS c, count(DISTINCT received_at) AS d FROM screening_forms GROUP BY form_id)"""

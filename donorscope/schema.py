@@ -60,3 +60,10 @@ FEATURE_COLUMNS = [
     "health_risk_score", "form_date", "year", "month", "year_month",
 ]
 FEATURED_COLUMNS = CLEAN_COLUMNS + FEATURE_COLUMNS
+
+# Columns of a raw screening-form delivery, in stored order.
+RAW_FORM_COLUMNS = [
+    "form_id", "received_at", "donor_id", "date_remplissage", "date_naissance", "sexe", "niveau_etude",
+    "profession", "arrondissement", "quartier", "deja_donne", *HEALTH_FLAGS.values(), "eligibilite",
+    "groupe_sanguin", "phenotype", "centre", "campaign_type", "autres_raisons",
+]
