@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.inputs import featured_forms
-from donorscope.plans import campaigns, geography, health, overview, retention, trends
+from donorscope.plans import approx, campaigns, geography, health, overview, retention, trends
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +256,18 @@ def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illustrative lifetime-value waterfall: base, retention and loyalty adjustments, total."""
     return retention.lifetime_value(featured_forms(spark, data_dir))
+
+
+def approx_distinct_donors_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct donors per campaign."""
+    return approx.approx_distinct_donors_by_campaign(featured_forms(spark, data_dir))
+
+
+def approx_age_quartiles_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate age quartiles per district."""
+    return approx.approx_age_quartiles_by_district(featured_forms(spark, data_dir))
+
+
+def approx_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent neighborhoods."""
+    return approx.approx_top_neighborhoods(featured_forms(spark, data_dir))

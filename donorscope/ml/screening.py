@@ -53,10 +53,15 @@ def deferral_rules(featured: DataFrame) -> DataFrame:
     return featured.select("form_id", *rule_columns())
 
 
-def request_features(requests: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
-    """Model features of each distinct request; a flag is set only by exactly 'Oui' or 'Yes'."""
+def request_features(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Model features of each distinct request; a flag is set only by exactly 'Oui' or 'Yes'.
+
+    Resubmissions are identical rows; ``dedupe`` keeps one per request_id (a stream
+    de-duplicates upstream instead).
+    """
     flags = [fx.request_flag(F.col(raw)).alias(flag) for flag, raw in schema.HEALTH_FLAGS.items()]
-    base = requests.dropDuplicates(["request_id"]).select(
+    distinct = requests.dropDuplicates(["request_id"]) if dedupe else requests
+    base = distinct.select(
         "request_id", F.col("age").cast("int").alias("age"),
         fx.gender(F.col("sexe")).alias("gender"),
         fx.previous_donation(F.col("deja_donne")).alias("previous_donation"), *flags)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorscope.ml.preparation import apply_fill_values, fit_fill_values, standardize_column
+from donorscope.session import ship_package
 
 
 class _HasColumns(Params):
@@ -118,6 +119,7 @@ class RandomFourierFeaturesModel(Model, _RffParams, DefaultParamsReadable, Defau
         return w, b
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_package(dataset.sparkSession)
         w, b = self.weights()
         scale = np.sqrt(2.0 / w.shape[1])
 

@@ -65,3 +65,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     folder = shared_work_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Stages that run Python on executors (pandas UDFs, ``mapInPandas``, stateful pandas
+    streaming) reference functions of this package. Installing the package on every
+    executor is the usual deployment; otherwise it is zipped from the driver and
+    distributed with ``SparkContext.addPyFile``, as ``--py-files`` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="donorscope-package-")
+    archive = os.path.join(folder, "donorscope.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for current, _, files in os.walk(package_root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(current, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
