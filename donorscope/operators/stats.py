@@ -32,22 +32,30 @@ def grouped_rate(df: DataFrame, keys: list[str], condition: Column, rate_name: s
             .drop("_hits"))
 
 
-def share(df: DataFrame, keys: list[str], value: str, zero_fill: bool = True) -> DataFrame:
+def share(df: DataFrame, keys: list[str], value: str, zero_fill: bool = True,
+          values: list | None = None) -> DataFrame:
     """Per (keys, value): n and pct = 100 * n / rows of the keys' group.
 
     With ``zero_fill`` every observed value of ``value`` appears in every group, with n 0
-    for absent pairs. That is a crosstab: ``groupBy(keys).pivot(value).count()`` (Spark
-    bounds the distinct pivot values by ``spark.sql.pivotMaxValues``) turned back into
-    long form. Rows with a NULL key or value are expected to be filtered by the caller.
+    for absent pairs. That is a crosstab: ``groupBy(keys).pivot(value).count()`` turned
+    back into long form. When the column's possible ``values`` are known (canonical
+    columns), the pivot needs no extra pass to discover them and values that never occur
+    are dropped afterwards; otherwise Spark finds them (bounded by
+    ``spark.sql.pivotMaxValues``). Rows with a NULL key or value are expected to be
+    filtered by the caller.
     """
     value_type = df.schema[value].dataType.simpleString()
     if zero_fill and keys:
-        wide = df.groupBy(*keys).pivot(value).count()
+        grouped = df.groupBy(*keys)
+        wide = (grouped.pivot(value, list(values)) if values is not None else grouped.pivot(value)).count()
         value_cols = [c for c in wide.columns if c not in keys]
         filled = wide.select(*keys, *[F.coalesce(F.col(_quote(c)), F.lit(0)).cast("long").alias(c)
                                       for c in value_cols])
         counts = (filled.unpivot(keys, [F.col(_quote(c)) for c in value_cols], value, "n")
                   .withColumn(value, F.col(value).cast(value_type)))
+        if values is not None:
+            seen = F.sum("n").over(Window.partitionBy(value))
+            counts = counts.withColumn("_seen", seen).where(F.col("_seen") > 0).drop("_seen")
     else:
         counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy(*keys)) if keys else F.sum("n").over(Window.partitionBy())

@@ -77,7 +77,7 @@ def age_box_by_location(featured: DataFrame, level: str = "district") -> DataFra
 def gender_by_location(featured: DataFrame, level: str = "district") -> DataFrame:
     """Gender percentages within each location, zero-filled."""
     rows = featured.where(F.col("gender").isNotNull() & F.col(level).isNotNull())
-    return share(rows, [level], "gender").select(level, "gender", "n", "pct")
+    return share(rows, [level], "gender", values=schema.GENDER_VALUES).select(level, "gender", "n", "pct")
 
 
 # DuckDB statements stating the same results over the raw tables.

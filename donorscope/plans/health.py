@@ -52,7 +52,7 @@ def eligibility_by_demographic(featured: DataFrame, dim: str) -> DataFrame:
     """Eligibility percentages within each value of ``dim`` (gender or age group)."""
     keys = [dim, "age_group_order"] if dim == "age_group" else [dim]
     rows = featured.where(F.col(dim).isNotNull())
-    return share(rows, keys, "eligibility").select(*keys, "eligibility", "n", "pct")
+    return share(rows, keys, "eligibility", values=schema.ELIGIBILITY_VALUES).select(*keys, "eligibility", "n", "pct")
 
 
 def eligibility_by_age_group(featured: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorscope import schema
 from donorscope.operators.stats import pct, share, top_k
 from donorscope.plans.forms import featured_cte
 
@@ -67,7 +68,7 @@ def gender_distribution(featured: DataFrame) -> DataFrame:
 def age_gender_counts(featured: DataFrame) -> DataFrame:
     """Counts per age group and gender, zero-filled over the observed values."""
     rows = featured.where(F.col("age_group").isNotNull() & F.col("gender").isNotNull())
-    return (share(rows, ["age_group", "age_group_order"], "gender")
+    return (share(rows, ["age_group", "age_group_order"], "gender", values=schema.GENDER_VALUES)
             .select("age_group", "age_group_order", "gender", "n"))
 
 

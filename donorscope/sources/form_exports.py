@@ -2,7 +2,7 @@
 
 Exports arrive as text lines (file name, line number, line). Line 1 of each file is its
 header, spelled in one of several ways; every other line is a record. The whole parse is
-built-in column work: a quote-aware ``split``, ``transform`` to unquote fields, a header
+built-in column work: Spark's CSV parser applied per line (``from_csv``), a header
 table (one row per file) resolved to canonical names and joined back to its lines, and
 ``array_position`` to pick each canonical column. Empty lines, lines whose field count
 differs from their header's, and lines of files without a header are quarantined with
@@ -56,22 +56,35 @@ HEADER_ALIASES = {
 # Header fragments that identify the blood-group column wherever they appear.
 BLOOD_TYPE_MARKERS = ["Groupe Sanguin", "Blood Type"]
 
-# A comma followed by an even number of double quotes up to the end of the line lies
-# outside quotes.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Quoted sections of a CSV line: a double quote, then anything but quotes or doubled
+# quotes, then a closing quote.
+_QUOTED = '"(?:[^"]|"")*"'
 
+# Widest record the parser reads; a line with more fields than this is quarantined.
+MAX_FIELDS = 64
+_WIDE_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 
-def split_fields(line: Column) -> Column:
-    """CSV fields of a line: split outside quotes, unquote and undouble quotes; '' -> NULL."""
-    raw = F.split(line, _FIELD_SEPARATOR, -1)
 
-    def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-        value = F.when(quoted, inner).otherwise(field)
-        return F.when(field == "", F.lit(None).cast("string")).otherwise(value)
+def field_count(line: Column) -> Column:
+    """Number of CSV fields: commas outside quotes, plus one (linear-time regex)."""
+    return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
 
-    return F.transform(raw, unquote)
+
+def _csv_options() -> dict[str, str]:
+    return {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+
+
+def with_fields(df: DataFrame, line: str, out: str = "_fields") -> DataFrame:
+    """Add the CSV fields of column ``line`` as an array (quotes removed; empty -> NULL).
+
+    Spark's CSV parser (``from_csv`` on a wide all-string schema) runs once per line in
+    its own projection; only the first ``field_count`` fields are kept.
+    """
+    parsed = df.withColumn("_csv", F.from_csv(F.col(line), _WIDE_SCHEMA, _csv_options()))
+    fields = F.slice(F.array(*[F.col(f"_csv.f{i}") for i in range(MAX_FIELDS)]), 1,
+                     F.least(field_count(F.col(line)), F.lit(MAX_FIELDS)))
+    return parsed.withColumn(out, fields).drop("_csv")
 
 
 def _canonical_header(cell: Column) -> Column:
@@ -96,19 +109,19 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     The header table has one row per file and is joined to the record lines on
     file_name (a broadcast when it is small, a shuffle join otherwise).
     """
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", F.transform(split_fields(_without_cr(F.col("line"))), _canonical_header)
-                       .alias("_names")))
+    header_lines = lines.where(F.col("line_no") == 1).select("file_name", _without_cr(F.col("line")).alias("_h"))
+    headers = with_fields(header_lines, "_h", "_cells").select(
+        "file_name", F.transform(F.col("_cells"), _canonical_header).alias("_names"))
     records = (lines.where(F.col("line_no") > 1)
                .select("file_name", "line_no", "line", _without_cr(F.col("line")).alias("_text")))
     joined = records.join(headers, "file_name", "left")
-    fields = split_fields(F.col("_text"))
-    with_fields = joined.withColumn("_fields", fields)
+    counted = joined.withColumn("_count", field_count(F.col("_text")))
     reason = (F.when(F.col("_names").isNull(), F.lit("no_header"))
               .when(F.col("_text") == "", F.lit("empty_line"))
-              .when(F.size("_fields") != F.size("_names"), F.lit("field_count")))
-    checked = with_fields.withColumn("_reason", reason)
-    good = checked.where(F.col("_reason").isNull())
+              .when(F.col("_count") != F.size("_names"), F.lit("field_count"))
+              .when(F.col("_count") > MAX_FIELDS, F.lit("too_many_fields")))
+    checked = counted.withColumn("_reason", reason)
+    good = with_fields(checked.where(F.col("_reason").isNull()), "_text")
     picked = [F.when(F.array_position("_names", c) > 0,
                      F.element_at("_fields", F.array_position("_names", c).cast("int"))).alias(c)
               for c in EXPORT_COLUMNS]
