@@ -32,6 +32,7 @@ def trained_model(spark: SparkSession, data_dir: str, model_type: str = "rf") ->
         name = f"{kind}_test_predictions"
         publish(trained.test_predictions, base, name)
         trained.test_predictions = read_published(spark, base, name)
+        trained.release()
         _TRAINED[key] = (trained, path)
     return _TRAINED[key]
 

@@ -137,8 +137,8 @@ QUALITY_CHECKS = [
 def validate_screening_forms(raw: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
     """Number of raw deliveries failing each data-quality check; all checks always listed.
 
-    Row-level checks are one aggregate; the two duplicate checks group by the whole row
-    and by form_id. Each is a partial/final aggregate, so no group is gathered in one task.
+    Row-level checks are one aggregate; the two duplicate checks group by row hashes and
+    by form_id. Each is a partial/final aggregate, so no group is gathered in one task.
     """
     form_ts = fx.parse_timestamp(F.col("date_remplissage"))
     birth = fx.parse_date(F.col("date_naissance"))
@@ -155,7 +155,11 @@ def validate_screening_forms(raw: DataFrame, as_of_year: int = schema.AS_OF_YEAR
         F.count_if(fx.previous_donation(F.col("deja_donne")) == "Unknown").alias("history_unknown"),
         F.count_if(F.col("donor_id").isNull()).alias("donor_id_missing"),
     )
-    duplicates = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
+    # Identical rows share form_id, received_at and two independent 64-bit hashes of the
+    # whole row; grouping on those four columns shuffles 32 bytes per row instead of the row.
+    row_hashes = [F.xxhash64(*[F.col(c) for c in raw.columns], F.lit(seed)) for seed in (17, 29)]
+    duplicates = (raw.groupBy(F.col("form_id"), F.col("received_at"), row_hashes[0].alias("_h1"),
+                              row_hashes[1].alias("_h2")).agg(F.count(F.lit(1)).alias("c"))
                   .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("n_rows"))
                   .select(F.lit("exact_duplicate").alias("check_name"), "n_rows"))
     redelivered = (raw.groupBy("form_id")

@@ -100,3 +100,7 @@ SELECT 'health_risk_score', CAST(min(health_risk_score) AS DOUBLE), CAST(max(hea
 
 EXPORT_FILTERED_FORMS_SQL = featured_cte("""
 SELECT * FROM featured WHERE district IN ('Kessaro 1', 'Kessaro 3') AND eligibility IN ('Eligible')""")
+
+DEFAULT_CAMPAIGN_COMPARISON_SQL = featured_cte("""
+, firsts AS (SELECT DISTINCT campaign FROM featured WHERE campaign IS NOT NULL ORDER BY campaign LIMIT 5)
+SELECT form_id, campaign AS key_value FROM featured WHERE campaign IN (SELECT campaign FROM firsts)""")

@@ -25,7 +25,8 @@ CASES += [
     ("geocode_residence_areas", form_jobs.geocode_residence_areas, geography.GEOCODE_RESIDENCE_AREAS_SQL),
     ("donor_map_points", form_jobs.donor_map_points, geography.DONOR_MAP_POINTS_SQL),
     *[(n, getattr(form_jobs, n), getattr(selection, n.upper() + "_SQL"))
-      for n in ["filter_segment", "filter_date_range", "filter_choices", "default_comparison", "feature_ranges",
+      for n in ["filter_segment", "filter_date_range", "filter_choices", "default_comparison",
+                "default_campaign_comparison", "feature_ranges",
                 "export_filtered_forms"]],
     *[(n, getattr(models, n), getattr(preparation, n.upper() + "_SQL"))
       for n in ["modeling_table", "impute_features", "standardize_features", "one_hot_features"]],
