@@ -1,15 +1,20 @@
 """Streaming jobs over the form-delivery stream.
 
-Deliveries are keyed by form_id; the latest ``received_at`` wins. A per-form state
-(Spark's fault-tolerant state store, via ``applyInPandasWithState``) remembers the
-latest delivery seen, so repeats and older deliveries arriving late change nothing and
-no delivery is dropped for being late. When a correction replaces a form, the state
-emits a retraction of the old values (-1) and the new values (+1), so running counts
-move the form between days or statuses without ever double-counting it.
+Deliveries are keyed by form_id; the latest ``received_at`` wins, so repeats and older
+deliveries arriving late change nothing and no delivery is dropped for being late.
+
+* Ingestion keeps the latest row per form as a JVM streaming aggregate.
+* Running counts need the form's previous values to retract them when a correction
+  arrives, which no built-in aggregate offers; a per-form state in Spark's
+  fault-tolerant state store (``applyInPandasWithState``) emits a retraction of the old
+  values (-1) and the new values (+1), so counts move a form between days or statuses
+  without ever double-counting it. That state function runs in Python once per form
+  touched by a micro-batch, which is its main cost.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,33 +42,28 @@ def _order(col: str = "received_at") -> F.Column:
     return F.col(col).cast("string")
 
 
-def _keep_latest(key, batches, state):
-    """Pass on a form's newest delivery of the batch when it is newer than the state."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    top = pdf.sort_values("_order", kind="stable").iloc[[-1]]
-    order = top["_order"].iloc[0]
-    if state.exists and order <= state.get[0]:
-        return
-    state.update((order,))
-    yield top
+def _newest(batches) -> tuple[pd.DataFrame, int]:
+    """The group's rows (usually one chunk) and the position of its newest delivery."""
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    return pdf, int(np.argmax(pdf["_order"].to_numpy()))
 
 
 def _changes(value_cols: list[str]):
     """State function emitting (-1 old values, +1 new values) when a form's latest delivery changes."""
     def fn(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        top = pdf.sort_values("_order", kind="stable").iloc[-1]
-        order = top["_order"]
+        pdf, i = _newest(batches)
+        order = pdf["_order"].iat[i]
         old = state.get if state.exists else None
         if old is not None and order <= old[0]:
             return
-        new_values = [None if pd.isna(top[c]) else str(top[c]) for c in value_cols]
+        new_values = [None if pd.isna(v) else str(v) for v in (pdf[c].iat[i] for c in value_cols)]
         state.update((order, *new_values))
-        rows = []
-        if old is not None:
-            rows.append([*old[1:], -1])
-        rows.append([*new_values, 1])
-        yield pd.DataFrame(rows, columns=[*value_cols, "delta"])
+        if old is None:
+            yield pd.DataFrame({**{c: [v] for c, v in zip(value_cols, new_values)}, "delta": [1]})
+        else:
+            yield pd.DataFrame({**{c: [o, v] for c, o, v in zip(value_cols, old[1:], new_values)},
+                                "delta": [-1, 1]})
     return fn
 
 
@@ -80,17 +80,19 @@ def _changes_stream(deliveries: DataFrame, values: dict[str, F.Column]) -> DataF
 def ingest_forms(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Stream deliveries into a clean-forms change log; returns the current clean forms.
 
-    Only deliveries newer than the form's state reach the log, one folder per
-    micro-batch; the table is the latest logged row per form_id.
+    The latest delivery per form is a JVM streaming aggregate (``max_by`` of the cleaned
+    row by arrival) kept in the state store; in update mode each micro-batch logs the
+    current row of every form it touched, one committed folder per batch. The table is
+    the latest logged row per form_id, so repeats and late older deliveries change nothing.
     """
-    cleaned = clean_deliveries(delivery_stream(spark, source)).withColumn("_order", _order())
-    out_schema = cleaned.schema
-    changes = cleaned.groupBy("form_id").applyInPandasWithState(
-        _keep_latest, out_schema, "_order string", "update", GroupStateTimeout.NoTimeout)
+    cleaned = clean_deliveries(delivery_stream(spark, source))
+    columns = cleaned.columns
+    latest = (cleaned.groupBy("form_id")
+              .agg(F.max_by(F.struct(*[F.col(c) for c in columns if c != "form_id"]), _order()).alias("_row"))
+              .select("form_id", "_row.*"))
     out = f"{location}/changes"
-    run_until_available(changes, f"{location}/checkpoint", batch_sink(spark, out, lambda b, _: b.drop("_order")),
-                        output_mode="update")
-    log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in out_schema.fields if f.name != "_order")
+    run_until_available(latest, f"{location}/checkpoint", batch_sink(spark, out), output_mode="update")
+    log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cleaned.schema.fields)
     log = read_batches(spark, out, log_schema)
     return latest_per_key(log.drop("batch"), "form_id", "received_at")
 
