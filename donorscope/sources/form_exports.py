@@ -129,3 +129,23 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined = checked.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
     return parsed, quarantined
+
+
+def resolve_form_headers(df: DataFrame) -> DataFrame:
+    """Rename the columns of a forms CSV read with its own header to the stored raw names.
+
+    Headers are matched as in the export files (trimmed, underscores read as spaces,
+    blood-group markers anywhere); when several headers map to one name the last one
+    wins; unknown headers keep their names. Renaming is positional, so headers with dots,
+    commas or case-only differences are safe.
+    """
+    names = []
+    for header in df.columns:
+        cell = header.strip()
+        target = HEADER_ALIASES.get(cell) or HEADER_ALIASES.get(cell.replace("_", " "))
+        if target is None and any(marker in cell for marker in BLOOD_TYPE_MARKERS):
+            target = "groupe_sanguin"
+        names.append(target or header)
+    last = {name: i for i, name in enumerate(names)}
+    renamed = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    return renamed.select(*[F.col(f"_c{i}").alias(name) for name, i in last.items()])

@@ -92,3 +92,19 @@ def test_stream_restart_counts_each_form_once(spark):
     latest = clean_screening_forms(raw)
     assert kpis.n == latest.count()
     assert kpis.eligible_rate == 100.0 * latest.where("eligibility = 'Eligible'").count() / latest.count()
+
+
+def test_csv_headers_resolve_to_stored_names(spark):
+    # Header spellings and values are made up for the test.
+    text = ('N° fiche,ID, Date de remplissage de la fiche ,Genre,"Porteur(HIV,hbs,hcv)",'
+            'Groupe Sanguin ABO / Rhesus ,ÉLIGIBILITÉ_AU_DON.,Other\n'
+            'F1,DN-1,2020-01-02,Femme,Non,O+,Eligible,x\n')
+    folder = tempfile.mkdtemp(prefix="csv-headers-")
+    with open(os.path.join(folder, "forms.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    from donorscope.sources.csv_files import read_csv
+    from donorscope.sources.form_exports import resolve_form_headers
+    df = resolve_form_headers(read_csv(spark, folder))
+    assert df.columns == ["export_no", "donor_id", "date_remplissage", "sexe", "porteur_hiv_hbs_hcv",
+                          "groupe_sanguin", "eligibilite", "Other"]
+    assert df.first().sexe == "Femme"
