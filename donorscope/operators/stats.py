@@ -108,25 +108,35 @@ def box_summary(df: DataFrame, key: str, value: str) -> DataFrame:
 
     Quartiles are exact linear-interpolation percentiles (position (m - 1) * p, 0-based);
     whiskers are the most extreme values within 1.5 IQR of the quartiles; outliers are
-    counted. Two aggregates joined on the key: the quartiles, then the whiskers and
-    outlier count over the rows joined with their group's fences.
+    counted. The rows are read once, into counts per (key, value); everything else works
+    on that table, whose size is the number of distinct values per key (ages: about a
+    hundred), not the number of rows.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_v"))
-    quartiles = (rows.groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("m"),
-                      F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-                 .select(key, "m", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3")))
-    fenced = quartiles.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-                      .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
+    counts = rows.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+              .withColumn("m", F.sum("_c").over(Window.partitionBy(key))))
+
+    def quantile(p: float) -> Column:
+        pos = (F.col("m") - 1) * p
+        lo, hi = F.floor(pos), F.ceil(pos)
+        v_lo = F.max(F.when(F.col("_before") <= lo, F.col("_v")))
+        v_hi = F.max(F.when(F.col("_before") <= hi, F.col("_v")))
+        frac = F.first(pos - lo)
+        return v_lo + frac * (v_hi - v_lo)
+
+    quartiles = placed.groupBy(key).agg(F.first("m").alias("m"), quantile(0.25).alias("q1"),
+                                        quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
+    fences = quartiles.select(key, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+                              (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    whiskers = (rows.join(fenced.select(key, "_lo", "_hi"), on=key)
-                .groupBy(key)
+    whiskers = (counts.join(fences, key).groupBy(key)
                 .agg(F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
                      F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
-                     F.count_if(~inside).alias("outliers")))
-    return quartiles.join(whiskers, on=key).select(
-        key, "m", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+                     F.coalesce(F.sum(F.when(~inside, F.col("_c"))), F.lit(0)).cast("long").alias("outliers")))
+    return quartiles.join(whiskers, key).select(
+        key, F.col("m").cast("long").alias("m"), "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def unpivot_columns(df: DataFrame, ids: list[str], columns: list[str], name: str,
