@@ -36,22 +36,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints, published tables and models.
 
     It is the session's ``spark.checkpoint.dir``. Only a local-mode session without one
-    gets a fresh temporary folder (there the local disk is the whole cluster); a cluster
-    session without the setting is an error, since a machine-local folder would not be
-    visible to the other executors.
+    gets a fresh temporary folder (there the local disk is the whole cluster), the same
+    one for the rest of the application; a cluster session without the setting is an
+    error, since a machine-local folder would not be visible to the other executors.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_WORK:
+        return _LOCAL_WORK[sc.applicationId]
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="donorscope-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    _LOCAL_WORK[sc.applicationId] = folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
     return folder
 
 
