@@ -11,7 +11,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorscope.jobs.models import trained_model
 from donorscope.session import job_dir
