@@ -10,15 +10,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "donorscope",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "donorscope",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library assumes.
 
     Timestamps in the data carry no zone, so the session zone is pinned to UTC; adaptive
-    execution is on so skewed joins and tiny shuffles are re-planned at run time.
+    execution is on so skewed joins and tiny shuffles are re-planned at run time. Pass
+    ``master=None`` when the master comes from ``spark-submit``.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
