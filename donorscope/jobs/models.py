@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorscope import schema
 from donorscope.jobs.inputs import eligibility_requests, featured_forms
 from donorscope.ml import classification, evaluation, preparation, screening
 from donorscope.session import job_dir
@@ -125,24 +126,26 @@ def explain_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     trained, path = trained_model(spark, data_dir, "rf")
     model = PipelineModel.load(path)
     inputs = screening.request_features(eligibility_requests(spark, data_dir))
-    decisions = screening.combine_rules_and_model(classification.score(model, inputs))
+    shown = ["age", "health_risk_score", *schema.FLAGS, "gender", "previous_donation", "age_group"]
+    decisions = screening.combine_rules_and_model(classification.score(model, inputs), keep=shown)
     top = [name for name, _ in classification.feature_importance(trained, 5)]
-    return screening.explain(decisions, inputs, top)
+    return screening.explain(decisions, top)
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests with the fitted model and with a copy loaded in a new session."""
+    """Score requests with the fitted model and with a copy loaded in a new session.
+
+    Both models score the same rows in one pass: the loaded copy scores the output of
+    the fitted one, whose input columns come back unchanged.
+    """
     trained, _ = trained_model(spark, data_dir, "rf")
     path = job_dir(spark, "models", "round_trip", new_run_id())
     trained.model.write().save(path)
     fresh = spark.newSession()
     loaded = PipelineModel.load(path)
     inputs = screening.request_features(eligibility_requests(fresh, data_dir))
-    saved = classification.score(trained.model, screening.request_features(eligibility_requests(spark, data_dir)))
-    again = classification.score(loaded, inputs)
-    a = saved.select("request_id", F.col("probability_eligible").alias("probability_saved"),
-                     F.col("prediction").alias("_ps"))
-    b = again.select("request_id", F.col("probability_eligible").alias("probability_loaded"),
-                     F.col("prediction").alias("_pl"))
-    return a.join(b, "request_id").select("request_id", "probability_saved", "probability_loaded",
-                                          (F.col("_ps") == F.col("_pl")).alias("same_prediction"))
+    first = classification.score(trained.model, inputs).withColumnsRenamed(
+        {"probability_eligible": "probability_saved", "prediction": "_ps"})
+    both = classification.score(loaded, first)
+    return both.select("request_id", "probability_saved", F.col("probability_eligible").alias("probability_loaded"),
+                       (F.col("_ps") == F.col("prediction")).alias("same_prediction"))

@@ -1,14 +1,15 @@
 """Held-out evaluation: metrics, confusion matrix, ROC curve and AUC.
 
 The ROC curve needs running sums over scores in descending order. Rather than sorting
-every distinct score in one task, scores are grouped into fixed buckets of the [0, 1]
-range: bucket totals get a running sum over at most ``buckets`` rows, and rows get a
-running sum within their own bucket, a window partitioned by bucket. Their sum is the
-exact cumulative count.
+every distinct score in one task, scores are grouped into quantile buckets: bucket
+totals get a running sum over at most ``buckets`` rows, and rows get a running sum
+within their own bucket, a window partitioned by bucket. Their sum is the exact
+cumulative count.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +40,18 @@ def confusion_matrix(preds: DataFrame, label: str = "target", prediction: str =
 
 
 def _score_table(preds: DataFrame, label: str, score: str, buckets: int) -> DataFrame:
-    """Per distinct score: positives, negatives and the cumulative counts at or above it."""
+    """Per distinct score: positives, negatives and the cumulative counts at or above it.
+
+    Distinct scores are split into ``buckets`` ranges at their approximate quantiles
+    (``QuantileDiscretizer``), so each bucket's window partition holds a similar share of
+    the scores however they cluster.
+    """
     per_score = preds.groupBy(F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    bucketed = per_score.withColumn(
-        "_b", F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int"))
+    per_score = per_score.where(F.col("score").isNotNull())
+    discretizer = QuantileDiscretizer(numBuckets=buckets, inputCol="score", outputCol="_bd",
+                                      relativeError=1.0 / (4 * buckets), handleInvalid="keep")
+    bucketed = discretizer.fit(per_score).transform(per_score).withColumn("_b", F.col("_bd").cast("int"))
     totals = bucketed.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
                                         F.count(F.lit(1)).alias("_bc"))
     above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -78,28 +78,33 @@ def next_step(category: Column) -> Column:
             .when(category == 0, "other_support"))
 
 
-def combine_rules_and_model(scored: DataFrame) -> DataFrame:
+def combine_rules_and_model(scored: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rule decision first, model decision otherwise, with reason, waits and next step.
 
     ``scored`` holds request_id, the ``<flag>_flag`` booleans, ``probability_eligible``
-    and ``prediction``.
+    and ``prediction``; columns named in ``keep`` are carried along after the decision.
     """
+    keep = keep or []
     renamed = scored.select("request_id", "probability_eligible", "prediction",
-                            *[F.col(f"{f}_flag").alias(f) for f in schema.FLAGS])
-    ruled = renamed.select("request_id", "probability_eligible", "prediction", *rule_columns())
+                            *[F.col(f"{f}_flag").alias(f) for f in schema.FLAGS],
+                            *[F.col(c).alias(f"_keep_{c}") for c in keep])
+    ruled = renamed.select("request_id", "probability_eligible", "prediction", *rule_columns(),
+                           *[f"_keep_{c}" for c in keep])
     by_rule = F.col("category").isNotNull()
     category = F.when(by_rule, F.col("category")).when(F.col("prediction") == 1, 2).otherwise(0).cast("int")
     return ruled.select(
         "request_id", category.alias("category"),
         F.when(by_rule, F.lit(0.0)).otherwise(F.col("probability_eligible")).alias("probability"),
         F.when(by_rule, "rule").otherwise("model").alias("decided_by"),
-        "reason", "wait_months", "max_wait_months", next_step(category).alias("next_step"))
+        "reason", "wait_months", "max_wait_months", next_step(category).alias("next_step"),
+        *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 
-def explain(decisions: DataFrame, inputs: DataFrame, top_features: list[str]) -> DataFrame:
+def explain(decisions: DataFrame, top_features: list[str]) -> DataFrame:
     """Verdict, confidence and factors per request.
 
-    Model decisions list the globally most important features in rank order as
+    ``decisions`` is ``combine_rules_and_model`` output that kept the request's input
+    columns. Model decisions list the globally most important features in rank order as
     'feature=value' with the request's own value (for a one-hot feature, the request's
     category of that column); rule decisions give the rule's reason and its wait.
     """
@@ -116,8 +121,7 @@ def explain(decisions: DataFrame, inputs: DataFrame, top_features: list[str]) ->
     rule_factor = F.array(F.when(F.col("wait_months").isNotNull(),
                                  F.concat(F.col("reason"), F.lit(", "), F.col("wait_months").cast("string"),
                                           F.lit(" months"))).otherwise(F.col("reason")))
-    joined = decisions.join(inputs, "request_id")
-    return joined.select("request_id", verdict.alias("verdict"), confidence.alias("confidence"),
+    return decisions.select("request_id", verdict.alias("verdict"), confidence.alias("confidence"),
                          F.when(F.col("decided_by") == "rule", rule_factor).otherwise(model_factors).alias("factors"))
 
 
