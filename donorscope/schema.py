@@ -41,7 +41,7 @@ REQUEST_TRUE_TOKENS = ["Oui", "Yes"]
 AGE_EDGES = [0, 18, 25, 35, 45, 55, 65, 100]
 AGE_LABELS = ["<18", "18-24", "25-34", "35-44", "45-54", "55-64", "65+"]
 
-# Reference year for ages: age = AS_OF_YEAR - birth year, birthdays ignored.
+# Year at which ages are computed: age = AS_OF_YEAR - birth year, birthdays ignored.
 AS_OF_YEAR = 2025
 
 # Place that stands for the city centre; unknown residence areas are put there.

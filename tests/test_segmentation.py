@@ -43,7 +43,7 @@ def test_approximate_silhouette_is_close(spark):
     exact = segments.silhouette_score(spark, data_dir).first().silhouette
     donors = spark.read.parquet(f"{data_dir}/segmented_donors.parquet")
     est = segmentation.approx_silhouette(donors, ["pca_1", "pca_2", "pca_3"], "cluster", "record_id",
-                                         sample_rows=800, reference_per_cluster=300).first()
+                                         sample_rows=800, others_per_cluster=300).first()
     assert abs(est.silhouette - exact) <= 0.02
     assert est.n_rows == donors.count()
 
