@@ -25,10 +25,11 @@ def clean_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featured_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the featured forms table and return it."""
+    """Publish the featured forms table, partitioned by form year, and return it."""
     base = tables_dir(spark)
-    publish(featured_forms(spark, data_dir), base, "featured_screening_forms")
-    return read_published(spark, base, "featured_screening_forms")
+    featured = featured_forms(spark, data_dir)
+    publish(featured, base, "featured_screening_forms", partition_by=["year"])
+    return read_published(spark, base, "featured_screening_forms", featured.schema)
 
 
 def normalize_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = tables_dir(spark)
     run = new_run_id()
-    publish(forms.featured_screening_forms(raw_forms(spark, data_dir)), base, "featured_screening_forms", run)
-    featured = read_published(spark, base, "featured_screening_forms")
+    built = forms.featured_screening_forms(raw_forms(spark, data_dir))
+    publish(built, base, "featured_screening_forms", run, partition_by=["year"])
+    featured = read_published(spark, base, "featured_screening_forms", built.schema)
     counts = [("featured_screening_forms", featured.count())]
     outputs = {name: report(featured) for name, report in REPORTS.items()}
     outputs["donor_map_points"] = geography.donor_map_points(raw_forms(spark, data_dir), places(spark, data_dir))

@@ -44,7 +44,11 @@ def filter_date_range(featured: DataFrame, start: dt.date | str | None = None,
     """
     lo = F.lit(start).cast("date") if start is not None else featured.agg(F.min("form_date")).scalar()
     hi = F.lit(end).cast("date") if end is not None else featured.agg(F.max("form_date")).scalar()
-    return featured.where((F.col("form_date") >= lo) & (F.col("form_date") <= hi)).select("form_id", "form_ts")
+    in_range = (F.col("form_date") >= lo) & (F.col("form_date") <= hi)
+    if "year" in featured.columns and start is not None and end is not None:
+        # Implied by the date bounds; stated so a table stored by year skips other years.
+        in_range = in_range & F.col("year").between(F.year(lo), F.year(hi))
+    return featured.where(in_range).select("form_id", "form_ts")
 
 
 def filter_choices(featured: DataFrame, columns: list[str] | None = None) -> DataFrame:

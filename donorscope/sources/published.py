@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def new_run_id() -> str:
@@ -41,16 +42,31 @@ def committed_versions(spark: SparkSession, base: str, name: str) -> list[str]:
     return sorted(versions)
 
 
-def publish(df: DataFrame, base: str, name: str, run_id: str | None = None) -> str:
-    """Write ``df`` as a new committed version of table ``name``; returns its path."""
+def publish(df: DataFrame, base: str, name: str, run_id: str | None = None,
+            partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new committed version of table ``name``; returns its path.
+
+    ``partition_by`` lays the version out in folders per value, so filters on those
+    columns skip whole folders when the table is read.
+    """
     path = f"{base}/{name}/{run_id or new_run_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
-def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The latest committed version of table ``name``."""
+def read_published(spark: SparkSession, base: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The latest committed version of table ``name``.
+
+    With ``schema`` (the written one) partition columns keep their type and the columns
+    come back in the written order.
+    """
     versions = committed_versions(spark, base, name)
     if not versions:
         raise FileNotFoundError(f"no committed version of {name} under {base}")
-    return spark.read.parquet(f"{base}/{name}/{versions[-1]}")
+    path = f"{base}/{name}/{versions[-1]}"
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
