@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.forms import tables_dir
@@ -32,8 +35,6 @@ def upsert_clean_forms(spark: SparkSession, data_dir: str, batch_months: int = 6
 
 
 def _tag(data_dir: str) -> str:
-    import hashlib
-    import os
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorscope import schema
+from donorscope.plans.forms import featured_cte
 
 NUMERIC_FEATURES = ["age", "health_risk_score"]
 CATEGORICAL_FEATURES = ["gender", "previous_donation", "age_group"]
@@ -144,12 +145,7 @@ def stratified_split(df: DataFrame, label: str = "target", key: str = "form_id",
 
 # DuckDB statements stating the same results over the raw tables.
 
-def _featured(body: str) -> str:
-    from donorscope.plans.forms import featured_cte
-    return featured_cte(body)
-
-
-MODELING_TABLE_SQL = _featured(f"""
+MODELING_TABLE_SQL = featured_cte(f"""
 SELECT form_id, age, health_risk_score, {", ".join(f"CAST({f} AS INTEGER) AS {f}" for f in schema.FLAGS)},
   gender, previous_donation, age_group, CASE WHEN eligibility = 'Eligible' THEN 1 ELSE 0 END AS target
 FROM featured WHERE (SELECT count(*) FROM featured) >= 10""")
@@ -157,7 +153,7 @@ FROM featured WHERE (SELECT count(*) FROM featured) >= 10""")
 _MODE_SQL = ("coalesce((SELECT {c} FROM featured WHERE {c} IS NOT NULL GROUP BY {c} "
              "ORDER BY count(*) DESC, {c} LIMIT 1), 'Unknown')")
 
-IMPUTE_FEATURES_SQL = _featured(f"""
+IMPUTE_FEATURES_SQL = featured_cte(f"""
 SELECT form_id,
   coalesce(CAST(age AS DOUBLE), (SELECT quantile_cont(CAST(age AS DOUBLE), 0.5) FROM featured)) AS age,
   coalesce(CAST(health_risk_score AS DOUBLE),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from donorscope import functions as fx
 from donorscope import schema
+from donorscope.plans.forms import featured_cte
 
 # Deferral rules in priority order: (flag, category, permanent, wait in months).
 DEFERRAL_RULES = [
@@ -125,18 +126,13 @@ def explain(decisions: DataFrame, top_features: list[str]) -> DataFrame:
                          F.when(F.col("decided_by") == "rule", rule_factor).otherwise(model_factors).alias("factors"))
 
 
-def _featured(body: str) -> str:
-    from donorscope.plans.forms import featured_cte
-    return featured_cte(body)
-
-
 def _rule_sql(pick) -> str:
     whens = " ".join(f"WHEN {flag} THEN {pick(flag, category, permanent, wait)}"
                      for flag, category, permanent, wait in DEFERRAL_RULES)
     return f"CASE {whens} END"
 
 
-DEFERRAL_RULES_SQL = _featured(f"""
+DEFERRAL_RULES_SQL = featured_cte(f"""
 SELECT form_id,
   CAST({_rule_sql(lambda f, c, p, w: c)} AS INTEGER) AS category,
   {_rule_sql(lambda f, c, p, w: "'" + f + "'")} AS reason,

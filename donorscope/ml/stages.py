@@ -26,7 +26,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorscope.ml.preparation import apply_fill_values, fit_fill_values, standardize_column
+from donorscope.ml.preparation import apply_fill_values, fit_fill_values, fit_standardizer, standardize_column
 from donorscope.session import ship_package
 
 
@@ -88,7 +88,6 @@ class PopulationScaler(Estimator, _HasColumns, DefaultParamsReadable, DefaultPar
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> PopulationScalerModel:
-        from donorscope.ml.preparation import fit_standardizer
         cols = self.getOrDefault(self.numericCols)
         stats = fit_standardizer(dataset, cols)
         return PopulationScalerModel(numericCols=cols, stats=json.dumps(stats))

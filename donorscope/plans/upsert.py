@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscope.operators.dedup import latest_per_key
-from donorscope.plans.forms import clean_deliveries
-from donorscope.sources.published import committed_versions, publish
+from donorscope.plans.forms import CLEAN_FORMS_SQL, clean_deliveries
+from donorscope.sources.published import committed_versions, new_run_id, publish
 
 STORE_NAME = "clean_forms_store"
 
 
+def batch_key(batch_months: int) -> F.Column:
+    """Batch number of a delivery: months since year 0 of received_at, divided by batch_months."""
+    return F.floor((F.year("received_at") * 12 + F.month("received_at") - 1) / batch_months).cast("long")
+
+
 def batch_keys(raw: DataFrame, batch_months: int = 6) -> list[int]:
-    """Sorted batch numbers present: months since year 0 of received_at, divided by batch_months."""
-    key = F.floor((F.year("received_at") * 12 + F.month("received_at") - 1) / batch_months).cast("long")
-    return [r[0] for r in raw.select(key.alias("b")).distinct().orderBy("b").collect()]
+    """Sorted batch numbers present (one per calendar period, so bounded by the time span)."""
+    return [r[0] for r in raw.select(batch_key(batch_months).alias("b")).distinct().orderBy("b").collect()]
 
 
 def merge_batch(stored: DataFrame | None, batch_clean: DataFrame) -> DataFrame:
@@ -41,9 +45,9 @@ def upsert_in_batches(spark: SparkSession, raw: DataFrame, base: str, batch_mont
 
     ``stop_after`` applies at most that many batches (to stop and resume later).
     """
-    key = F.floor((F.year("received_at") * 12 + F.month("received_at") - 1) / batch_months).cast("long")
-    done = {v.split("-")[0] for v in committed_versions(spark, base, STORE_NAME)}
+    key = batch_key(batch_months)
     versions = committed_versions(spark, base, STORE_NAME)
+    done = {v.split("-")[0] for v in versions}
     latest = f"{base}/{STORE_NAME}/{versions[-1]}" if versions else None
     applied = 0
     for b in batch_keys(raw, batch_months):
@@ -54,21 +58,12 @@ def upsert_in_batches(spark: SparkSession, raw: DataFrame, base: str, batch_mont
             break
         stored = spark.read.parquet(latest) if latest else None
         batch = clean_deliveries(raw.where(key == b))
-        latest = publish(merge_batch(stored, batch), base, STORE_NAME, f"{tag}-{_suffix()}")
+        latest = publish(merge_batch(stored, batch), base, STORE_NAME, f"{tag}-{new_run_id()}")
         applied += 1
     return latest
 
 
-def _suffix() -> str:
-    from donorscope.sources.published import new_run_id
-    return new_run_id()
-
-
-def _clean_with_received_sql() -> str:
-    from donorscope.plans.forms import CLEAN_FORMS_SQL
-    return (f"WITH c AS ({CLEAN_FORMS_SQL}) SELECT c.*, r.received_at FROM c JOIN "
-            "(SELECT form_id, max(received_at) AS received_at FROM screening_forms GROUP BY form_id) r USING (form_id)")
-
-
 # DuckDB statement: the stored table after the last batch.
-UPSERT_CLEAN_FORMS_SQL = _clean_with_received_sql()
+UPSERT_CLEAN_FORMS_SQL = (
+    f"WITH c AS ({CLEAN_FORMS_SQL}) SELECT c.*, r.received_at FROM c JOIN "
+    "(SELECT form_id, max(received_at) AS received_at FROM screening_forms GROUP BY form_id) r USING (form_id)")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -87,8 +88,6 @@ def ship_package(spark: SparkSession) -> None:
     executor is the usual deployment; otherwise it is zipped from the driver and
     distributed with ``SparkContext.addPyFile``, as ``--py-files`` would.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from donorscope.operators.dedup import latest_per_key
-from donorscope.plans.forms import clean_deliveries
+from donorscope.plans.forms import CLEAN_FORMS_SQL, clean_deliveries, featured_cte
 from donorscope.session import ship_package
 from donorscope.streaming.runner import batch_sink, read_batches, read_latest, run_until_available, totals_sink
 
@@ -146,7 +146,6 @@ def campaign_kpis(spark: SparkSession, source: str, location: str) -> DataFrame:
 # DuckDB statements stating the final results of the streams.
 
 def _final_sql() -> tuple[str, str, str]:
-    from donorscope.plans.forms import CLEAN_FORMS_SQL, featured_cte
     ingest = (f"WITH c AS ({CLEAN_FORMS_SQL}) SELECT c.form_id, r.received_at, c.donor_id, c.form_ts, "
               "c.eligibility, c.previous_donation, c.campaign FROM c JOIN (SELECT form_id, max(received_at) "
               "AS received_at FROM screening_forms GROUP BY form_id) r USING (form_id)")

@@ -70,8 +70,6 @@ def totals_sink(spark: SparkSession, out: str, keys: list[str], measures: list[s
     skipped. The totals table has one row per key (days, campaigns), so rewriting it per
     batch is cheap.
     """
-    from pyspark.sql import functions as F
-
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"batch={batch_id:012d}"
         base, table = out.rsplit("/", 1)
