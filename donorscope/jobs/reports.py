@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.inputs import featured_forms
-from donorscope.plans import approx, campaigns, geography, health, overview, retention, trends
+from donorscope.plans import approx, campaigns, donors, geography, health, overview, retention, trends
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,3 +271,13 @@ def approx_age_quartiles_by_district(spark: SparkSession, data_dir: str) -> Data
 def approx_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent neighborhoods."""
     return approx.approx_top_neighborhoods(featured_forms(spark, data_dir))
+
+
+def donor_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donors by number of forms filled."""
+    return donors.donor_visit_frequency(featured_forms(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-year donor cohort that returns the following year."""
+    return donors.cohort_retention(featured_forms(spark, data_dir))

@@ -5,13 +5,13 @@ import pytest
 from donorscope.jobs import forms as form_jobs
 from donorscope.jobs import loads, models, reports, segments, streams
 from donorscope.ml import preparation, screening
-from donorscope.plans import approx, campaigns, geography, health, overview, retention, selection, trends, upsert
+from donorscope.plans import approx, campaigns, donors, geography, health, overview, retention, selection, trends, upsert
 from donorscope.plans import forms as plan_forms
 from donorscope.plans import segments as plan_segments
 from donorscope.streaming import forms_stream, requests_stream
 from oracle import assert_same_rows, sf_dir
 
-REPORT_MODULES = [overview, geography, health, trends, campaigns, retention]
+REPORT_MODULES = [overview, geography, health, trends, campaigns, retention, donors]
 
 CASES = [(name, getattr(reports, name), getattr(m, name.upper() + "_SQL"))
          for m in REPORT_MODULES for name in dir(reports)
