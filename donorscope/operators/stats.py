@@ -33,39 +33,29 @@ def grouped_rate(df: DataFrame, keys: list[str], condition: Column, rate_name: s
 
 
 def share(df: DataFrame, keys: list[str], value: str, zero_fill: bool = True,
-          values: list | None = None) -> DataFrame:
+          domain_by: list[str] | None = None) -> DataFrame:
     """Per (keys, value): n and pct = 100 * n / rows of the keys' group.
 
-    With ``zero_fill`` every observed value of ``value`` appears in every group, with n 0
-    for absent pairs. That is a crosstab: ``groupBy(keys).pivot(value).count()`` turned
-    back into long form. When the column's possible ``values`` are known (canonical
-    columns), the pivot needs no extra pass to discover them and values that never occur
-    are dropped afterwards; otherwise Spark finds them (bounded by
-    ``spark.sql.pivotMaxValues``). Rows with a NULL key or value are expected to be
-    filtered by the caller.
+    With ``zero_fill`` every value observed anywhere appears in every group, with n 0 for
+    absent pairs (a crosstab in long form). The source is read once, into counts per
+    (keys, value); the observed values, each group's counts (a map with one entry per
+    value) and the zero rows are then built on that small table, with no join and no
+    second pass. ``domain_by`` (a subset of ``keys``) gives each of its values its own
+    set of observed values, for several crosstabs stacked in one table. Rows with a NULL
+    key or value are expected to be filtered by the caller.
     """
-    value_type = df.schema[value].dataType.simpleString()
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
     if zero_fill and keys:
-        grouped = df.groupBy(*keys)
-        wide = (grouped.pivot(value, list(values)) if values is not None else grouped.pivot(value)).count()
-        value_cols = [c for c in wide.columns if c not in keys]
-        filled = wide.select(*keys, *[F.coalesce(F.col(_quote(c)), F.lit(0)).cast("long").alias(c)
-                                      for c in value_cols])
-        counts = (filled.unpivot(keys, [F.col(_quote(c)) for c in value_cols], value, "n")
-                  .withColumn(value, F.col(value).cast(value_type)))
-        if values is not None:
-            seen = F.sum("n").over(Window.partitionBy(value))
-            counts = counts.withColumn("_seen", seen).where(F.col("_seen") > 0).drop("_seen")
-    else:
-        counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+        observed = F.array_sort(F.collect_set(value).over(Window.partitionBy(*(domain_by or []))))
+        per_group = (counts.withColumn("_values", observed).groupBy(*keys)
+                     .agg(F.first("_values").alias("_values"),
+                          F.map_from_entries(F.collect_list(F.struct(value, "n"))).alias("_counts")))
+        counts = per_group.select(*keys, F.explode("_values").alias(value), "_counts").select(
+            *keys, value, F.coalesce(F.try_element_at("_counts", F.col(value)), F.lit(0)).cast("long").alias("n"))
     total = F.sum("n").over(Window.partitionBy(*keys)) if keys else F.sum("n").over(Window.partitionBy())
     return counts.withColumn("pct", pct(F.col("n"), total))
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def top_k(df: DataFrame, key: str, k: int, n_name: str = "n") -> DataFrame:
     """The k most frequent non-NULL values of ``key`` with their count and rank.
 

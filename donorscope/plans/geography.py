@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from donorscope import functions as fx
 from donorscope import schema
-from donorscope.operators.stats import box_summary, grouped_rate, share, small_side, top_k, top_rows
+from donorscope.operators.stats import (
+    box_summary, grouped_rate, rank_rows, share, small_side, top_rows, unpivot_columns,
+)
 from donorscope.plans.forms import featured_cte, latest_deliveries, sql_timestamp
 
 
@@ -53,13 +55,17 @@ def donor_map_points(raw_forms: DataFrame, places: DataFrame) -> DataFrame:
             .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("donors")))
 
 
-def top_locations(featured: DataFrame, k: int = 10) -> DataFrame:
-    """The k districts and the k neighborhoods with the most forms."""
-    parts = []
-    for level in ("district", "neighborhood"):
-        ranked = top_k(featured, level, k)
-        parts.append(ranked.select(F.lit(level).alias("level"), F.col(level).alias("value"), "n", "rank"))
-    return parts[0].unionByName(parts[1])
+def top_locations(featured: DataFrame, k: int = 10, levels: tuple[str, ...] = ("district", "neighborhood")) -> DataFrame:
+    """The k districts and the k neighborhoods with the most forms.
+
+    Both levels are counted in one pass (the two columns unpivoted into (level, value));
+    the ranking per level runs over the aggregated counts, cut early by a
+    ``WindowGroupLimit``.
+    """
+    long = unpivot_columns(featured, [], list(levels), "level", "value", "string").where(F.col("value").isNotNull())
+    counts = long.groupBy("level", "value").agg(F.count(F.lit(1)).alias("n"))
+    return rank_rows(counts, [F.col("n").desc(), F.col("value").asc()], ["level"]) \
+        .where(F.col("rank") <= k).select("level", "value", "n", F.col("rank").cast("int"))
 
 
 def top_district_eligibility(featured: DataFrame, k: int = 10) -> DataFrame:
@@ -77,7 +83,7 @@ def age_box_by_location(featured: DataFrame, level: str = "district") -> DataFra
 def gender_by_location(featured: DataFrame, level: str = "district") -> DataFrame:
     """Gender percentages within each location, zero-filled."""
     rows = featured.where(F.col("gender").isNotNull() & F.col(level).isNotNull())
-    return share(rows, [level], "gender", values=schema.GENDER_VALUES).select(level, "gender", "n", "pct")
+    return share(rows, [level], "gender").select(level, "gender", "n", "pct")
 
 
 # DuckDB statements stating the same results over the raw tables.

@@ -52,7 +52,7 @@ def eligibility_by_demographic(featured: DataFrame, dim: str) -> DataFrame:
     """Eligibility percentages within each value of ``dim`` (gender or age group)."""
     keys = [dim, "age_group_order"] if dim == "age_group" else [dim]
     rows = featured.where(F.col(dim).isNotNull())
-    return share(rows, keys, "eligibility", values=schema.ELIGIBILITY_VALUES).select(*keys, "eligibility", "n", "pct")
+    return share(rows, keys, "eligibility").select(*keys, "eligibility", "n", "pct")
 
 
 def eligibility_by_age_group(featured: DataFrame) -> DataFrame:
@@ -155,7 +155,8 @@ def condition_impact(featured: DataFrame, min_rows: int = 10) -> DataFrame:
     when the rate without is 0. Ranked from the lowest clamped ratio.
     """
     counts = _condition_counts(featured)
-    total = featured.agg(F.count(F.lit(1))).scalar()
+    # Flags are never NULL, so every condition's two groups together hold all forms.
+    total = F.col("n_with") + F.col("n_without")
     rate_with = pct(F.col("eligible_with"), F.col("n_with"))
     rate_without = pct(F.col("eligible_without"), F.col("n_without"))
     rows = (counts.where(total >= min_rows)

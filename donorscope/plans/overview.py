@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorscope import schema
 from donorscope.operators.stats import pct, share, top_k
 from donorscope.plans.forms import featured_cte
 
@@ -35,23 +34,22 @@ def age_histogram(featured: DataFrame, bins: int = 20) -> DataFrame:
     """Counts of non-NULL ages in ``bins`` equal-width bins between the minimum and maximum.
 
     The maximum falls in the last bin; when all ages are equal there is one bin holding
-    every row. The bounds are scalar subqueries computed once; the binning is one
-    aggregate; the empty bins come from a ``sequence`` over the bounds, not from a join
-    with the rows.
+    every row. The rows are read once, into counts per distinct age; the bounds, the
+    binning and the empty bins are worked out on that small table.
     """
-    ages = featured.where(F.col("age").isNotNull()).select(F.col("age").cast("double").alias("age"))
-    lo = ages.agg(F.min("age")).scalar()
-    hi = ages.agg(F.max("age")).scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    bin_of = F.when(F.lit(hi) == F.lit(lo), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("age") - lo) / width), F.lit(bins - 1))).cast("int")
-    counts = ages.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    bounds = ages.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).where(F.col("lo").isNotNull())
-    grid = bounds.select(
-        "lo", "hi",
-        F.explode(F.sequence(F.lit(0), F.when(F.col("hi") == F.col("lo"), 0).otherwise(bins - 1))).alias("bin"))
+    per_age = (featured.where(F.col("age").isNotNull())
+               .groupBy(F.col("age").cast("double").alias("age")).agg(F.count(F.lit(1)).alias("_c")))
+    everywhere = Window.partitionBy()
+    bounded = per_age.withColumn("lo", F.min("age").over(everywhere)).withColumn("hi", F.max("age").over(everywhere))
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    bin_of = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
+        F.least(F.floor((F.col("age") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
+    counts = bounded.groupBy(bin_of.alias("bin"), "lo", "hi").agg(F.sum("_c").alias("n"))
+    grid = (counts.select("lo", "hi").distinct()
+            .select("lo", "hi", F.explode(F.sequence(F.lit(0), F.when(F.col("hi") == F.col("lo"), 0)
+                                                       .otherwise(bins - 1))).alias("bin")))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    return (grid.join(counts, on="bin", how="left")
+    return (grid.join(counts.select("bin", "n"), on="bin", how="left")
             .select(F.col("bin"),
                     (F.col("lo") + F.col("bin") * step).alias("bin_start"),
                     F.when(F.col("hi") == F.col("lo"), F.col("lo"))
@@ -68,7 +66,7 @@ def gender_distribution(featured: DataFrame) -> DataFrame:
 def age_gender_counts(featured: DataFrame) -> DataFrame:
     """Counts per age group and gender, zero-filled over the observed values."""
     rows = featured.where(F.col("age_group").isNotNull() & F.col("gender").isNotNull())
-    return (share(rows, ["age_group", "age_group_order"], "gender", values=schema.GENDER_VALUES)
+    return (share(rows, ["age_group", "age_group_order"], "gender")
             .select("age_group", "age_group_order", "gender", "n"))
 
 

@@ -43,8 +43,9 @@ def returning_vs_new(featured: DataFrame) -> DataFrame:
     """Split between returning and new donors, unknown history left out; needs both."""
     rows = featured.where(F.col("previous_donation").isin("Yes", "No"))
     split = share(rows, [], "previous_donation", zero_fill=False)
-    both = rows.agg(F.count_distinct("previous_donation")).scalar()
-    return split.where(both == 2).select("previous_donation", "n", "pct")
+    present = F.count(F.lit(1)).over(Window.partitionBy())
+    return split.withColumn("_present", present).where(F.col("_present") == 2) \
+        .select("previous_donation", "n", "pct")
 
 
 def retention_by_campaign_type(featured: DataFrame) -> DataFrame:

@@ -45,21 +45,21 @@ def cluster_category_shares(segmented: DataFrame) -> DataFrame:
 
 
 def cluster_outcome_rates(segmented: DataFrame) -> DataFrame:
-    """Eligibility and donation-history percentages per cluster, zero-filled over observed values."""
-    parts = []
-    for outcome in ("eligibility", "previous_donation"):
-        rows = segmented.select("cluster", F.col(outcome).alias("value")).where(F.col("value").isNotNull())
-        parts.append(share(rows, ["cluster"], "value").select(
-            "cluster", F.lit(outcome).alias("outcome"), "value", "n", "pct"))
-    return parts[0].unionByName(parts[1])
+    """Eligibility and donation-history percentages per cluster, zero-filled over observed values.
+
+    Both outcomes are read in one pass (unpivoted), each with its own observed values.
+    """
+    long = unpivot_columns(segmented, ["cluster"], ["eligibility", "previous_donation"], "outcome", "value",
+                           "string").where(F.col("value").isNotNull())
+    return share(long, ["cluster", "outcome"], "value", domain_by=["outcome"]) \
+        .select("cluster", "outcome", "value", "n", "pct")
 
 
 def cluster_vs_overall(segmented: DataFrame) -> DataFrame:
-    """Eligibility mix of every cluster beside the overall mix."""
-    per_cluster = segmented.select(F.concat(F.lit("Cluster "), F.col("cluster").cast("string")).alias("group_label"),
-                                   "eligibility")
-    overall = segmented.select(F.lit("Overall").alias("group_label"), "eligibility")
-    rows = per_cluster.unionByName(overall).where(F.col("eligibility").isNotNull())
+    """Eligibility mix of every cluster beside the overall mix (each row counted under both labels)."""
+    labels = F.array(F.concat(F.lit("Cluster "), F.col("cluster").cast("string")), F.lit("Overall"))
+    rows = (segmented.where(F.col("eligibility").isNotNull())
+            .select(F.explode(labels).alias("group_label"), "eligibility"))
     return share(rows, ["group_label"], "eligibility").select("group_label", "eligibility", "n", "pct")
 
 

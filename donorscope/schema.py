@@ -67,8 +67,3 @@ RAW_FORM_COLUMNS = [
     "profession", "arrondissement", "quartier", "deja_donne", *HEALTH_FLAGS.values(), "eligibilite",
     "groupe_sanguin", "phenotype", "centre", "campaign_type", "autres_raisons",
 ]
-
-# Values the canonical columns can take after cleaning.
-GENDER_VALUES = ["Female", "Male"]
-ELIGIBILITY_VALUES = ["Eligible", "Ineligible"]
-PREVIOUS_VALUES = ["No", "Unknown", "Yes"]
