@@ -26,10 +26,18 @@ def ingest_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, base, "raw_forms_from_exports")
 
 
+# Version of the stored clean-forms layout and cleaning rules; bump it when either changes.
+STORE_VERSION = "1"
+
+
 def upsert_clean_forms(spark: SparkSession, data_dir: str, batch_months: int = 6) -> DataFrame:
-    """Merge the deliveries into the stored clean forms, resuming after the last applied batch."""
+    """Merge the deliveries into the stored clean forms, resuming after the last applied batch.
+
+    The store lives under a path naming the source, the batch length and the store
+    version, so a rerun resumes its own batches and never mixes layouts.
+    """
     raw = raw_forms(spark, data_dir)
-    base = job_dir(spark, "stores", _tag(data_dir))
+    base = job_dir(spark, "stores", f"v{STORE_VERSION}", _tag(data_dir), f"months{batch_months}")
     latest = upsert.upsert_in_batches(spark, raw, base, batch_months)
     return spark.read.parquet(latest)
 

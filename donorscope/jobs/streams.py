@@ -1,8 +1,10 @@
 """Entry points for the streaming jobs.
 
 Each job keeps its checkpoint and output under the shared work folder, in a location
-derived from the source path, so running it again on the same source resumes from its
-checkpoint instead of starting over.
+derived from the source path and the version of its state layout, so running it again on
+the same source resumes from its checkpoint instead of starting over, while a release that
+changes a job's state or cleaning rules starts a fresh checkpoint rather than resuming an
+incompatible one.
 """
 
 from __future__ import annotations
@@ -17,9 +19,13 @@ from donorscope.session import job_dir
 from donorscope.streaming import forms_stream, requests_stream
 
 
+# Version of the streams' state layout and cleaning rules; bump it when either changes.
+STATE_VERSION = "2"
+
+
 def _location(spark: SparkSession, name: str, data_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", name, tag)
+    return job_dir(spark, "streams", f"{name}-v{STATE_VERSION}", tag)
 
 
 def _source(data_dir: str, table: str) -> str:
