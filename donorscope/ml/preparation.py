@@ -85,14 +85,22 @@ def standardize_features(imputed: DataFrame, columns: list[str] | None = None) -
 
 
 def category_lists(df: DataFrame, columns: list[str], max_categories: int = 10_000) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values of each column (a bounded list per column)."""
-    lists = {}
-    for c in columns:
-        values = [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct()
-                  .orderBy(c).limit(max_categories + 1).collect()]
+    """Sorted distinct non-NULL values of each column, found in one pass.
+
+    The columns are unpivoted into (column, value) pairs and de-duplicated by one
+    aggregate; at most ``max_categories`` per column (plus one, to detect overflow) are
+    brought to the driver, and a column with more raises.
+    """
+    pairs = (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+             .unpivot([], columns, "_column", "_value").where(F.col("_value").isNotNull()).distinct())
+    ranked = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("_column").orderBy("_value")))
+    rows = ranked.where(F.col("_r") <= max_categories + 1).collect()
+    lists: dict[str, list[str]] = {c: [] for c in columns}
+    for row in sorted(rows, key=lambda r: (r["_column"], r["_r"])):
+        lists[row["_column"]].append(row["_value"])
+    for c, values in lists.items():
         if len(values) > max_categories:
             raise ValueError(f"{c} has more than {max_categories} categories")
-        lists[c] = values
     return lists
 
 
