@@ -10,11 +10,19 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["overview_kpis", "eligibility_by_age_group", "condition_correlation",
-                                  "campaign_age_box", "retention_two_factor", "top_phenotypes"])
+REPORTS = sorted(name for name, fn in vars(reports).items()
+                 if callable(fn) and getattr(fn, "__module__", "") == reports.__name__)
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def test_reports_are_listed():
+    assert len(REPORTS) >= 50
+
+
+@pytest.mark.parametrize("name", REPORTS)
 def test_reports_run_without_python(spark, name):
     plan = plan_text(getattr(reports, name)(spark, sf_dir("sf0.001")))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_scan_reads_only_needed_columns(spark):
