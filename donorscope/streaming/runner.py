@@ -43,9 +43,27 @@ def batch_sink(spark: SparkSession, out: str, transform: Callable[[DataFrame, in
     return write
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a state store.
+
+    Per-form state grows with the number of forms; RocksDB keeps it off the JVM heap on
+    local disk and checkpoints only the changes, where the default store holds every key
+    in executor memory. The provider is recorded in each query's checkpoint.
+    """
+    default = spark.conf.get(STATE_STORE_KEY, None)
+    if not default or default.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_until_available(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append",
                         query_name: str | None = None) -> None:
     """Process everything available now, then stop (``trigger(availableNow=True)``)."""
+    use_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
               .foreachBatch(sink).trigger(availableNow=True))
     if query_name:
