@@ -11,19 +11,22 @@ from donorscope.jobs.forms import tables_dir
 from donorscope.jobs.inputs import places, raw_forms
 from donorscope.plans import campaigns, forms, geography, health, overview, retention, trends, upsert
 from donorscope.session import job_dir
-from donorscope.sources.form_exports import parse_export_lines
+from donorscope.sources.form_exports import check_export_lines, parsed_rows
 from donorscope.sources.published import new_run_id, publish, read_published
 from donorscope.sources.tables import read_table
 
 
 def ingest_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw export lines; publish the parsed rows and the quarantined lines."""
-    parsed, quarantined = parse_export_lines(read_table(spark, data_dir, "form_export_lines"))
+    """Parse raw export lines into raw forms, quarantining malformed lines; returns the forms.
+
+    One pass publishes the table ``export_lines`` partitioned by outcome: its ``parsed``
+    folder is the raw forms table and its ``quarantined`` folder keeps each rejected line
+    with file name, line number and reason (``quarantined_lines`` reads it).
+    """
+    checked = check_export_lines(read_table(spark, data_dir, "form_export_lines"))
     base = tables_dir(spark)
-    run = new_run_id()
-    publish(quarantined, base, "quarantined_export_lines", run)
-    publish(parsed, base, "raw_forms_from_exports", run)
-    return read_published(spark, base, "raw_forms_from_exports")
+    publish(checked, base, "export_lines", new_run_id(), partition_by=["outcome"])
+    return parsed_rows(read_published(spark, base, "export_lines", checked.schema))
 
 
 # Version of the stored clean-forms layout and cleaning rules; bump it when either changes.

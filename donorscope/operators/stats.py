@@ -84,6 +84,16 @@ def rank_rows(df: DataFrame, order: list[Column], partition: list[str] | None =
     return df.withColumn(rank_name, F.row_number().over(window))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster's default parallelism before CPU-heavy row work.
+
+    A large input already arrives in many splits and is returned unchanged; a small one
+    (a single file split, say) would otherwise be parsed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 

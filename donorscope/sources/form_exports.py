@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from donorscope import schema
 from donorscope.functions.text import strip_unicode
+from donorscope.operators.stats import spread
 
 # Output columns after file_name and line_no, in order.
 EXPORT_COLUMNS = [
@@ -75,13 +76,15 @@ def _csv_options() -> dict[str, str]:
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
-def with_fields(df: DataFrame, line: str, out: str = "_fields") -> DataFrame:
+def with_fields(df: DataFrame, line: str, out: str = "_fields", only: Column | None = None) -> DataFrame:
     """Add the CSV fields of column ``line`` as an array (quotes removed; empty -> NULL).
 
     Spark's CSV parser (``from_csv`` on a wide all-string schema) runs once per line in
-    its own projection; only the first ``field_count`` fields are kept.
+    its own projection, and only on rows meeting ``only`` when given; only the first
+    ``field_count`` fields are kept.
     """
-    parsed = df.withColumn("_csv", F.from_csv(F.col(line), _WIDE_SCHEMA, _csv_options()))
+    csv = F.from_csv(F.col(line), _WIDE_SCHEMA, _csv_options())
+    parsed = df.withColumn("_csv", csv if only is None else F.when(only, csv))
     fields = F.slice(F.array(*[F.col(f"_csv.f{i}") for i in range(MAX_FIELDS)]), 1,
                      F.least(field_count(F.col(line)), F.lit(MAX_FIELDS)))
     return parsed.withColumn(out, fields).drop("_csv")
@@ -103,12 +106,15 @@ def _without_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined lines) from raw export lines.
+def check_export_lines(lines: DataFrame) -> DataFrame:
+    """Every record line with its outcome: 'parsed' with the export columns filled, or
+    'quarantined' with the raw line and the reason.
 
     The header table has one row per file and is joined to the record lines on
-    file_name (a broadcast when it is small, a shuffle join otherwise).
+    file_name (a broadcast when it is small, a shuffle join otherwise). Each line is
+    parsed at most once, so both outcomes come from a single pass.
     """
+    lines = spread(lines)
     header_lines = lines.where(F.col("line_no") == 1).select("file_name", _without_cr(F.col("line")).alias("_h"))
     headers = with_fields(header_lines, "_h", "_cells").select(
         "file_name", F.transform(F.col("_cells"), _canonical_header).alias("_names"))
@@ -121,14 +127,31 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("_count") != F.size("_names"), F.lit("field_count"))
               .when(F.col("_count") > MAX_FIELDS, F.lit("too_many_fields")))
     checked = counted.withColumn("_reason", reason)
-    good = with_fields(checked.where(F.col("_reason").isNull()), "_text")
-    picked = [F.when(F.array_position("_names", c) > 0,
+    ok = F.col("_reason").isNull()
+    with_values = with_fields(checked, "_text", only=ok)
+    picked = [F.when(ok & (F.array_position("_names", c) > 0),
                      F.element_at("_fields", F.array_position("_names", c).cast("int"))).alias(c)
               for c in EXPORT_COLUMNS]
-    parsed = good.select("file_name", F.col("line_no").cast("int").alias("line_no"), *picked)
-    quarantined = checked.where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("_reason").alias("reason"))
-    return parsed, quarantined
+    return with_values.select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"),
+        F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantined")).alias("outcome"),
+        F.col("_reason").alias("reason"), F.when(~ok, F.col("line")).alias("line"), *picked)
+
+
+def parsed_rows(checked: DataFrame) -> DataFrame:
+    """The parsed rows of ``check_export_lines`` output."""
+    return checked.where(F.col("outcome") == "parsed").select("file_name", "line_no", *EXPORT_COLUMNS)
+
+
+def quarantined_lines(checked: DataFrame) -> DataFrame:
+    """The quarantined lines of ``check_export_lines`` output, with their reason."""
+    return checked.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "line", "reason")
+
+
+def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, quarantined lines) from raw export lines."""
+    checked = check_export_lines(lines)
+    return parsed_rows(checked), quarantined_lines(checked)
 
 
 def resolve_form_headers(df: DataFrame) -> DataFrame:
