@@ -36,3 +36,12 @@ def parse_timestamp(col: Column) -> Column:
 def parse_date(col: Column) -> Column:
     """Parse a date (or date-time) text into a ``date``; unreadable text gives NULL."""
     return F.to_date(parse_timestamp(col))
+
+
+def hour_start(col: Column) -> Column:
+    """The whole hour a ``timestamp_ntz`` value falls in, as ``timestamp_ntz``.
+
+    Built from the value's own fields, so it does not depend on the session time zone
+    (``date_trunc`` returns a zoned timestamp and moves times inside a DST gap).
+    """
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))

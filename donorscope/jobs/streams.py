@@ -20,7 +20,7 @@ from donorscope.streaming import forms_stream, requests_stream
 
 
 # Version of the streams' state layout and cleaning rules; bump it when either changes.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def _location(spark: SparkSession, name: str, data_dir: str) -> str:

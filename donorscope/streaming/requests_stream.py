@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorscope.functions.dates import hour_start
 from donorscope.ml import classification, screening
 from donorscope.streaming.forms_stream import delivery_stream
 from donorscope.streaming.runner import batch_sink, event_time, read_batches, run_until_available
@@ -44,7 +45,7 @@ def hourly_requests(spark: SparkSession, source: str, location: str, lateness: s
                 .withWatermark("_event", lateness))
     # The zoned window only lets the watermark retire state; the reported hour is the
     # zone-less wall-clock hour of the request.
-    keys = (requests.groupBy(F.window("_event", "1 hour"), F.date_trunc("hour", "requested_at").alias("window_start"),
+    keys = (requests.groupBy(F.window("_event", "1 hour"), hour_start(F.col("requested_at")).alias("window_start"),
                              "channel", "request_id")
             .agg(F.count(F.lit(1)).alias("copies"))
             .select("window_start", "channel", "request_id"))
