@@ -15,11 +15,11 @@ from donorscope.operators.stats import grouped_rate, pct, rank_rows, share
 from donorscope.plans.forms import featured_cte
 from donorscope.plans.geography import share_sql
 
+
 def _eligible() -> F.Column:
     return F.col("eligibility") == "Eligible"
 
 
-
 def _per_condition(row: DataFrame, fields: list[str]) -> DataFrame:
     """Reshape a one-row aggregate with columns ``<field>__<flag>`` into rows per condition."""
     structs = [
@@ -173,6 +173,7 @@ def condition_impact(featured: DataFrame, min_rows: int = 10) -> DataFrame:
 
 # DuckDB statements stating the same results over the raw tables.
 
+
 def _flag_union(select_for_flag) -> str:
     return "\nUNION ALL\n".join(select_for_flag(f) for f in schema.FLAGS)
 

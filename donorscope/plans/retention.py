@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 from donorscope.operators.stats import grouped_rate, pct, rank_rows, share, top_rows
 from donorscope.plans.forms import featured_cte
 
+
 def _returning() -> F.Column:
     return F.col("previous_donation") == "Yes"
 
+
 def _new() -> F.Column:
     return F.col("previous_donation") == "No"
 
+
 def _eligible() -> F.Column:
     return F.col("eligibility") == "Eligible"
 
+
 def _ineligible() -> F.Column:
     return F.col("eligibility") == "Ineligible"
 
 
-
 def _retention(df: DataFrame, keys: list[str]) -> DataFrame:
     return grouped_rate(df, keys, _returning(), "retention_rate")
 
@@ -170,6 +173,7 @@ def lifetime_value(featured: DataFrame, per_year: float = 2.5, unit: float = 1.0
 
 # DuckDB statements stating the same results over the raw tables.
 
+
 def _retention_sql(keys: str, where: str = "TRUE") -> str:
     return f"""SELECT {keys}, count(*) AS n,
   100.0 * count(*) FILTER (previous_donation = 'Yes') / count(*) AS retention_rate

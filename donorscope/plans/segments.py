@@ -91,6 +91,7 @@ def cluster_samples(segmented: DataFrame, n: int = 5, seed: int = 42, key: str =
 
 # DuckDB statements stating the same results over segmented_donors.
 
+
 def _flag_num(f: str) -> str:
     return f"CAST(CAST({f} AS INTEGER) AS DOUBLE)"
 

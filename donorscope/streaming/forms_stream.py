@@ -145,6 +145,7 @@ def campaign_kpis(spark: SparkSession, source: str, location: str) -> DataFrame:
 
 # DuckDB statements stating the final results of the streams.
 
+
 def _final_sql() -> tuple[str, str, str]:
     ingest = (f"WITH c AS ({CLEAN_FORMS_SQL}) SELECT c.form_id, r.received_at, c.donor_id, c.form_ts, "
               "c.eligibility, c.previous_donation, c.campaign FROM c JOIN (SELECT form_id, max(received_at) "
