@@ -82,3 +82,17 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         publish(table, base, name, run)
         counts.append((name, read_published(spark, base, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _count_sql(name: str, statement: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({statement})"
+
+
+# DuckDB statement: the row count of every table the refresh writes.
+REFRESH_REPORT_TABLES_SQL = "\nUNION ALL\n".join(
+    [_count_sql("featured_screening_forms", forms.FEATURED_FORMS_SQL)]
+    + [_count_sql(name, getattr(module, name.upper() + "_SQL")) for name, module in [
+        ("overview_kpis", overview), ("data_period", overview), ("gender_distribution", overview),
+        ("eligibility_by_age_group", health), ("eligibility_by_condition", health),
+        ("daily_donations", trends), ("blood_type_distribution", trends), ("campaign_eligibility", campaigns),
+        ("retention_overview", retention), ("engagement_matrix", retention), ("donor_map_points", geography)]])

@@ -150,3 +150,27 @@ _ENCODED = {
 CLUSTER_FEATURE_MEANS_SQL = "\nUNION ALL\n".join(
     f"SELECT cluster, '{name}' AS feature, avg({expr}) AS mean FROM segmented_donors GROUP BY cluster"
     for name, expr in _ENCODED.items())
+
+# Exact mean silhouette over all pairs, in the saved display coordinates.
+SILHOUETTE_SCORE_SQL = """
+WITH p AS (SELECT record_id, pca_1 AS x, pca_2 AS y, pca_3 AS z, cluster AS c FROM segmented_donors),
+sizes AS (SELECT c, count(*) AS n FROM p GROUP BY c),
+sums AS (
+  SELECT a.record_id, a.c AS own, b.c AS other,
+         sum(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z))) AS s
+  FROM p a JOIN p b ON a.record_id <> b.record_id GROUP BY a.record_id, a.c, b.c),
+per_point AS (
+  SELECT p.record_id, p.c,
+    (SELECT n FROM sizes WHERE sizes.c = p.c) AS n_own,
+    coalesce((SELECT s FROM sums WHERE sums.record_id = p.record_id AND sums.other = p.c), 0) AS s_own,
+    (SELECT min(sums.s / sizes.n) FROM sums JOIN sizes ON sizes.c = sums.other
+     WHERE sums.record_id = p.record_id AND sums.other <> p.c) AS b
+  FROM p),
+scored AS (
+  SELECT CASE WHEN n_own <= 1 OR b IS NULL THEN 0.0
+              WHEN greatest(s_own / (n_own - 1), b) = 0 THEN 0.0
+              ELSE (b - s_own / (n_own - 1)) / greatest(s_own / (n_own - 1), b) END AS s
+  FROM per_point)
+SELECT CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN 0.0 ELSE (SELECT avg(s) FROM scored) END AS silhouette,
+  (SELECT count(*) FROM p) AS n_rows, CAST((SELECT count(*) FROM sizes) AS INTEGER) AS n_clusters
+"""

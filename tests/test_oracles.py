@@ -35,6 +35,8 @@ CASES += [
       for n in ["cluster_sizes", "cluster_profiles", "cluster_numeric_stats", "cluster_category_shares",
                 "cluster_outcome_rates", "cluster_vs_overall", "cluster_feature_means"]],
     ("approx_top_neighborhoods", reports.approx_top_neighborhoods, approx.APPROX_TOP_NEIGHBORHOODS_SQL),
+    ("silhouette_score", segments.silhouette_score, plan_segments.SILHOUETTE_SCORE_SQL),
+    ("refresh_report_tables", loads.refresh_report_tables, loads.REFRESH_REPORT_TABLES_SQL),
     ("upsert_clean_forms", loads.upsert_clean_forms, upsert.UPSERT_CLEAN_FORMS_SQL),
 ]
 STREAM_CASES = [
