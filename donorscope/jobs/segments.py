@@ -82,6 +82,10 @@ def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_samples(segmented_donors(spark, data_dir), n=5, seed=42)
 
 
+REPORT_COLUMNS = ["gender", "age", "age_group", "health_risk_score", *schema.FLAGS, "previous_donation",
+                  "eligibility", "district", "neighborhood", "blood_type", "education"]
+
+
 def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, search_starts: int = 3,
                    n_init: int = 10, seed: int = 42) -> DataFrame:
     """Segment the featured forms and publish the labelled table; returns it.
@@ -90,28 +94,47 @@ def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, s
     gender, age group and donation history. k is chosen by the sampled silhouette over
     2..min(max_clusters, n // 5) with ``search_starts`` starts per k, then refitted with
     ``n_init`` starts; three principal components are added for display.
+
+    The forms are cleaned once into a stored input table; the statistics are fitted on
+    it, and the points (features plus the columns the labelled table keeps) are one
+    projection of it, also stored, so the labels and display coordinates need no join.
     """
-    featured = featured_forms(spark, data_dir).withColumnRenamed("form_id", "record_id")
-    numeric = segmentation.segment_points(featured)
-    imputed = preparation.apply_fill_values(
-        featured.select("record_id", *preparation.CATEGORICAL_FEATURES),
-        preparation.fit_fill_values(featured, [], preparation.CATEGORICAL_FEATURES), [])
-    categories = preparation.category_lists(imputed, preparation.CATEGORICAL_FEATURES)
-    codes = [(F.col(c) == F.lit(v)).cast("double").alias(f"{c}_{v}") for c in categories for v in categories[c]]
-    points = numeric.join(imputed.select("record_id", *codes), "record_id")
-    columns = [c for c in points.columns if c != "record_id"]
     base = job_dir(spark, "tables")
+    featured = featured_forms(spark, data_dir).select(
+        F.col("form_id").alias("record_id"), *[c for c in REPORT_COLUMNS if c != "blood_type"],
+        F.coalesce(F.col("blood_type"), F.lit("Unknown")).alias("blood_type"))
+    publish(featured, base, "segment_inputs")
+    inputs = read_published(spark, base, "segment_inputs", featured.schema)
+
+    numeric = ["age", "health_risk_score", *schema.FLAGS]
+    median_age = inputs.agg(F.median(F.col("age").cast("double"))).first()[0]
+    fills = preparation.fit_fill_values(inputs, [], preparation.CATEGORICAL_FEATURES)
+    filled_numeric = {"age": F.coalesce(F.col("age").cast("double"), F.lit(median_age).cast("double")),
+                      "health_risk_score": F.col("health_risk_score").cast("double"),
+                      **{f: F.col(f).cast("int").cast("double") for f in schema.FLAGS}}
+    prepared = inputs.select(
+        "record_id", *REPORT_COLUMNS,
+        *[expr.alias(f"_n_{c}") for c, expr in filled_numeric.items()],
+        *[F.coalesce(F.col(c), F.lit(fills[c])).alias(f"_c_{c}") for c in preparation.CATEGORICAL_FEATURES])
+    stats = preparation.fit_standardizer(prepared, [f"_n_{c}" for c in numeric])
+    category_columns = [f"_c_{c}" for c in preparation.CATEGORICAL_FEATURES]
+    categories = preparation.category_lists(prepared, category_columns)
+    features = [preparation.standardize_column(f"_n_{c}", *stats[f"_n_{c}"]).alias(f"x_{c}") for c in numeric]
+    features += [(F.col(f"_c_{c}") == F.lit(v)).cast("double").alias(f"x_{c}_{v}")
+                 for c in preparation.CATEGORICAL_FEATURES for v in categories[f"_c_{c}"]]
+    points = prepared.select("record_id", *REPORT_COLUMNS, *features)
     publish(points, base, "segment_points")
-    points = read_published(spark, base, "segment_points")
-    scores = segmentation.choose_k(points, max_clusters, search_starts, seed, "record_id", columns)
+    points = read_published(spark, base, "segment_points", points.schema)
+    columns = [c for c in points.columns if c.startswith("x_")]
+
+    scores = segmentation.choose_k(points.select("record_id", *columns), max_clusters, search_starts, seed,
+                                   "record_id", columns)
     k = scores.where("chosen").first()["k"]
-    labels = segmentation.kmeans_segments(points, k, n_init, seed, "record_id", columns=columns).labels
-    display = segmentation.pca_projection(points, 3, "record_id", columns)
-    labelled = (featured.join(labels, "record_id").join(display, "record_id")
-                .select("record_id", "gender", "age", "age_group", "health_risk_score", *schema.FLAGS,
-                        "previous_donation", "eligibility", "district", "neighborhood",
-                        F.coalesce(F.col("blood_type"), F.lit("Unknown")).alias("blood_type"), "education",
-                        F.col("segment").alias("cluster"), F.col("pc_1").alias("pca_1"),
-                        F.col("pc_2").alias("pca_2"), F.col("pc_3").alias("pca_3")))
-    publish(labelled, base, "segmented_donors")
-    return read_published(spark, base, "segmented_donors")
+    labelled = segmentation.kmeans_segments(points, k, n_init, seed, "record_id", columns=columns,
+                                            keep=REPORT_COLUMNS + columns).labels
+    display = segmentation.pca_projection(points, 3, "record_id", columns, rows=labelled,
+                                          keep=REPORT_COLUMNS + ["segment"])
+    table = display.select("record_id", *REPORT_COLUMNS, F.col("segment").alias("cluster"),
+                           F.col("pc_1").alias("pca_1"), F.col("pc_2").alias("pca_2"), F.col("pc_3").alias("pca_3"))
+    publish(table, base, "segmented_donors")
+    return read_published(spark, base, "segmented_donors", table.schema)
