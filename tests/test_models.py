@@ -127,3 +127,11 @@ def test_other_models_beat_the_majority_class(spark, kind):
     assert report.accuracy >= majority - 0.02
     reloaded = PipelineModel.load(path)
     assert reloaded is not None
+
+
+def test_streamed_scores_equal_batch_scores(spark, trained):
+    from donorscope.jobs import streams
+    data_dir = sf_dir("sf0.001")
+    streamed = sorted(streams.stream_score_requests(spark, data_dir).collect())
+    batch = sorted(models.score_eligibility_requests(spark, data_dir).collect())
+    assert streamed == batch

@@ -88,3 +88,26 @@ def test_cluster_samples_are_seeded_and_bounded(spark):
     for r in a:
         counts[r.cluster] = counts.get(r.cluster, 0) + 1
     assert all(v == 5 for v in counts.values())
+
+
+def test_choose_k_recovers_planted_clusters(spark):
+    rng = np.random.default_rng(11)
+    centres = np.array([[0.0, 0.0], [6.0, 0.0], [0.0, 6.0]])
+    pts = np.vstack([c + rng.normal(scale=0.4, size=(60, 2)) for c in centres])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "record_id long, a double, b double")
+    scores = segmentation.choose_k(df, max_clusters=6, n_init=3, columns=["a", "b"]).collect()
+    assert [r.k for r in scores] == [2, 3, 4, 5, 6]
+    chosen = [r for r in scores if r.chosen]
+    assert len(chosen) == 1 and chosen[0].k == 3
+    assert chosen[0].silhouette == max(r.silhouette for r in scores)
+
+
+def test_segment_donors_labels_every_form(spark):
+    data_dir = sf_dir("sf0.001")
+    table = segments.segment_donors(spark, data_dir, max_clusters=4, search_starts=2, n_init=2)
+    rows = table.collect()
+    forms = spark.read.parquet(f"{data_dir}/screening_forms.parquet").select("form_id").distinct().count()
+    assert len(rows) == forms and len({r.record_id for r in rows}) == forms
+    clusters = sorted({r.cluster for r in rows})
+    assert clusters == list(range(len(clusters))) and 1 <= len(clusters) <= 4
+    assert all(r.pca_1 is not None and r.pca_2 is not None and r.pca_3 is not None for r in rows)
