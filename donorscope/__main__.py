@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import sys
 
 from donorscope.session import build_session
 
@@ -28,7 +29,23 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def job_names() -> list[str]:
+    """Names of all entry points, sorted."""
+    names = []
+    for module_name in JOB_MODULES:
+        module = importlib.import_module(f"donorscope.jobs.{module_name}")
+        names += [n for n, f in vars(module).items()
+                  if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == module.__name__
+                  and list(f.__code__.co_varnames[:2]) == ["spark", "data_dir"]
+                  and f.__annotations__.get("return") == "DataFrame"]
+    return sorted(names)
+
+
 def main(argv: list[str] | None = None) -> None:
+    args_list = list(argv) if argv is not None else None
+    if args_list == ["--list"] or (args_list is None and sys.argv[1:] == ["--list"]):
+        print("\n".join(job_names()))
+        return
     parser = argparse.ArgumentParser(prog="donorscope", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

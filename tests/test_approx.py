@@ -56,3 +56,9 @@ def test_command_line_runs_a_job(capsys):
     assert find_job("overview_kpis") is reports.overview_kpis
     main(["overview_kpis", sf_dir("sf0.001"), "--show", "1", "--partitions", "8"])
     assert "total_forms" in capsys.readouterr().out
+
+
+def test_command_line_lists_jobs(capsys):
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "refresh_report_tables" in names and "stream_ingest_forms" in names and "trained_model" not in names
