@@ -87,41 +87,44 @@ REPORT_COLUMNS = ["gender", "age", "age_group", "health_risk_score", *schema.FLA
 
 
 def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, search_starts: int = 3,
-                   n_init: int = 10, seed: int = 42) -> DataFrame:
+                   n_init: int = 10, seed: int = 42, groups: list[str] | None = None) -> DataFrame:
     """Segment the featured forms and publish the labelled table; returns it.
 
-    Features: standardised age (median-filled), risk score and flags plus 0/1 codes of
-    gender, age group and donation history. k is chosen by the sampled silhouette over
-    2..min(max_clusters, n // 5) with ``search_starts`` starts per k, then refitted with
-    ``n_init`` starts; three principal components are added for display.
+    Features: by default standardised age (median-filled), risk score and flags plus 0/1
+    codes of gender, age group and donation history; ``groups`` picks named groups
+    instead (demographics, health, location, eligibility). k is chosen by the sampled
+    silhouette over 2..min(max_clusters, n // 5) with ``search_starts`` starts per k, then
+    refitted with ``n_init`` starts; three principal components are added for display.
 
     The forms are cleaned once into a stored input table; the statistics are fitted on
     it, and the points (features plus the columns the labelled table keeps) are one
     projection of it, also stored, so the labels and display coordinates need no join.
     """
+    numeric, coded = segmentation.clustering_features(groups)
     base = job_dir(spark, "tables")
+    extra = [c for c in coded if c not in REPORT_COLUMNS]
     featured = featured_forms(spark, data_dir).select(
         F.col("form_id").alias("record_id"), *[c for c in REPORT_COLUMNS if c != "blood_type"],
-        F.coalesce(F.col("blood_type"), F.lit("Unknown")).alias("blood_type"))
+        F.coalesce(F.col("blood_type"), F.lit("Unknown")).alias("blood_type"), *extra)
     publish(featured, base, "segment_inputs")
     inputs = read_published(spark, base, "segment_inputs", featured.schema)
 
-    numeric = ["age", "health_risk_score", *schema.FLAGS]
     median_age = inputs.agg(F.median(F.col("age").cast("double"))).first()[0]
-    fills = preparation.fit_fill_values(inputs, [], preparation.CATEGORICAL_FEATURES)
-    filled_numeric = {"age": F.coalesce(F.col("age").cast("double"), F.lit(median_age).cast("double")),
-                      "health_risk_score": F.col("health_risk_score").cast("double"),
-                      **{f: F.col(f).cast("int").cast("double") for f in schema.FLAGS}}
+    fills = preparation.fit_fill_values(inputs, [], coded) if coded else {}
+    as_number = {"age": F.coalesce(F.col("age").cast("double"), F.lit(median_age).cast("double")),
+                 "health_risk_score": F.col("health_risk_score").cast("double"),
+                 **{f: F.col(f).cast("int").cast("double") for f in schema.FLAGS}}
     prepared = inputs.select(
         "record_id", *REPORT_COLUMNS,
-        *[expr.alias(f"_n_{c}") for c, expr in filled_numeric.items()],
-        *[F.coalesce(F.col(c), F.lit(fills[c])).alias(f"_c_{c}") for c in preparation.CATEGORICAL_FEATURES])
-    stats = preparation.fit_standardizer(prepared, [f"_n_{c}" for c in numeric])
-    category_columns = [f"_c_{c}" for c in preparation.CATEGORICAL_FEATURES]
-    categories = preparation.category_lists(prepared, category_columns)
+        *[as_number[c].alias(f"_n_{c}") for c in numeric],
+        *[F.coalesce(F.col(c), F.lit(fills[c])).alias(f"_c_{c}") for c in coded])
+    stats = preparation.fit_standardizer(prepared, [f"_n_{c}" for c in numeric]) if numeric else {}
+    categories = preparation.category_lists(prepared, [f"_c_{c}" for c in coded]) if coded else {}
     features = [preparation.standardize_column(f"_n_{c}", *stats[f"_n_{c}"]).alias(f"x_{c}") for c in numeric]
-    features += [(F.col(f"_c_{c}") == F.lit(v)).cast("double").alias(f"x_{c}_{v}")
-                 for c in preparation.CATEGORICAL_FEATURES for v in categories[f"_c_{c}"]]
+    # Code columns are numbered: category values may differ only in case, and column
+    # names are matched without regard to case.
+    features += [(F.col(f"_c_{c}") == F.lit(v)).cast("double").alias(f"x_{c}_{i}")
+                 for c in coded for i, v in enumerate(categories[f"_c_{c}"])]
     points = prepared.select("record_id", *REPORT_COLUMNS, *features)
     publish(points, base, "segment_points")
     points = read_published(spark, base, "segment_points", points.schema)

@@ -111,3 +111,26 @@ def test_segment_donors_labels_every_form(spark):
     clusters = sorted({r.cluster for r in rows})
     assert clusters == list(range(len(clusters))) and 1 <= len(clusters) <= 4
     assert all(r.pca_1 is not None and r.pca_2 is not None and r.pca_3 is not None for r in rows)
+
+
+def test_segment_donors_with_named_feature_groups(spark):
+    numeric, coded = segmentation.clustering_features(["demographics", "location"])
+    assert numeric == ["age"] and coded == ["gender", "profession", "education", "age_group", "district",
+                                            "neighborhood"]
+    table = segments.segment_donors(spark, sf_dir("sf0.001"), max_clusters=3, search_starts=1, n_init=2,
+                                    groups=["demographics", "location"])
+    rows = table.collect()
+    assert rows and all(r.cluster is not None and r.pca_1 is not None for r in rows)
+    with pytest.raises(ValueError):
+        segmentation.clustering_features(["colour"])
+
+
+def test_wide_pca_agrees_with_the_exact_path(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6))
+    cols = [f"c{i}" for i in range(6)]
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(data)], "record_id long, " +
+                               ", ".join(f"{c} double" for c in cols))
+    exact = segmentation.pca_projection(df, 3, columns=cols).orderBy("record_id").toPandas()
+    wide = segmentation.pca_projection(df, 3, columns=cols, wide=0).orderBy("record_id").toPandas()
+    assert np.allclose(exact[["pc_1", "pc_2", "pc_3"]], wide[["pc_1", "pc_2", "pc_3"]], atol=1e-6)
