@@ -137,8 +137,11 @@ QUALITY_CHECKS = [
 def validate_screening_forms(raw: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
     """Number of raw deliveries failing each data-quality check; all checks always listed.
 
-    Row-level checks are one aggregate; the two duplicate checks group by row hashes and
-    by form_id. Each is a partial/final aggregate, so no group is gathered in one task.
+    One scan: deliveries are grouped by form_id, received_at and two independent 64-bit
+    hashes of the whole row (identical rows share all four, and only 32 bytes per row
+    cross the shuffle), with the row-level checks counted per group; a second, smaller
+    aggregate per form_id gives the re-deliveries. Both are partial/final aggregates, so
+    a form with very many deliveries is never gathered in one task.
     """
     form_ts = fx.parse_timestamp(F.col("date_remplissage"))
     birth = fx.parse_date(F.col("date_naissance"))
@@ -147,28 +150,25 @@ def validate_screening_forms(raw: DataFrame, as_of_year: int = schema.AS_OF_YEAR
     def unreadable(text: str, parsed) -> F.Column:
         return F.col(text).isNotNull() & (fx.strip_unicode(F.col(text)) != "") & parsed.isNull()
 
-    row_checks = raw.agg(
-        F.count_if(unreadable("date_remplissage", form_ts)).alias("form_date_unreadable"),
-        F.count_if(unreadable("date_naissance", birth)).alias("birth_date_unreadable"),
-        F.count_if(birth.isNotNull() & ((age < 0) | (age >= 100))).alias("age_out_of_range"),
-        F.count_if(F.col("sexe").isNotNull() & fx.gender(F.col("sexe")).isNull()).alias("gender_unrecognized"),
-        F.count_if(fx.previous_donation(F.col("deja_donne")) == "Unknown").alias("history_unknown"),
-        F.count_if(F.col("donor_id").isNull()).alias("donor_id_missing"),
-    )
-    # Identical rows share form_id, received_at and two independent 64-bit hashes of the
-    # whole row; grouping on those four columns shuffles 32 bytes per row instead of the row.
+    row_checks = {
+        "form_date_unreadable": unreadable("date_remplissage", form_ts),
+        "birth_date_unreadable": unreadable("date_naissance", birth),
+        "age_out_of_range": birth.isNotNull() & ((age < 0) | (age >= 100)),
+        "gender_unrecognized": F.col("sexe").isNotNull() & fx.gender(F.col("sexe")).isNull(),
+        "history_unknown": fx.previous_donation(F.col("deja_donne")) == "Unknown",
+        "donor_id_missing": F.col("donor_id").isNull(),
+    }
     row_hashes = [F.xxhash64(*[F.col(c) for c in raw.columns], F.lit(seed)) for seed in (17, 29)]
-    duplicates = (raw.groupBy(F.col("form_id"), F.col("received_at"), row_hashes[0].alias("_h1"),
-                              row_hashes[1].alias("_h2")).agg(F.count(F.lit(1)).alias("c"))
-                  .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("n_rows"))
-                  .select(F.lit("exact_duplicate").alias("check_name"), "n_rows"))
-    redelivered = (raw.groupBy("form_id")
-                   .agg(F.count(F.lit(1)).alias("c"), F.count_distinct("received_at").alias("d"))
-                   .agg(F.coalesce(F.sum(F.when(F.col("d") > 1, F.col("c"))), F.lit(0)).cast("long")
-                        .alias("n_rows"))
-                   .select(F.lit("redelivered").alias("check_name"), "n_rows"))
-    per_row = unpivot_columns(row_checks, [], QUALITY_CHECKS[:6], "check_name", "n_rows", "long")
-    return per_row.unionByName(duplicates).unionByName(redelivered)
+    deliveries = (raw.groupBy(F.col("form_id"), F.col("received_at"), row_hashes[0].alias("_h1"),
+                              row_hashes[1].alias("_h2"))
+                  .agg(F.count(F.lit(1)).alias("_c"), *[F.count_if(cond).alias(name) for name, cond in row_checks.items()]))
+    per_form = deliveries.groupBy("form_id").agg(
+        F.sum("_c").alias("_c"), F.count_distinct("received_at").alias("_arrivals"),
+        F.sum(F.col("_c") - 1).alias("exact_duplicate"), *[F.sum(name).alias(name) for name in row_checks])
+    totals = per_form.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in [*row_checks, "exact_duplicate"]],
+        F.coalesce(F.sum(F.when(F.col("_arrivals") > 1, F.col("_c"))), F.lit(0)).cast("long").alias("redelivered"))
+    return unpivot_columns(totals, [], QUALITY_CHECKS, "check_name", "n_rows", "long")
 
 
 # ---------------------------------------------------------------------------
