@@ -63,3 +63,23 @@ def test_histogram_matches_numpy(spark, ages):
     assert [g[0] for g in got] == list(range(20))
     assert [g[3] for g in got] == [int((bins == b).sum()) for b in range(20)]
     assert got[0][1] == pytest.approx(lo) and got[-1][2] == pytest.approx(hi)
+
+
+def test_spread_only_repartitions_small_inputs(spark):
+    from donorscope.operators.stats import spread
+    parallelism = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == parallelism
+    many = spark.range(100).repartition(parallelism + 3)
+    assert spread(many).rdd.getNumPartitions() == parallelism + 3
+    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
+
+
+def test_small_side_broadcasts_only_below_the_bound(spark):
+    from donorscope.operators.stats import small_side
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(small_side(spark.range(10), max_rows=100))
+    assert not hinted(small_side(spark.range(1000), max_rows=100))
