@@ -57,7 +57,7 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_
         return F.when(fits, 2.0 * shared / (F.size(pairs) + len(own))).otherwise(0.0)
 
     best = F.greatest(*(F.struct(dice(own).alias("dice"), F.lit(name).alias("license")) for name, own in table))
-    return (docs.select("doc_id", F.explode(long_enough).alias(p + "notice"))
+    return (docs.select("doc_id", F.explode_outer(long_enough).alias(p + "notice"))
             .withColumn(p + "words", normalized_words(F.col(p + "notice")))
             .where((F.size(words) - 1 >= low * min(sizes)) & (F.size(words) - 1 <= 2 * high * max(sizes)))
             .withColumn(p + "pairs", bigrams(words))

@@ -23,7 +23,8 @@ def with_chunks(docs: DataFrame, name: str, p: str, mean_lines: int = MEAN_LINES
     a multiple of ``mean_lines``, and at the end of the text.
     """
     lines, hashes, ends = (F.col(p + x) for x in ("lines", "hashes", "ends"))
-    n = F.size(lines)
+    # Arrays that a lambda looks into are also read outside it, so that Spark computes them once per row.
+    n = F.size(hashes)
 
     def ends_here(i: Column) -> Column:
         rolling = F.xxhash64(F.slice(hashes, F.greatest(i - 1, F.lit(1)), 2))
@@ -34,10 +35,11 @@ def with_chunks(docs: DataFrame, name: str, p: str, mean_lines: int = MEAN_LINES
         return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"),
                         (end - start).alias("n_lines"))
 
+    chunks = F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, chunk)
     return (docs.withColumn(p + "lines", F.split(filled_text(), "\n", -1))
             .withColumn(p + "hashes", F.transform(lines, lambda line: F.xxhash64(line)))
             .withColumn(p + "ends", F.filter(F.sequence(F.lit(1), n), ends_here))
-            .withColumn(name, F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, chunk))
+            .withColumn(name, F.when(F.size(lines) > 0, chunks))
             .drop(p + "lines", p + "hashes", p + "ends"))
 
 
@@ -48,7 +50,8 @@ def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     text, so equal hashes of different texts remove nothing.
     """
     chunked = with_chunks(docs.select("doc_id", "text"), "_chunks", "_")
-    chunks = (chunked.select("doc_id", F.posexplode("_chunks").alias("number", "chunk"))
+    # The outer form spares a filter on the array, for which Spark would compute it a second time.
+    chunks = (chunked.select("doc_id", F.posexplode_outer("_chunks").alias("number", "chunk"))
               .select("doc_id", "number", F.col("chunk.text").alias("chunk"), F.col("chunk.n_lines").alias("n_lines"))
               .where((F.col("n_lines") > 1) & (word_count(F.col("chunk")) >= min_words))
               .select("doc_id", "number", "chunk", F.xxhash64("chunk").alias("hash")))
