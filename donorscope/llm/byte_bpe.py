@@ -30,7 +30,9 @@ SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
              + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + "]+")
 #: Words handled at once when ids are put in place, to bound a task's memory.
-SLICE_WORDS = 1_000_000
+SLICE_WORDS = 200_000
+#: Rows decoded at once, for the same reason.
+DECODE_ROWS = 1000
 
 PARCELS = "block string, part int, words array<string>, ids array<int>, sizes array<int>, doc_ids array<long>, ends array<int>, places binary"
 
@@ -138,16 +140,17 @@ def _place_ids(answers: pa.Table, block: pa.Table) -> pa.Table:
     if len(places) and places.max() >= len(sizes):
         raise RuntimeError("the input changed between two reads; store it before encoding")
     ends = block.column("ends").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    out, first = [], 0
+    out, stops, first = [], [np.zeros(1, np.int64)], 0
     while first < len(ends):
         begin = int(ends[first - 1]) if first else 0
         last = max(first + 1, int(np.searchsorted(ends, begin + SLICE_WORDS, "right")))
-        ids, stops = gather(flat, starts, places[begin:int(ends[last - 1])].astype(np.int64))
-        stops = np.concatenate([[0], stops])[ends[first:last] - begin] * 4
-        raw = ids.astype("<u4").tobytes()
-        out += [raw[a:b] for a, b in zip(np.concatenate([[0], stops[:-1]]), stops)]
+        ids, reached = gather(flat, starts, places[begin:int(ends[last - 1])].astype(np.int64))
+        stops.append(np.concatenate([[0], reached])[ends[first:last] - begin] * 4 + stops[-1][-1])
+        out.append(ids.astype("<u4").tobytes())
         first = last
-    return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "tokens": pa.array(out, pa.binary())})
+    offsets = np.concatenate(stops)
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(b"".join(out))])
+    return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "tokens": tokens.cast(pa.binary())})
 
 
 def _n_words(block: pa.Table) -> int:
@@ -182,10 +185,12 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, starts = _token_bytes(ranks)
-        for batch in batches:
-            texts = [None if ids is None else gather(values, starts, np.frombuffer(ids, "<u4").astype(np.int64))[0].tobytes()
-                     for ids in batch.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+        for whole in batches:
+            for row in range(0, whole.num_rows, DECODE_ROWS):
+                batch = whole.slice(row, DECODE_ROWS)
+                texts = [None if ids is None else gather(values, starts, np.frombuffer(ids, "<u4").astype(np.int64))[0].tobytes()
+                         for ids in batch.column("tokens").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 

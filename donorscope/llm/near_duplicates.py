@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from donorscope.llm.common import free_prefix, stored
 from donorscope.llm.components import connected_components
 from donorscope.llm.word_hashes import shingle_sets
+from donorscope.operators.stats import small_side
 from donorscope.session import ship_package
 
 CHUNKS, WIDTH = 13, 5
 SYMBOLS = CHUNKS * WIDTH
-#: Bits of 64 in which the sketches of two documents may differ; a similarity of 0.8 gives 6.4 on average.
-SKETCH_BITS = 17
+#: Symbols in which signatures may differ for the index to find a pair for certain.
+MAX_DIFFERENT = 2 * CHUNKS - 1
+#: Documents in one block of those that ask and those that are asked.
+ASKING, ASKED = 1000, 4000
 _RANDOM = np.random.default_rng(7)
 _FLIP = _RANDOM.integers(0, 2**63, SYMBOLS, dtype=np.uint64)[:, None]
 _FACTOR = (_RANDOM.integers(0, 2**63, SYMBOLS, dtype=np.uint64) | np.uint64(1))[:, None]
@@ -37,7 +40,7 @@ _KEY_FACTOR = _RANDOM.integers(0, 2**63, (CHUNKS, WIDTH, WIDTH), dtype=np.uint64
 _KEY_FACTOR[:, np.arange(WIDTH), np.arange(WIDTH)] = 0
 _KEY_SALT = _RANDOM.integers(0, 2**63, (CHUNKS, WIDTH), dtype=np.uint64)
 
-SIGNED = "doc_id long, n_shingles long, digest binary, sketch long, keys array<long>"
+SIGNED = "doc_id long, n_shingles long, digest binary, sketch array<long>, keys array<long>"
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -60,11 +63,12 @@ def _sign(shingle_size: int):
             symbols = ((minima >> np.uint64(40)) & np.uint64(0xFFFF)).reshape(-1, CHUNKS, 1, WIDTH) + np.uint64(1)
             keys = (symbols * _KEY_FACTOR).sum(axis=3, dtype=np.uint64) + _KEY_SALT
             keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-            bits = np.packbits((minima[:, :64] >> np.uint64(39)) & np.uint64(1) == 1, axis=1).view(np.int64).ravel()
+            sketch = np.ascontiguousarray((minima[:, :64] >> np.uint64(40)).astype(np.uint8)).view(np.int64)
             flat = keys.reshape(-1).view(np.int64)
             bounds = np.arange(len(counts) + 1, dtype=np.int32) * (CHUNKS * WIDTH)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(bits, pa.int64()),
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * 8), pa.array(sketch.ravel())),
                  pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], names=["doc_id", "n_shingles", "digest", "sketch", "keys"])
 
     return sign
@@ -85,9 +89,20 @@ def _compare(shingle_size: int):
     return compare
 
 
+def _different(one: Column, other: Column) -> Column:
+    """In how many of 64 one-byte symbols two sketches of eight longs differ."""
+    total = F.lit(0)
+    for i in range(8):
+        x = one[i].bitwiseXOR(other[i])
+        for shift in (4, 2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        total = total + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
+
+
 def _alike(sketch_a: Column, sketch_b: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     """What a pair must meet to be worth an exact comparison."""
-    return (F.bit_count(sketch_a.bitwiseXOR(sketch_b)) <= SKETCH_BITS) & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (_different(sketch_a, sketch_b) <= MAX_DIFFERENT)
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, shingle_size: int, name: str) -> DataFrame:
@@ -97,6 +112,56 @@ def _compared(pairs: DataFrame, texts: DataFrame, shingle_size: int, name: str)
                   .mapInArrow(_compare(shingle_size), "a long, b long, shared long, joint long"), name)
 
 
+def _find_links(shingle_size: int, percent: int):
+    def find_links(group: pa.Table) -> pa.Table:
+        """Links between documents of the same unit but different components, one per document and component."""
+        group = group.combine_chunks().sort_by([("hub", "ascending"), ("ask_part", "ascending"), ("part", "ascending"), ("asks", "descending")])
+        unit = np.stack([group.column(c).to_numpy() for c in ("hub", "ask_part", "part")], axis=1)
+        cuts = np.concatenate([[0], np.flatnonzero((unit[1:] != unit[:-1]).any(axis=1)) + 1, [len(unit)]])
+        ids, component, far = (group.column(c).to_numpy() for c in ("doc_id", "component", "far"))
+        asks = group.column("asks").to_numpy(zero_copy_only=False)
+        sketch = group.column("sketch").combine_chunks().flatten().to_numpy(zero_copy_only=False).view(np.uint8).reshape(-1, 64)
+        sets = list(shingle_sets(group.column("text").combine_chunks(), shingle_size))
+        size = np.array([len(x) for x in sets])
+        found = set()
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            members = np.arange(first, last)[~asks[first:last]]
+            for one in range(first, last - len(members)):
+                able = members[(component[members] != component[one]) & (100 * np.minimum(size[members], size[one]) >= percent * np.maximum(size[members], size[one]))
+                               & ~(np.abs(far[members] - far[one]) > 1 - percent / 100 + 1e-9)]
+                able = able[(sketch[able] != sketch[one]).sum(axis=1) <= MAX_DIFFERENT]
+                if len(able):
+                    places = np.concatenate([[0], np.cumsum(size[able])[:-1]])
+                    shared = np.add.reduceat(np.isin(np.concatenate([sets[i] for i in able]), sets[one]).astype(np.int64), places)
+                    linked = able[100 * shared >= percent * (size[able] + size[one] - shared)]
+                    found.update((ids[one], ids[i]) for i in linked[np.unique(component[linked], return_index=True)[1]])
+        pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return find_links
+
+
+def _links_beyond_hubs(apart: DataFrame, texts: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """(a, b): links between documents that share a hub and are in different components.
+
+    Of such a pair at least one is outside the hub's component. Those documents ask all others
+    of the hub, in blocks of bounded size on both sides; only links leave a task.
+    """
+    outside = F.col("component") != F.col("hub_component")
+    parts = (apart.groupBy("hub").agg(F.count_if(outside).alias("asking"), F.count(F.lit(1)).alias("n")).where("asking > 0 and n > 1")
+             .select("hub", F.ceil(F.col("asking") / ASKING).alias("ask_parts"), F.ceil(F.col("n") / ASKED).alias("parts")))
+    own = lambda parts: F.pmod(F.xxhash64("doc_id"), parts)
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    placed = apart.join(parts, "hub")
+    facts = ["hub", "doc_id", "sketch", "far", "component"]
+    asking = placed.where(outside).select(*facts, F.lit(True).alias("asks"), own("ask_parts").alias("ask_part"), every("parts").alias("part"))
+    asked = placed.select(*facts, F.lit(False).alias("asks"), every("ask_parts").alias("ask_part"), own("parts").alias("part"))
+    rows = stored(asking.unionByName(asked), "asking")
+    buckets = rows.count() // ASKED + 1
+    return stored(rows.join(texts, "doc_id").withColumn("bucket", F.pmod(F.xxhash64("hub", "ask_part", "part"), F.lit(buckets)))
+                  .groupBy("bucket").applyInArrow(_find_links(shingle_size, percent), "a long, b long"), "links-beyond")
+
+
 def duplicate_groups(docs: DataFrame, shingle_size: int = 2, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document with a doc_id.
 
@@ -121,26 +186,19 @@ def duplicate_groups(docs: DataFrame, shingle_size: int = 2, percent: int = 80)
     near = _alike(F.col("sketch"), F.col("hub_sketch"), F.col("n_shingles"), F.col("hub_n"), percent) & (F.col("hub") < F.col("doc_id"))
     spokes = stored(spokes.join(facts, "doc_id").join(hub_facts, "hub").select("hub", "doc_id", "sketch", "n_shingles", near.alias("near")), "spokes")
 
-    texts = stored(docs.join(spokes.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    texts = stored(docs.join(small_side(spokes.select("doc_id").distinct()), "doc_id", "left_semi"), "texts")
     to_hub = _compared(spokes.where("near").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), texts, shingle_size, "hub-pairs")
     linked = F.col("shared") * 100 >= F.col("joint") * percent
     groups = connected_components(to_hub.where(linked))
 
     # Documents that share a hub but no group: the distance to the hub bounds the distance to each other.
-    apart = (spokes.join(to_hub.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), (1 - F.col("shared") / F.col("joint")).alias("far")),
-                         ["hub", "doc_id"], "left")
-             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("hub", "doc_id", "sketch", "n_shingles", F.when(F.col("hub") == F.col("doc_id"), 0.0).otherwise(F.col("far")).alias("far"),
-                     F.coalesce("component", "doc_id").alias("component")))
-    apart = stored(apart.where("hub < doc_id"), "apart")
-    one, other = (apart.select("hub", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "hub")) for x in "ab")
-    reach = F.coalesce(F.abs(F.col("far_a") - F.col("far_b")), F.lit(0.0)) <= 1 - percent / 100 + 1e-9
-    pairs = one.join(other, "hub").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & reach
-        & _alike(F.col("sketch_a"), F.col("sketch_b"), F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
-    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    rest = _compared(pairs, texts, shingle_size, "rest-pairs")
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest.where(linked).select("a", "b"))
+    named = groups.select(F.col("node").alias("doc_id"), "component")
+    apart = (spokes.where("hub < doc_id")
+             .join(to_hub.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), (1 - F.col("shared") / F.col("joint")).alias("far")), ["hub", "doc_id"], "left")
+             .join(named, "doc_id", "left").join(named.toDF("hub", "hub_component"), "hub", "left")
+             .select("hub", "doc_id", "sketch", "far", F.coalesce("component", "doc_id").alias("component"), F.coalesce("hub_component", "hub").alias("hub_component")))
+    rest = _links_beyond_hubs(stored(apart, "apart"), texts, shingle_size, percent)
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest)
     groups = connected_components(links)
     component = F.coalesce("component", "class_id", "doc_id")
     return classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
