@@ -21,12 +21,12 @@ def normalized_words(text: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+    """The distinct pairs of neighbouring words, as hashes, which are quicker to compare than text."""
     return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+                                       lambda a, b: F.xxhash64(a, b)))
 
 
-def template_table(df: DataFrame, templates: dict[str, str]) -> list[tuple[str, list[str]]]:
+def template_table(df: DataFrame, templates: dict[str, str]) -> list[tuple[str, list[int]]]:
     """(name, bigrams) of each template, normalised the way documents are."""
     rows = df.sparkSession.createDataFrame(list(templates.items()), "name string, text string")
     words = rows.select("name", normalized_words(F.col("text")).alias("words"))
@@ -51,7 +51,7 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_
     long_enough = F.filter(passages, lambda x: F.length(x) > 2 * low * min(sizes))
     words, pairs = F.col(p + "words"), F.col(p + "pairs")
 
-    def dice(own: list[str]) -> Column:
+    def dice(own: list[int]) -> Column:
         fits = (F.size(pairs) >= low * len(own)) & (F.size(pairs) <= high * len(own))
         shared = F.size(F.array_intersect(pairs, F.array(*map(F.lit, own))))
         return F.when(fits, 2.0 * shared / (F.size(pairs) + len(own))).otherwise(0.0)
