@@ -30,7 +30,7 @@ def ingest_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Version of the stored clean-forms layout and cleaning rules; bump it when either changes.
-STORE_VERSION = "1"
+STORE_VERSION = "2"
 
 
 def upsert_clean_forms(spark: SparkSession, data_dir: str, batch_months: int = 6) -> DataFrame:

@@ -142,7 +142,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "models", "round_trip", new_run_id())
     trained.model.write().save(path)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     inputs = screening.request_features(eligibility_requests(fresh, data_dir))
     first = classification.score(trained.model, inputs).withColumnsRenamed(
         {"probability_eligible": "probability_saved", "prediction": "_ps"})

@@ -20,7 +20,7 @@ from donorscope.streaming import forms_stream, requests_stream
 
 
 # Version of the streams' state layout and cleaning rules; bump it when either changes.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def _location(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -55,8 +55,9 @@ def stream_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests as they arrive with the saved random forest."""
     _, path = trained_model(spark, data_dir, "rf")
+    model = hashlib.sha1(path.encode()).hexdigest()[:12]
     return requests_stream.score_requests(spark, _source(data_dir, "eligibility_requests"), path,
-                                          _location(spark, "score_requests", data_dir))
+                                          _location(spark, f"score_requests-{model}", data_dir))
 
 
 def stream_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,17 +24,23 @@ def donor_visit_frequency(featured: DataFrame) -> DataFrame:
 
 
 def cohort_retention(featured: DataFrame) -> DataFrame:
-    """Per first year of a donor: donors, those with a form the next year, and their share."""
+    """Per first year of a donor: donors, those with a form the next year, and their share.
+
+    The share is NULL for the last year in the data, whose next year is still to come.
+    """
     years = featured.where(F.col("donor_id").isNotNull() & F.col("year").isNotNull()) \
         .select("donor_id", "year").distinct()
-    first = years.groupBy("donor_id").agg(F.min("year").alias("cohort_year"))
-    returned = (years.join(first, "donor_id")
+    first = years.groupBy("donor_id").agg(F.min("year").alias("cohort_year"), F.max("year").alias("_last_year"))
+    returned = (years.join(first.drop("_last_year"), "donor_id")
                 .where(F.col("year") == F.col("cohort_year") + 1).select("donor_id").distinct()
                 .withColumn("_returned", F.lit(1)))
     flagged = first.join(returned, "donor_id", "left")
     return (flagged.groupBy("cohort_year")
-            .agg(F.count(F.lit(1)).alias("donors"), F.count(F.col("_returned")).alias("returned_next_year"))
-            .withColumn("return_rate", pct(F.col("returned_next_year"), F.col("donors"))))
+            .agg(F.count(F.lit(1)).alias("donors"), F.count(F.col("_returned")).alias("returned_next_year"),
+                 F.max("_last_year").alias("_last_year"))
+            .withColumn("_last_year", F.max("_last_year").over(Window.partitionBy()))
+            .withColumn("return_rate", F.when(F.col("cohort_year") < F.col("_last_year"), pct(F.col("returned_next_year"), F.col("donors"))))
+            .drop("_last_year"))
 
 
 # DuckDB statements stating the same results over the raw tables.
@@ -49,6 +55,6 @@ COHORT_RETENTION_SQL = featured_cte("""
 SELECT f.cohort_year, count(*) AS donors,
   count(*) FILTER (EXISTS (SELECT 1 FROM y WHERE y.donor_id = f.donor_id AND y.year = f.cohort_year + 1))
     AS returned_next_year,
-  100.0 * count(*) FILTER (EXISTS (SELECT 1 FROM y WHERE y.donor_id = f.donor_id AND y.year = f.cohort_year + 1))
-    / count(*) AS return_rate
+  CASE WHEN f.cohort_year < (SELECT max(year) FROM y) THEN 100.0 * count(*) FILTER (EXISTS (SELECT 1 FROM y WHERE y.donor_id = f.donor_id AND y.year = f.cohort_year + 1))
+    / count(*) END AS return_rate
 FROM f GROUP BY f.cohort_year""")

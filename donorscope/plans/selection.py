@@ -71,9 +71,9 @@ def default_comparison(featured: DataFrame, key: str = "district", n: int = 3) -
 
 
 def feature_ranges(featured: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Minimum, maximum and exact median of each numeric model feature."""
+    """Minimum, maximum and exact median of each numeric model feature; NULL for one without values."""
     long = unpivot_columns(featured, [], features or ["age", "health_risk_score"], "feature", "value", "double")
-    return (long.where(F.col("value").isNotNull()).groupBy("feature")
+    return (long.groupBy("feature")
             .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"),
                  F.median("value").alias("median_value")))
 

@@ -1,11 +1,11 @@
 """Merging form deliveries into a stored clean-forms table, batch by batch.
 
-Deliveries are applied in batches of ascending ``received_at`` (calendar periods of
-``batch_months`` months, a deterministic plan, so a restart recomputes the same batches).
-Each batch is cleaned and merged with the stored table by form_id, keeping the row
-with the latest received_at; the result is published as a new committed version named
-after the batch. Merging is idempotent (re-applying a batch changes nothing) and a
-restart resumes after the last committed batch.
+Pending deliveries are those later than the stored row of their form, so one that arrives for
+an old period is found like any other. They are applied in batches of ascending
+``received_at`` (calendar periods of ``batch_months`` months). Each batch is cleaned and merged
+with the stored table by form_id, keeping the row with the latest received_at; the result is
+published as a new committed version. Merging is idempotent (re-applying a batch changes
+nothing), and a restart goes on with what is still pending.
 
 Every merge rewrites the stored table, like a copy-on-write MERGE without a table
 format; a transactional table format would rewrite only touched files.
@@ -39,6 +39,15 @@ def merge_batch(stored: DataFrame | None, batch_clean: DataFrame) -> DataFrame:
     return latest_per_key(rows, "form_id", "received_at")
 
 
+def pending_deliveries(stored: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """The deliveries of ``raw`` that the stored table lacks: new forms and later versions."""
+    if stored is None:
+        return raw
+    applied = stored.select(F.col("form_id").alias("_form"), F.col("received_at").alias("_applied"))
+    return (raw.join(applied, F.col("form_id") == F.col("_form"), "left")
+            .where(F.col("_applied").isNull() | (F.col("received_at") > F.col("_applied"))).drop("_form", "_applied"))
+
+
 def upsert_in_batches(spark: SparkSession, raw: DataFrame, base: str, batch_months: int = 6,
                       stop_after: int | None = None) -> str:
     """Apply all pending batches to the store under ``base``; returns the latest version path.
@@ -47,19 +56,12 @@ def upsert_in_batches(spark: SparkSession, raw: DataFrame, base: str, batch_mont
     """
     key = batch_key(batch_months)
     versions = committed_versions(spark, base, STORE_NAME)
-    done = {v.split("-")[0] for v in versions}
     latest = f"{base}/{STORE_NAME}/{versions[-1]}" if versions else None
-    applied = 0
-    for b in batch_keys(raw, batch_months):
-        tag = f"b{b:08d}"
-        if tag in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
+    pending = pending_deliveries(spark.read.parquet(latest) if latest else None, raw)
+    for b in batch_keys(pending, batch_months)[:stop_after]:
         stored = spark.read.parquet(latest) if latest else None
-        batch = clean_deliveries(raw.where(key == b))
-        latest = publish(merge_batch(stored, batch), base, STORE_NAME, f"{tag}-{new_run_id()}")
-        applied += 1
+        batch = clean_deliveries(pending.where(key == b))
+        latest = publish(merge_batch(stored, batch), base, STORE_NAME, new_run_id())
     return latest
 
 

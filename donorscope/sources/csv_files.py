@@ -36,8 +36,8 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files written by ``write_csv`` back with their schema, empty strings kept."""
-    raw = _exact(spark.read.schema(schema)).option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(path)
+    """Read files written by ``write_csv`` back with their schema; empty strings and line breaks are kept."""
+    raw = _exact(spark.read.schema(schema)).option("emptyValue", _EMPTY_MARK).option("multiLine", True).option("mode", "FAILFAST").csv(path)
     return raw.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)

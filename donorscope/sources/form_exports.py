@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from donorscope import schema
 from donorscope.functions.text import strip_unicode
-from donorscope.operators.stats import spread
+from donorscope.operators.stats import small_side, spread
 
 # Output columns after file_name and line_no, in order.
 EXPORT_COLUMNS = [
@@ -61,11 +61,6 @@ BLOOD_TYPE_MARKERS = ["Groupe Sanguin", "Blood Type"]
 # quotes, then a closing quote.
 _QUOTED = '"(?:[^"]|"")*"'
 
-# Widest record the parser reads; a line with more fields than this is quarantined.
-MAX_FIELDS = 64
-_WIDE_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-
-
 def field_count(line: Column) -> Column:
     """Number of CSV fields: commas outside quotes, plus one (linear-time regex)."""
     return F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
@@ -76,17 +71,17 @@ def _csv_options() -> dict[str, str]:
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
-def with_fields(df: DataFrame, line: str, out: str = "_fields", only: Column | None = None) -> DataFrame:
+def with_fields(df: DataFrame, line: str, width: int, out: str = "_fields", only: Column | None = None) -> DataFrame:
     """Add the CSV fields of column ``line`` as an array (quotes removed; empty -> NULL).
 
     Spark's CSV parser (``from_csv`` on a wide all-string schema) runs once per line in
-    its own projection, and only on rows meeting ``only`` when given; only the first
-    ``field_count`` fields are kept.
+    its own projection, and only on rows meeting ``only`` when given; ``width`` is the
+    greatest number of fields, and only the first ``field_count`` are kept.
     """
-    csv = F.from_csv(F.col(line), _WIDE_SCHEMA, _csv_options())
+    csv = F.from_csv(F.col(line), ", ".join(f"f{i} string" for i in range(width)), _csv_options())
     parsed = df.withColumn("_csv", csv if only is None else F.when(only, csv))
-    fields = F.slice(F.array(*[F.col(f"_csv.f{i}") for i in range(MAX_FIELDS)]), 1,
-                     F.least(field_count(F.col(line)), F.lit(MAX_FIELDS)))
+    fields = F.slice(F.array(*[F.col(f"_csv.f{i}") for i in range(width)]), 1,
+                     F.least(field_count(F.col(line)), F.lit(width)))
     return parsed.withColumn(out, fields).drop("_csv")
 
 
@@ -116,19 +111,20 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
     """
     lines = spread(lines)
     header_lines = lines.where(F.col("line_no") == 1).select("file_name", _without_cr(F.col("line")).alias("_h"))
-    headers = with_fields(header_lines, "_h", "_cells").select(
-        "file_name", F.transform(F.col("_cells"), _canonical_header).alias("_names"))
+    # Only lines as wide as their header are parsed, so the widest header sets the width.
+    width = header_lines.agg(F.max(field_count(F.col("_h")))).first()[0] or 1
+    headers = small_side(with_fields(header_lines, "_h", width, "_cells").select(
+        "file_name", F.transform(F.col("_cells"), _canonical_header).alias("_names")))
     records = (lines.where(F.col("line_no") > 1)
                .select("file_name", "line_no", "line", _without_cr(F.col("line")).alias("_text")))
     joined = records.join(headers, "file_name", "left")
     counted = joined.withColumn("_count", field_count(F.col("_text")))
     reason = (F.when(F.col("_names").isNull(), F.lit("no_header"))
               .when(F.col("_text") == "", F.lit("empty_line"))
-              .when(F.col("_count") != F.size("_names"), F.lit("field_count"))
-              .when(F.col("_count") > MAX_FIELDS, F.lit("too_many_fields")))
+              .when(F.col("_count") != F.size("_names"), F.lit("field_count")))
     checked = counted.withColumn("_reason", reason)
     ok = F.col("_reason").isNull()
-    with_values = with_fields(checked, "_text", only=ok)
+    with_values = with_fields(checked, "_text", width, only=ok)
     picked = [F.when(ok & (F.array_position("_names", c) > 0),
                      F.element_at("_fields", F.array_position("_names", c).cast("int"))).alias(c)
               for c in EXPORT_COLUMNS]

@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from donorscope.functions.dates import hour_start
 from donorscope.ml import classification, screening
 from donorscope.streaming.forms_stream import delivery_stream
-from donorscope.streaming.runner import batch_sink, event_time, read_batches, run_until_available
+from donorscope.streaming.runner import batch_sink, read_batches, run_until_available
 
 SCORED_SCHEMA = ("request_id bigint, category int, probability double, decided_by string, reason string, "
                  "wait_months int, max_wait_months int, next_step string")
 
 
-def score_requests(spark: SparkSession, source: str, model_path: str, location: str,
-                   resubmission_window: str = "3 days") -> DataFrame:
+def score_requests(spark: SparkSession, source: str, model_path: str, location: str) -> DataFrame:
     """Score each request once as it arrives: rules first, the saved model otherwise.
 
-    Resubmissions are identical rows, so de-duplication within a watermark on the
-    arrival time catches them while keeping the de-duplication state bounded.
+    Resubmissions are identical rows and are dropped by request_id. There is no watermark,
+    as files may arrive in any order and a late request must not be lost; the state store
+    keeps one id per request.
     """
     model = PipelineModel.load(model_path)
-    requests = (delivery_stream(spark, source).withColumn("_event", event_time("received_at"))
-                .withWatermark("_event", resubmission_window)
-                .dropDuplicatesWithinWatermark(["request_id"]))
+    requests = delivery_stream(spark, source).dropDuplicates(["request_id"])
     scored = classification.score(model, screening.request_features(requests, dedupe=False))
     decisions = screening.combine_rules_and_model(scored)
     out = f"{location}/scored"
@@ -33,24 +31,17 @@ def score_requests(spark: SparkSession, source: str, model_path: str, location:
     return read_batches(spark, out, SCORED_SCHEMA).drop("batch").dropDuplicates(["request_id"])
 
 
-def hourly_requests(spark: SparkSession, source: str, location: str, lateness: str = "4 days") -> DataFrame:
+def hourly_requests(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Distinct requests per hour of request time and channel, late arrivals included.
 
-    The streaming aggregate is keyed by (hour window, channel, request_id) under a
-    watermark longer than the longest arrival delay, so no request is dropped and closed
-    windows leave the state; each micro-batch's updated keys are logged once, and the
-    final count is the number of distinct logged keys per window and channel.
+    Each (hour, channel, request_id) is logged once, when it is first seen, and the final
+    count is the number of logged keys per hour and channel. There is no watermark, so
+    requests count however late and in whatever order their files arrive.
     """
-    requests = (delivery_stream(spark, source).withColumn("_event", event_time("requested_at"))
-                .withWatermark("_event", lateness))
-    # The zoned window only lets the watermark retire state; the reported hour is the
-    # zone-less wall-clock hour of the request.
-    keys = (requests.groupBy(F.window("_event", "1 hour"), hour_start(F.col("requested_at")).alias("window_start"),
-                             "channel", "request_id")
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .select("window_start", "channel", "request_id"))
+    keys = (delivery_stream(spark, source)
+            .select(hour_start(F.col("requested_at")).alias("window_start"), "channel", "request_id").dropDuplicates())
     out = f"{location}/keys"
-    run_until_available(keys, f"{location}/checkpoint", batch_sink(spark, out), output_mode="update")
+    run_until_available(keys, f"{location}/checkpoint", batch_sink(spark, out))
     log = read_batches(spark, out, "window_start timestamp_ntz, channel string, request_id bigint")
     return (log.select("window_start", "channel", "request_id").distinct()
             .groupBy("window_start", "channel").agg(F.count(F.lit(1)).alias("n")))

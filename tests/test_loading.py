@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from donorscope.plans import upsert
 from donorscope.plans.forms import clean_deliveries, clean_screening_forms
+from donorscope.plans.selection import feature_ranges
 from donorscope.sources.csv_files import read_exported_csv, write_csv
 from donorscope.sources.form_exports import BLOOD_TYPE_MARKERS, EXPORT_COLUMNS, HEADER_ALIASES, parse_export_lines
-from donorscope.streaming import forms_stream
+from donorscope.streaming import forms_stream, requests_stream
 from edge_rows import EDGE_ROWS, frame, raw_row
 from oracle import sf_dir
 
@@ -108,3 +109,41 @@ def test_csv_headers_resolve_to_stored_names(spark):
     assert df.columns == ["export_no", "donor_id", "date_remplissage", "sexe", "porteur_hiv_hbs_hcv",
                           "groupe_sanguin", "eligibilite", "Other"]
     assert df.first().sexe == "Femme"
+
+
+def test_upsert_takes_late_deliveries_of_applied_and_older_periods(spark, tmp_path):
+    raw = spark.read.parquet(f"{sf_dir('sf0.001')}/screening_forms.parquet").where("received_at >= '2020-01-01'").cache()
+    late = raw.limit(2).withColumn("form_id", F.col("form_id") + 10**9)
+    same_period = late.limit(1)
+    older = late.withColumns({"form_id": F.col("form_id") + 10**9, "received_at": F.expr("received_at - interval 5 years")})
+    everything = raw
+    for more in (None, same_period, older):
+        everything = everything if more is None else everything.unionByName(more)
+        latest = upsert.upsert_in_batches(spark, everything, str(tmp_path))
+        stored = {r[0] for r in spark.read.parquet(latest).select("form_id").collect()}
+        assert stored == {r[0] for r in everything.select("form_id").distinct().collect()}
+
+
+def test_hourly_requests_count_files_in_any_order(spark, tmp_path):
+    requests = spark.read.parquet(f"{sf_dir('sf0.01')}/eligibility_requests.parquet")
+    requests.repartition(3, F.xxhash64("request_id")).write.parquet(str(tmp_path / "requests"))
+    hours = requests_stream.hourly_requests(spark, str(tmp_path / "requests"), str(tmp_path / "out"))
+    assert hours.agg(F.sum("n")).first()[0] == requests.select("request_id").distinct().count()
+
+
+def test_wide_export_file_is_parsed(spark):
+    names = ["Sexe", *(f"extra {i}" for i in range(71))]
+    lines = [("wide.csv", 1, ",".join(names)), ("wide.csv", 2, ",".join(["Homme", *map(str, range(71))]))]
+    parsed, quarantined = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert parsed.select("sexe").collect() == [("Homme",)] and quarantined.isEmpty()
+
+
+def test_csv_export_keeps_line_breaks(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "two\nlines"), (2, "one")], "id long, note string")
+    path = write_csv(rows, str(tmp_path / "csv"))
+    assert sorted(read_exported_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_feature_without_values_keeps_its_row(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 3)], "age int, health_risk_score int")
+    assert sorted(feature_ranges(rows).collect()) == [("age", None, None, None), ("health_risk_score", 1.0, 3.0, 2.0)]

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from donorscope.jobs import models
+from donorscope.jobs.inputs import featured_forms
 from donorscope.ml import classification, evaluation, preparation
 from oracle import sf_dir
 
@@ -135,3 +136,12 @@ def test_streamed_scores_equal_batch_scores(spark, trained):
     streamed = sorted(streams.stream_score_requests(spark, data_dir).collect())
     batch = sorted(models.score_eligibility_requests(spark, data_dir).collect())
     assert streamed == batch
+
+
+def test_one_hot_names_match_and_unseen_values_are_zeros(spark):
+    rows = preparation.modeling_table(featured_forms(spark, sf_dir("sf0.001"))).limit(300).cache()
+    model = Pipeline(stages=classification.preprocessing_stages()).fit(rows)
+    column = classification.CATEGORICAL_FEATURES[0]
+    encoded = model.transform(rows.limit(1).withColumn(column, F.lit("never seen"))).select("features", f"{column}_ohe").first()
+    assert encoded["features"].size == len(classification.feature_names(model))
+    assert encoded[f"{column}_ohe"].toArray().sum() == 0
