@@ -42,3 +42,14 @@ def filled_text(name: str = "text") -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text, as a long."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` that meet a condition on costly computed columns.
+
+    Spark moves a filter below the projections that compute its columns and repeats their
+    expressions there, array functions within array functions. It leaves a filter above a
+    projection that numbers rows.
+    """
+    row = free_prefix(df) + "row"
+    return df.withColumn(row, F.monotonically_increasing_id()).where(condition & (F.col(row) >= 0)).drop(row)

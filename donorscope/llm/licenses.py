@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorscope.llm.common import filled_text, free_prefix
+from donorscope.llm.common import filled_text, free_prefix, where_computed
 from donorscope.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.8
@@ -57,10 +57,8 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_
         return F.when(fits, 2.0 * shared / (F.size(pairs) + len(own))).otherwise(0.0)
 
     best = F.greatest(*(F.struct(dice(own).alias("dice"), F.lit(name).alias("license")) for name, own in table))
-    return (docs.select("doc_id", F.explode_outer(long_enough).alias(p + "notice"))
-            .withColumn(p + "words", normalized_words(F.col(p + "notice")))
-            .where((F.size(words) - 1 >= low * min(sizes)) & (F.size(words) - 1 <= 2 * high * max(sizes)))
-            .withColumn(p + "pairs", bigrams(words))
-            .withColumn(p + "best", best)
-            .where(F.col(p + "best.dice") >= min_dice)
-            .select("doc_id", F.col(p + "notice").alias("notice"), F.col(p + "best.license").alias("license"), F.col(p + "best.dice").alias("dice")))
+    found = docs.select("doc_id", F.explode_outer(long_enough).alias(p + "notice")).withColumn(p + "words", normalized_words(F.col(p + "notice")))
+    sized = where_computed(found, (F.size(words) - 1 >= low * min(sizes)) & (F.size(words) - 1 <= 2 * high * max(sizes)))
+    judged = sized.withColumn(p + "pairs", bigrams(words)).withColumn(p + "best", best)
+    return where_computed(judged, F.col(p + "best.dice") >= min_dice).select(
+        "doc_id", F.col(p + "notice").alias("notice"), F.col(p + "best.license").alias("license"), F.col(p + "best.dice").alias("dice"))

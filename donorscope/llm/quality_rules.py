@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from donorscope.llm.common import WORD, filled_text, free_prefix
+from donorscope.llm.common import WORD, filled_text, free_prefix, where_computed
 
 
 class Rule(NamedTuple):
@@ -133,4 +133,4 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that meet the rules, with their own columns only."""
     judged, p = judge(docs, rules)
-    return judged.where(F.col(p + "kept")).select(*(judged[c] for c in docs.columns))
+    return where_computed(judged, F.col(p + "kept")).select(*(judged[c] for c in docs.columns))
