@@ -103,6 +103,9 @@ def _blocks(parts: int, places: bool) -> Callable[[Iterator[pa.RecordBatch]], It
                 [pa.array([key]), pa.array([-1], pa.int32()), *(pa.array([None], schema.field(i).type) for i in (2, 3, 4)),
                  pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([ends.astype(np.int32)], pa.list_(pa.int32())),
                  pa.array([pa.compress(seen.tobytes(), "zstd", asbytes=True)], pa.binary())], schema=schema)
+            # Workers live on between stages; what this block used goes back to the system first.
+            del tokens, coded, words, owner, order, number, seen, ends, batch
+            pa.default_memory_pool().release_unused()
 
     return number_words
 
@@ -140,17 +143,19 @@ def _place_ids(answers: pa.Table, block: pa.Table) -> pa.Table:
     if len(places) and places.max() >= len(sizes):
         raise RuntimeError("the input changed between two reads; store it before encoding")
     ends = block.column("ends").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    out, stops, first = [], [np.zeros(1, np.int64)], 0
+    tokens = np.empty(int(np.bincount(places, minlength=len(sizes)) @ sizes) if len(places) else 0, "<u4")
+    stops, first = [np.zeros(1, np.int64)], 0
     while first < len(ends):
         begin = int(ends[first - 1]) if first else 0
         last = max(first + 1, int(np.searchsorted(ends, begin + SLICE_WORDS, "right")))
         ids, reached = gather(flat, starts, places[begin:int(ends[last - 1])].astype(np.int64))
-        stops.append(np.concatenate([[0], reached])[ends[first:last] - begin] * 4 + stops[-1][-1])
-        out.append(ids.astype("<u4").tobytes())
+        before = stops[-1][-1]
+        stops.append(np.concatenate([[0], reached])[ends[first:last] - begin] + before)
+        tokens[before:before + len(ids)] = ids
         first = last
-    offsets = np.concatenate(stops)
-    tokens = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(b"".join(out))])
-    return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "tokens": tokens.cast(pa.binary())})
+    offsets = (np.concatenate(stops) * 4).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
+    return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "tokens": packed})
 
 
 def _n_words(block: pa.Table) -> int:
