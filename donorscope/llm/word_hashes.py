@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text hashed at once, to bound a task's memory.
-SLICE_BYTES = 1 << 22
+#: Bytes of text hashed at once. The arrays for it, eight times as large, stay small enough for the
+#: allocator to use their memory again; larger ones cost more in page faults than the hashing itself.
+SLICE_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
