@@ -5,7 +5,8 @@ smallest hash, which is the same wherever the passage stands. Consecutive passag
 anchors, so a text is a row of segments. Segments whose anchor occurs once in the corpus cannot
 repeat. Of equal segments all but the first are repeats throughout. What is left, different
 segments with a common anchor, is brought together by the document that has the anchor first,
-and there a Burrows-Wheeler transform finds the passages that they share.
+and there a Burrows-Wheeler transform finds the passages that they share. An anchor with more
+different segments than one transform takes is settled by the hashes of its single passages.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LENGTH = 100
 GRAM = 32
 #: Bytes of contested text that one transform handles; a hub with more is split by anchor.
 BUCKET_BYTES = 2_000_000
+#: An anchor with more than this part of all rows is spread over as many tasks in joins.
+FREQUENT = 500
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,24 +69,34 @@ def _segments(length: int):
     return segments
 
 
+def _ascending(key: np.ndarray, key_bits: int) -> np.ndarray:
+    """Places of the values of ``key`` in ascending order, equal ones by place."""
+    bits = len(key).bit_length()
+    if key_bits + bits > 64:
+        return np.argsort(key, kind="stable").astype(np.int32)
+    # Sorting values that carry their place is many times faster than sorting places.
+    packed = np.sort((key << np.uint64(bits)) | np.arange(len(key), dtype=np.uint64))
+    return (packed & np.uint64((1 << bits) - 1)).astype(np.int32)
+
+
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Suffix starts sorted by at least their first ``depth`` symbols (0 to 256), by prefix doubling."""
-    n, known = len(symbols), 7
+    n, known = len(symbols), 4
     padded = np.concatenate([symbols, np.zeros(known, symbols.dtype)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
+    key, bits = np.zeros(n, np.uint64), n.bit_length()
     for k in range(known):
         key = (key << np.uint64(9)) | padded[k:k + n]
-    while True:
-        order = np.argsort(key, kind="stable").astype(np.int32)
-        if known >= depth:
-            return order
+    order = _ascending(key, 9 * known)
+    while known < depth:
         ordered = key[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]])).astype(np.uint64)
         after = np.zeros(n, np.uint64)
         after[:max(n - known, 0)] = rank[known:]
-        key = (rank << np.uint64(32)) | after
+        key = (rank << np.uint64(bits)) | after
+        order = _ascending(key, 2 * bits)
         known *= 2
+    return order
 
 
 def equal_prefix_classes(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -149,7 +162,48 @@ def _shared_passages(length: int):
     return shared
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _passages(length: int):
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two hashes, document and start of every passage of the given pieces of text."""
+        for batch in batches:
+            ids, offsets = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "start"))
+            for row, data, starts in text_slices(batch.column("bytes")):
+                begins = np.arange(max(len(data) - length + 1, 0))
+                piece = np.searchsorted(starts, begins, "right") - 1
+                whole = begins + length <= starts[piece + 1]
+                begins, piece = begins[whole], piece[whole]
+                sums = prefix_sums(data)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range_hashes(sums, begins, begins + length).view(np.int64)),
+                     pa.array(range_hashes(sums, begins, begins + length // 2).view(np.int64)),
+                     pa.array(ids[row + piece], pa.int64()), pa.array((begins - starts[piece] + offsets[row + piece]).astype(np.int32))],
+                    names=["passage", "half", "doc_id", "start"])
+
+    return passages
+
+
+def _join_anchors(rows: DataFrame, anchors: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the anchor with (anchor, n, ...), where n is the anchor's number of rows.
+
+    Fewer than ``FREQUENT`` anchors can each have more than that part of all rows. They are
+    broadcast, and each one's rows are dealt to many tasks.
+    """
+    total = anchors.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT > total
+    few = F.broadcast(anchors.where(frequent).select("anchor", F.lit(FREQUENT).alias("turns")))
+    turn = F.pmod(F.xxhash64(*rows.columns), F.coalesce("turns", F.lit(1))).cast("int")
+    turns = F.sequence(F.lit(0), F.when(frequent, FREQUENT - 1).otherwise(0))
+    return (rows.join(few, "anchor", "left").withColumn("turn", turn).drop("turns")
+            .join(anchors.withColumn("turn", F.explode(turns)).drop("n"), ["anchor", "turn"], how).drop("turn"))
+
+
+def _pieces(ranges: DataFrame, docs: DataFrame) -> DataFrame:
+    """``ranges`` (doc_id, start, stop, ...) with their ``bytes`` instead of the stop."""
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return ranges.join(texts, "doc_id").withColumn("bytes", F.expr("substring(text, start + 1, stop - start)")).drop("text", "stop")
+
+
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, start, stop): byte ranges covered by passages that also start earlier.
 
     Ranges of a document may overlap. Earlier means a smaller doc_id, or an earlier start in
@@ -157,28 +211,34 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     segments = docs.select("doc_id", "text").mapInArrow(_segments(length), "anchor long, content long, doc_id long, start int, stop int")
-    often = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    found = stored(segments.join(often, "anchor", "left_semi"), "segments")
+    often = stored(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
+    found = stored(_join_anchors(segments, often, "left_semi"), "segments")
 
     distinct = stored(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first")), "distinct-segments")
-    later = found.select("doc_id", "start", "stop").join(distinct.select("first.doc_id", "first.start"), ["doc_id", "start"], "left_anti")
+    repeats = found.select("doc_id", "start", "stop").join(distinct.select("first.doc_id", "first.start"), ["doc_id", "start"], "left_anti")
 
-    contested = (distinct.groupBy("anchor").agg(F.min("first.doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    volume = contested.join(distinct, "anchor").groupBy("hub").agg(F.sum(F.col("first.stop") - F.col("first.start")).alias("bytes"))
-    total = volume.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(1, -(-4 * total // BUCKET_BYTES))
-    parts = volume.where(F.col("bytes") > BUCKET_BYTES).select("hub", F.ceil(F.col("bytes") / BUCKET_BYTES).alias("parts"))
+    contested = stored(distinct.groupBy("anchor").agg(
+        F.min("first.doc_id").alias("hub"), F.count(F.lit(1)).alias("n"), F.sum(F.col("first.stop") - F.col("first.start")).alias("bytes"))
+        .where("n > 1"), "contested")
+    total, largest = contested.agg(F.sum("bytes"), F.max("bytes")).first()
+    buckets = max(1, -(-4 * (total or 0) // bucket_bytes))
+    crowded = F.col("bytes") > bucket_bytes
+    parts = (contested.where(~crowded).groupBy("hub").agg(F.sum("bytes").alias("bytes")).where(crowded)
+             .select("hub", F.ceil(F.col("bytes") / bucket_bytes).alias("parts")))
     bucket = F.pmod(F.xxhash64("hub", F.pmod("anchor", F.coalesce("parts", F.lit(1)))), F.lit(buckets))
-    placed = (distinct.join(contested, "anchor").join(parts, "hub", "left")
+    placed = (_join_anchors(distinct, contested.where(~crowded).select("anchor", "n", "hub")).join(parts, "hub", "left")
               .select(bucket.alias("bucket"), "first.*").distinct())
     reach = Window.partitionBy("bucket", "doc_id").orderBy("start", "stop")
     placed = placed.withColumn("apart", (F.col("start") > F.coalesce(F.max("stop").over(reach.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))).cast("int"))
     regions = (placed.withColumn("region", F.sum("apart").over(reach)).groupBy("bucket", "doc_id", "region")
                .agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("region"))
-    pieces = regions.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id").select(
-        "bucket", "doc_id", "start", F.expr("substring(text, start + 1, stop - start)").alias("bytes"))
-    shared = pieces.groupBy("bucket").applyInArrow(_shared_passages(length), "doc_id long, start int, stop int")
-    return later.unionByName(shared)
+    repeats = repeats.unionByName(_pieces(regions, docs).groupBy("bucket").applyInArrow(_shared_passages(length), "doc_id long, start int, stop int"))
+    if (largest or 0) <= bucket_bytes:
+        return repeats
+    pieces = _pieces(_join_anchors(distinct, contested.where(crowded).select("anchor", "n")).select("first.*"), docs)
+    passages = stored(pieces.select("doc_id", "start", "bytes").mapInArrow(_passages(length), "passage long, half long, doc_id long, start int"), "passages")
+    first = passages.groupBy("passage", "half").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    return repeats.unionByName(passages.select("doc_id", "start", (F.col("start") + length).alias("stop")).join(first, ["doc_id", "start"], "left_anti"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +257,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): every text without its repeated bytes.
 
     ``kept`` has the remaining bytes, which may begin or end within a character. NULL texts
@@ -205,7 +265,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     without one are left out; an empty table gives none.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = repeated_ranges(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    ranges = repeated_ranges(docs, length, bucket_bytes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ranges, "doc_id", "left")
     return texts.select("doc_id", "text", F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops")).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -69,8 +69,9 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
         assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
-def test_repeated_passages_equal_a_scan_of_all_windows(docs, texts):
-    found = {r["doc_id"]: r for r in repeated_passages.drop_repeated_passages(docs).collect()}
+@pytest.mark.parametrize("bucket_bytes", [repeated_passages.BUCKET_BYTES, 400])
+def test_repeated_passages_equal_a_scan_of_all_windows(docs, texts, bucket_bytes):
+    found = {r["doc_id"]: r for r in repeated_passages.drop_repeated_passages(docs, bucket_bytes=bucket_bytes).collect()}
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
