@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorscope import schema
+from donorscope.operators.stats import small_side
 from donorscope.plans.forms import featured_cte
 
 NUMERIC_FEATURES = ["age", "health_risk_score"]
@@ -84,36 +85,33 @@ def standardize_features(imputed: DataFrame, columns: list[str] | None = None) -
     return imputed.select("form_id", *[standardize_column(c, *stats[c]).alias(f"{c}_z") for c in columns])
 
 
-def category_lists(df: DataFrame, columns: list[str], max_categories: int = 10_000) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values of each column, found in one pass.
+def categories(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(feature, category): the distinct non-NULL values of each column, found in one pass."""
+    return (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+            .unpivot([], columns, "feature", "category").where(F.col("category").isNotNull()).distinct())
 
-    The columns are unpivoted into (column, value) pairs and de-duplicated by one
-    aggregate; at most ``max_categories`` per column (plus one, to detect overflow) are
-    brought to the driver, and a column with more raises.
-    """
-    pairs = (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-             .unpivot([], columns, "_column", "_value").where(F.col("_value").isNotNull()).distinct())
-    ranked = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("_column").orderBy("_value")))
-    rows = ranked.where(F.col("_r") <= max_categories + 1).collect()
+
+def category_lists(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL values of each column, one per feature of a model."""
     lists: dict[str, list[str]] = {c: [] for c in columns}
-    for row in sorted(rows, key=lambda r: (r["_column"], r["_r"])):
-        lists[row["_column"]].append(row["_value"])
-    for c, values in lists.items():
-        if len(values) > max_categories:
-            raise ValueError(f"{c} has more than {max_categories} categories")
+    for row in sorted(categories(df, columns).collect()):
+        lists[row["feature"]].append(row["category"])
     return lists
 
 
-def one_hot_features(imputed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Long-form one-hot encoding: one row per form, feature and category, none dropped."""
+def one_hot_features(imputed: DataFrame, columns: list[str] | None = None, turns: int = 64) -> DataFrame:
+    """Long-form one-hot encoding: one row per form, feature and category, none dropped.
+
+    Forms meet the categories in ``turns`` parts, so that a join with many categories does not
+    bring all forms to one task per feature.
+    """
     columns = columns or CATEGORICAL_FEATURES
-    cats = category_lists(imputed, columns)
-    cells = [F.struct(F.lit(c).alias("feature"), F.lit(v).alias("category"),
-                      F.lit(f"{c}_{v}").alias("column_name"),
-                      (F.col(c) == F.lit(v)).cast("int").alias("indicator"))
-             for c in columns for v in cats[c]]
-    return imputed.select("form_id", F.inline(F.array(*cells))) if cells else \
-        imputed.select("form_id").where(F.lit(False))
+    known = categories(imputed, columns).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    values = (imputed.select("form_id", *[F.col(c).cast("string").alias(c) for c in columns])
+              .unpivot("form_id", columns, "feature", "value").withColumn("turn", F.pmod(F.xxhash64("form_id"), F.lit(turns)).cast("int")))
+    return values.join(small_side(known), ["feature", "turn"]).select(
+        "form_id", "feature", "category", F.concat_ws("_", "feature", "category").alias("column_name"),
+        (F.col("value") == F.col("category")).cast("int").alias("indicator"))
 
 
 def stratified_split(df: DataFrame, label: str = "target", key: str = "form_id", test_size: float = 0.2,

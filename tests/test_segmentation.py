@@ -33,7 +33,7 @@ def test_exact_silhouette_matches_brute_force_with_chunks_and_duplicates(spark):
     pts[labels == 1] += 2
     df = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(pts, labels))],
                                "id long, a double, b double, c double, k int")
-    got = segmentation.silhouette_score(df, ["a", "b", "c"], "k", chunk_rows=50).first()
+    got = segmentation.silhouette_score(df, ["a", "b", "c"], "k", block_rows=50).first()
     assert got.silhouette == pytest.approx(brute_silhouette(pts, labels), abs=1e-9)
     assert (got.n_rows, got.n_clusters) == (400, 3)
 
@@ -125,12 +125,24 @@ def test_segment_donors_with_named_feature_groups(spark):
         segmentation.clustering_features(["colour"])
 
 
-def test_wide_pca_agrees_with_the_exact_path(spark):
+def test_pca_agrees_with_eigenvectors_of_the_covariance(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6))
     cols = [f"c{i}" for i in range(6)]
     df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(data)], "record_id long, " +
                                ", ".join(f"{c} double" for c in cols))
-    exact = segmentation.pca_projection(df, 3, columns=cols).orderBy("record_id").toPandas()
-    wide = segmentation.pca_projection(df, 3, columns=cols, wide=0).orderBy("record_id").toPandas()
-    assert np.allclose(exact[["pc_1", "pc_2", "pc_3"]], wide[["pc_1", "pc_2", "pc_3"]], atol=1e-6)
+    vectors = np.linalg.eigh(np.cov(data.T))[1][:, ::-1][:, :3]
+    vectors *= np.sign(vectors[np.abs(vectors).argmax(0), range(3)])
+    got = segmentation.pca_projection(df, 3, columns=cols).orderBy("record_id").toPandas()
+    assert np.allclose(got[["pc_1", "pc_2", "pc_3"]], (data - data.mean(0)) @ vectors, atol=1e-6)
+    one = segmentation.pca_projection(df.limit(1), 3, columns=cols).collect()
+    assert [tuple(r)[1:] for r in one] == [(0.0, 0.0, 0.0)]
+
+
+def test_silhouette_takes_any_number_of_clusters(spark):
+    labels = np.arange(3000) // 2
+    pts = np.stack([labels * 10.0 + np.arange(3000) % 2, np.zeros(3000)], axis=1)
+    df = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(pts, labels))], "id long, a double, b double, k int")
+    got = segmentation.silhouette_score(df, ["a", "b"], "k", block_rows=1000).first()
+    assert (got.n_rows, got.n_clusters) == (3000, 1500)
+    assert got.silhouette == pytest.approx(0.9, abs=0.01)
