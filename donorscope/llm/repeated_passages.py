@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from donorscope.llm.common import stored
 from donorscope.llm.word_hashes import prefix_sums, range_hashes, text_slices
+from donorscope.operators.stats import small_side
 from donorscope.session import ship_package
 
 LENGTH = 100
@@ -226,7 +227,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = B
     parts = (contested.where(~crowded).groupBy("hub").agg(F.sum("bytes").alias("bytes")).where(crowded)
              .select("hub", F.ceil(F.col("bytes") / bucket_bytes).alias("parts")))
     bucket = F.pmod(F.xxhash64("hub", F.pmod("anchor", F.coalesce("parts", F.lit(1)))), F.lit(buckets))
-    placed = (_join_anchors(distinct, contested.where(~crowded).select("anchor", "n", "hub")).join(parts, "hub", "left")
+    placed = (_join_anchors(distinct, contested.where(~crowded).select("anchor", "n", "hub")).join(small_side(parts), "hub", "left")
               .select(bucket.alias("bucket"), "first.*").distinct())
     reach = Window.partitionBy("bucket", "doc_id").orderBy("start", "stop")
     placed = placed.withColumn("apart", (F.col("start") > F.coalesce(F.max("stop").over(reach.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))).cast("int"))
