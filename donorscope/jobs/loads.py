@@ -29,6 +29,12 @@ def ingest_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_rows(read_published(spark, base, "export_lines", checked.schema))
 
 
+def exported_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage per eligibility status over the forms in CSV export lines."""
+    parsed = parsed_rows(check_export_lines(read_table(spark, data_dir, "form_export_lines")))
+    return health.eligibility_distribution(forms.featured_export_rows(parsed))
+
+
 # Version of the stored clean-forms layout and cleaning rules; bump it when either changes.
 STORE_VERSION = "2"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.inputs import featured_forms
-from donorscope.plans import approx, campaigns, donors, geography, health, overview, retention, trends
+from donorscope.plans import approx, campaigns, donors, geography, health, overview, retention, selection, trends
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,13 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.overview_kpis(featured_forms(spark, data_dir))
 
 
+def selection_eligibility(spark: SparkSession, data_dir: str, members: dict[str, list[str]] | None = None,
+                          start: str = "2020-01-01", end: str = "2020-12-31") -> DataFrame:
+    """Eligibility by age group over the forms of a selection (default: women who came in 2020)."""
+    chosen = selection.filter_members(featured_forms(spark, data_dir), members or {"gender": ["Female"]})
+    return health.eligibility_by_age_group(selection.within_dates(chosen, start, end))
+
+
 def data_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest form time with 'Mon YYYY' labels (all NULL without dates)."""
     return overview.data_period(featured_forms(spark, data_dir))

@@ -21,6 +21,14 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.kmeans_segments(points, k=4, n_init=10, seed=42).labels
 
 
+def forms_with_segments(spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 3) -> DataFrame:
+    """All featured forms with a segment fitted on those whose age is known; the others have NULL."""
+    built = featured_forms(spark, data_dir)
+    forms = spark.read.schema(built.schema).parquet(publish(built, job_dir(spark, "tables"), "forms_to_segment"))
+    points = segmentation.segment_points(forms.where(F.col("age").isNotNull()), "form_id")
+    return segmentation.attach_clusters(forms, segmentation.kmeans_segments(points, k, n_init, key="form_id").labels, "form_id")
+
+
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette per candidate k for the saved donors and the chosen k."""
     points = segmentation.segment_points(segmented_donors(spark, data_dir))

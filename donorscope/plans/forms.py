@@ -116,6 +116,15 @@ def featured_screening_forms(raw: DataFrame, as_of_year: int = schema.AS_OF_YEAR
     return add_features(clean_screening_forms(raw), as_of_year).select(*schema.FEATURED_COLUMNS)
 
 
+def featured_export_rows(parsed: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
+    """The featured forms table from parsed export rows, so that every report can read exports.
+
+    Exports carry no form number; each row is a form, numbered by a hash of its file and line.
+    """
+    raw = parsed.withColumn("form_id", F.xxhash64("file_name", "line_no"))
+    return add_features(raw.select(*clean_columns()), as_of_year).select(*schema.FEATURED_COLUMNS)
+
+
 def ml_encoded_forms(featured: DataFrame) -> DataFrame:
     """Numeric encoding for modelling: 0/1 codes, NULL for unknown gender or history."""
     return featured.select(

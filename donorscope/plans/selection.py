@@ -20,10 +20,7 @@ def filter_segment(featured: DataFrame, gender: str | None = None, age_group: st
     """Forms equal to every chosen value; an unset choice (None) matches all."""
     chosen = {"gender": gender, "age_group": age_group, "previous_donation": previous_donation,
               "eligibility": eligibility}
-    rows = featured
-    for column, value in chosen.items():
-        if value is not None:
-            rows = rows.where(F.col(column) == F.lit(value))
+    rows = filter_members(featured, {column: [value] for column, value in chosen.items() if value is not None})
     return rows.select("form_id", *SEGMENT_COLUMNS)
 
 
@@ -36,9 +33,8 @@ def filter_members(featured: DataFrame, selections: dict[str, list[str]]) -> Dat
     return rows
 
 
-def filter_date_range(featured: DataFrame, start: dt.date | str | None = None,
-                      end: dt.date | str | None = None) -> DataFrame:
-    """Forms whose form date lies in [start, end], both days whole; NULL dates drop out.
+def within_dates(featured: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+    """Forms whose form date lies in [start, end], both days whole, with all columns; NULL dates drop out.
 
     Missing bounds default to the smallest and largest form date (scalar subqueries).
     """
@@ -48,7 +44,13 @@ def filter_date_range(featured: DataFrame, start: dt.date | str | None = None,
     if "year" in featured.columns and start is not None and end is not None:
         # Implied by the date bounds; stated so a table stored by year skips other years.
         in_range = in_range & F.col("year").between(F.year(lo), F.year(hi))
-    return featured.where(in_range).select("form_id", "form_ts")
+    return featured.where(in_range)
+
+
+def filter_date_range(featured: DataFrame, start: dt.date | str | None = None,
+                      end: dt.date | str | None = None) -> DataFrame:
+    """Number and time of the forms ``within_dates``."""
+    return within_dates(featured, start, end).select("form_id", "form_ts")
 
 
 def filter_choices(featured: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -47,13 +48,14 @@ def publish(df: DataFrame, base: str, name: str, run_id: str | None = None,
     """Write ``df`` as a new committed version of table ``name``; returns its path.
 
     ``partition_by`` lays the version out in folders per value, so filters on those
-    columns skip whole folders when the table is read.
+    columns skip whole folders when the table is read. Rows are brought together by those
+    values first, large ones in several parts, so that a folder gets few files.
     """
     path = f"{base}/{name}/{run_id or new_run_id()}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 
