@@ -1,86 +1,118 @@
 """Removal of multi-line passages that repeat across a corpus.
 
-Lines are grouped into chunks whose ends depend only on the lines just before them, so a
-shared passage falls into the same chunks wherever it stands, even after inserted lines.
-Of equal chunks the first, by document number and place, stays.
+A passage is a run of lines of which two or more hold words, with ``min_words`` words in all.
+From every line the shortest such run that begins there and the shortest that ends there are
+looked up. Together they cover each longer passage to its last line, and as they depend on
+nothing around them, a copy is found wherever it stands. Of equal runs the first stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorscope.llm.common import filled_text, free_prefix, stored, word_count
+from donorscope.llm.common import free_prefix, stored
+from donorscope.llm.word_hashes import text_slices, word_begins
+from donorscope.session import ship_package
 
-MEAN_LINES = 3
 MIN_WORDS = 10
-
-
-def with_chunks(docs: DataFrame, name: str, p: str, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` with ``name``: the text's chunks, an array of (text, n_lines) in order.
-
-    A chunk ends after a line when the rolling hash over that line and the one before it is
-    a multiple of ``mean_lines``, and at the end of the text.
-    """
-    lines, hashes, ends = (F.col(p + x) for x in ("lines", "hashes", "ends"))
-    # Arrays that a lambda looks into are also read outside it, so that Spark computes them once per row.
-    n = F.size(hashes)
-
-    def ends_here(i: Column) -> Column:
-        rolling = F.xxhash64(F.slice(hashes, F.greatest(i - 1, F.lit(1)), 2))
-        return (i == n) | ((i > 1) & (F.pmod(rolling, F.lit(mean_lines)) == 0))
-
-    def chunk(before: Column, end: Column) -> Column:
-        start = F.coalesce(before, F.lit(0))
-        return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text"),
-                        (end - start).alias("n_lines"))
-
-    chunks = F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1)), ends, chunk)
-    return (docs.withColumn(p + "lines", F.split(filled_text(), "\n", -1))
-            .withColumn(p + "hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-            .withColumn(p + "ends", F.filter(F.sequence(F.lit(1), n), ends_here))
-            .withColumn(name, F.when(F.size(lines) > 0, chunks))
-            .drop(p + "lines", p + "hashes", p + "ends"))
-
-
-def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, numbers): per document the places of chunks that also stand earlier.
-
-    Hashes alone pick the chunks worth comparing; those are then grouped by their whole
-    text, so equal hashes of different texts remove nothing.
+DIGEST_BYTES = 20
+
+
+def shortest_runs(data: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, begin, end): the byte ranges of the shortest passages from and up to every line."""
+    breaks = np.flatnonzero(data == 10)
+    begins, ends = np.sort(np.concatenate([starts[:-1], breaks + 1])), np.sort(np.concatenate([breaks, starts[1:]]))
+    n_lines = np.diff(np.searchsorted(breaks, starts)) + 1
+    text = np.repeat(np.arange(len(n_lines)), n_lines)
+    last = np.cumsum(n_lines)[text] - 1
+    first = last - n_lines[text] + 1
+    words = np.concatenate([[0], np.cumsum(word_begins(data, starts))])
+    before, after = words[begins], words[ends]
+    filled_after = np.cumsum(after > before)
+    filled_before = filled_after - (after > before)
+    to = np.maximum(np.searchsorted(after, before + min_words), np.searchsorted(filled_after, filled_before + 2))
+    since = np.minimum(np.searchsorted(before, after - min_words, "right"), np.searchsorted(filled_before, filled_after - 2, "right")) - 1
+    line = np.arange(len(text))
+    runs = np.concatenate([np.stack([line, to], 1)[to <= last], np.stack([since, line], 1)[since >= first]])
+    runs = np.unique(runs[:, 0] * len(text) + runs[:, 1])
+    one, other = runs // max(len(text), 1), runs % max(len(text), 1)
+    return text[one], begins[one], ends[other]
+
+
+def _find_runs(min_words: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Place and digest of every shortest passage."""
+        for batch in batches:
+            rows, ids = batch.column("row").to_numpy(), batch.column("doc_id")
+            for row, data, starts in text_slices(batch.column("text")):
+                text, begins, ends = shortest_runs(data, starts, min_words)
+                whole = data.tobytes()
+                digests = [hashlib.blake2b(whole[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(begins.tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(row + text)), pa.array(rows[row + text]), pa.array((begins - starts[text]).astype(np.int32)),
+                     pa.array((ends - starts[text]).astype(np.int32)), pa.array(digests, pa.binary())], names=["doc_id", "row", "begin", "end", "digest"])
+
+    return find
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(row, runs): byte ranges of the passages that also stand earlier, of (row, doc_id, text).
+
+    Passages are equal when their cryptographic digests are, which no two different texts are
+    known to share. One that overlaps the first of its kind, as in a line repeated three
+    times, is no second passage.
     """
-    chunked = with_chunks(docs.select("doc_id", "text"), "_chunks", "_")
-    # The outer form spares a filter on the array, for which Spark would compute it a second time.
-    chunks = (chunked.select("doc_id", F.posexplode_outer("_chunks").alias("number", "chunk"))
-              .select("doc_id", "number", F.col("chunk.text").alias("chunk"), F.col("chunk.n_lines").alias("n_lines"))
-              .where((F.col("n_lines") > 1) & (word_count(F.col("chunk")) >= min_words))
-              .select("doc_id", "number", "chunk", F.xxhash64("chunk").alias("hash")))
-    often = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    suspects = stored(chunks.join(often, "hash", "left_semi").select("doc_id", "number", "chunk"), "line-chunks")
-    first = suspects.groupBy("chunk").agg(F.min(F.struct("doc_id", "number")).alias("first")).select("first.*")
-    return (suspects.select("doc_id", "number").join(first, ["doc_id", "number"], "left_anti")
-            .groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    runs = stored(docs.select("row", "doc_id", "text").mapInArrow(
+        _find_runs(min_words), f"doc_id {kind}, row long, begin int, end int, digest binary"), "line-runs")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "begin", "end")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "digest", F.col("first.row").alias("first_row"), F.col("first.end").alias("first_end"))
+    return (runs.select("row", "begin", "end", "digest").join(first, "digest").where("row != first_row or begin > first_end")
+            .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("runs")))
+
+
+def _without_runs(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    """Each text without the lines in its runs, and their number; NULL for a NULL text."""
+    out = []
+    for text, cuts in zip(texts, runs):
+        if text is None:
+            out.append((None, None))
+            continue
+        data, kept, done, lines = text.encode() + b"\n", [], 0, 0
+        for begin, end in sorted((cut["begin"], cut["end"] + 1) for cut in cuts):
+            # The line break after a run goes with it.
+            kept.append(data[done:max(begin, done)])
+            lines += data.count(b"\n", max(begin, done), end)
+            done = max(done, end)
+        out.append((b"".join([*kept, data[done:]])[:-1].decode(), lines))
+    return pd.DataFrame(out, columns=["text", "n_lines"])
 
 
 def drop_repeated_lines(docs: DataFrame, removed_name: str = "n_removed_lines", min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated multi-line chunks cut from the text, and the number of lines cut.
+    """``docs`` without the multi-line passages that stand earlier, and the number of lines cut.
 
-    Single lines and chunks under ``min_words`` words always stay. NULL texts stay NULL and
-    empty ones empty. Rows with a NULL doc_id are left whole, as there is no place to name;
-    rows that share a doc_id count as copies at one place and lose nothing to each other. An
-    existing column called ``removed_name`` is replaced; all others are kept.
+    The order is that of doc_id, rows without one coming last, then of the place in the text.
+    Rows that share a doc_id, or have none, are documents of their own. Single lines and
+    passages under ``min_words`` words always stay. NULL texts stay NULL and empty ones empty.
+    An existing column called ``removed_name`` is replaced; all others are kept.
     """
+    ship_package(docs.sparkSession)
     p = free_prefix(docs)
-    found = repeated_chunks(docs.where(F.col("doc_id").isNotNull()), min_words).select(
-        F.col("doc_id").alias(p + "id"), F.col("numbers").alias(p + "numbers"))
-    joined = docs.join(found, F.col("doc_id") == F.col(p + "id"), "left")
-    chunked = with_chunks(joined, p + "chunks", p)
-    numbers, chunks = F.col(p + "numbers"), F.col(p + "chunks")
-    rest = F.filter(chunks, lambda c, i: ~F.array_contains(numbers, i))
-    cut = F.filter(chunks, lambda c, i: F.array_contains(numbers, i))
-    text = F.when(numbers.isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda c: c["text"]), "\n"))
-    lines = F.when(numbers.isNull(), F.lit(0)).otherwise(F.aggregate(cut, F.lit(0), lambda s, c: s + c["n_lines"]))
-    out = chunked.select(*(F.col(f"`{c}`") for c in docs.columns if c != removed_name), text.alias(p + "text"),
-                         lines.cast("long").alias(p + "removed"))
-    return out.select(*(F.col(p + "text").alias(c) if c == "text" else F.col(f"`{c}`")
-                        for c in docs.columns if c != removed_name), F.col(p + "removed").alias(removed_name))
+    # Row numbers can differ when a table is computed again, so they are stored with it.
+    numbered = stored(docs.withColumn(p + "row", F.monotonically_increasing_id()), "numbered-rows")
+    found = repeated_runs(numbered.select(F.col(p + "row").alias("row"), "doc_id", "text"), min_words).toDF(p + "row", p + "runs")
+    joined = numbered.join(found, p + "row", "left")
+    hit = F.col(p + "runs").isNotNull()
+    without_runs = F.pandas_udf(_without_runs, "text string, n_lines long")
+    cut = joined.withColumn(p + "cut", without_runs(F.when(hit, F.col("text")), F.col(p + "runs")))
+    return cut.select(*(F.when(hit, F.col(p + "cut.text")).otherwise(F.col("text")).alias(c) if c == "text" else F.col(f"`{c}`")
+                        for c in docs.columns if c != removed_name),
+                      F.coalesce(F.col(p + "cut.n_lines"), F.lit(0).cast("long")).alias(removed_name))

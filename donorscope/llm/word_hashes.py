@@ -61,6 +61,16 @@ def range_hashes(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[begins]) * undo[begins] + (ends - begins).astype(np.uint64))
 
 
+def word_begins(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each byte whether a word begins there; texts that follow each other share no word."""
+    inside = ~_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = starts[starts < len(data)]
+    begins[edges] = inside[edges]
+    return begins
+
+
 def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z lower-cased, and for each text where its words begin among them."""
     inside = ~_SPACE[data]

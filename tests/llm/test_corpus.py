@@ -117,8 +117,24 @@ def test_line_chunks_cut_shared_lines_only(spark):
     rows = [(1, shared), (2, "own start\n" + shared + "\nown end"), (3, "a text of its own\nwith two lines"), (4, None), (5, "")]
     out = {r["doc_id"]: r for r in line_chunks.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [out[i]["text"] for i in (1, 3, 4, 5)] == [rows[0][1], rows[2][1], None, ""]
-    assert out[2]["n_removed_lines"] >= 6
-    assert out[2]["text"].startswith("own start") and out[2]["text"].endswith("own end")
+    assert out[2]["n_removed_lines"] == 12
+    assert out[2]["text"] == "own start\nown end"
+
+
+def test_shared_passages_of_any_length_go_whole(spark):
+    rng = random.Random(8)
+    line = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(rng.choice([3, 5, 12])))
+    rows, left = [], {}
+    for i in range(0, 200, 2):
+        shared = [line() for _ in range(4 if i % 8 == 0 else 2 + i % 8 // 2)] + ["seven more words end this shared passage"]
+        own = [[line() for _ in range(3)] for _ in range(3)]
+        rows += [(i, "\n".join([*own[0], *shared, *own[1]])), (i + 1, "\n".join([*own[2][:2], *shared, own[2][2]]))]
+        left |= {i: rows[-2][1], i + 1: "\n".join(own[2])}
+    rows += [(200, rows[0][1]), (0, rows[0][1]), (None, rows[1][1]), (201, "\n".join(["the same line of seven words again"] * 3)),
+             (202, "\n".join(["", rows[0][1].split("\n")[0], ""]))]
+    out = [(r["doc_id"], r["text"]) for r in line_chunks.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    expected = [*left.items(), (200, ""), (0, ""), (None, ""), *rows[-2:]]
+    assert sorted(out, key=str) == sorted(expected, key=str)
 
 
 def test_license_notices_and_clean_text(spark):
