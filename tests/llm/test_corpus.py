@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from donorscope.llm import byte_bpe, languages, licenses, line_chunks, mixing, near_duplicates, quality_model, quality_rules, repeated_passages, vector_search
 from donorscope.llm.jobs import RANK_FILE
 
@@ -137,6 +138,14 @@ def test_shared_passages_of_any_length_go_whole(spark):
     assert sorted(out, key=str) == sorted(expected, key=str)
 
 
+def test_copied_documents_leave_no_row(spark):
+    rng = random.Random(9)
+    texts = ["\n".join(_sentence(rng, rng.randint(1, 14)) for _ in range(rng.randint(4, 9))) for _ in range(30)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts + texts)], "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(30))
+
+
 def test_license_notices_and_clean_text(spark):
     rows = [(1, "Some text.\nreleased under the MIT license\nmore"), (2, "Nothing here about a licence."), (3, None)]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
