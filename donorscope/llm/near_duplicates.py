@@ -208,10 +208,17 @@ def duplicate_groups(docs: DataFrame, shingle_size: int = 2, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its own columns.
 
-    Of rows that share a doc_id only one stays, whichever; rows with a NULL doc_id are left
-    as they are.
+    The one with the smallest doc_id stays, rows without one coming last. Rows that share a
+    doc_id, or have none, are documents of their own, so of a row delivered twice one stays.
+    Rows without words are no duplicates of each other unless they repeat a doc_id.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
     p = free_prefix(docs)
-    kept = duplicate_groups(named, shingle_size, percent).where("kept").select(F.col("doc_id").alias(p + "id"))
-    return named.join(kept, F.col("doc_id") == F.col(p + "id"), "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
+    # Row numbers can differ when a table is computed again, so they are stored with it.
+    numbered = stored(docs.withColumn(p + "row", F.monotonically_increasing_id()), "numbered-rows")
+    rows = numbered.select(F.col(p + "row").alias("row"), F.col("doc_id").alias("id"))
+    groups = duplicate_groups(numbered.select(F.col(p + "row").alias("doc_id"), "text"), shingle_size, percent)
+    wordless = F.when((F.col("n_shingles") == 0) & F.col("id").isNotNull(), F.col("id"))
+    kept = (groups.withColumnRenamed("doc_id", "row").join(rows, "row")
+            .groupBy(wordless.alias("wordless"), F.when(wordless.isNull(), F.col("component_id")).alias("component"))
+            .agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("first")).select(F.col("first.row").alias(p + "row")))
+    return numbered.join(kept, p + "row", "left_semi").drop(p + "row")

@@ -54,6 +54,14 @@ def test_quality_measures_equal_plain_counts(docs, texts):
     assert quality_rules.keep_good(docs).columns == docs.columns
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    rng = random.Random(6)
+    one, two, three = (_sentence(rng, 60) for _ in range(3))
+    rows = [(5, one), (5, one), (5, two), (None, three), (None, three), (None, two + " end"), (7, ""), (7, ""), (8, None), (None, None)]
+    out = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, out), key=str) == sorted([(5, one), (5, two), (None, three), (7, ""), (8, None), (None, None)], key=str)
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = {}
     for i, text in enumerate(texts):
