@@ -50,21 +50,23 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          names=["language", "bucket", "n"])
 
 
-def fit_text_model(labelled: DataFrame, sample_rows: int = 20_000, max_languages: int = 50) -> tuple[list[str], np.ndarray]:
+def fit_text_model(labelled: DataFrame, rows_per_language: int = 5_000) -> tuple[list[str], np.ndarray]:
     """Languages and their log trigram probabilities, one row per bucket, from (text, language).
 
-    Learns from at most about ``sample_rows`` labelled texts, picked by hash, and the
-    ``max_languages`` most frequent languages, so the model has a fixed greatest size.
+    Every language that labels a text is kept. Each learns from at most about
+    ``rows_per_language`` of its texts, picked by hash, so that rare ones keep all of theirs.
     """
-    ship_package(labelled.sparkSession)
+    spark = labelled.sparkSession
+    ship_package(spark)
     labelled = labelled.where("language is not null and text is not null").select("text", "language")
-    counts = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages).collect()
-    languages = sorted(row["language"] for row in counts)
-    share = min(1.0, sample_rows / max(sum(row["count"] for row in counts), 1))
-    picked = labelled.where(F.col("language").isin(languages) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
+    counts = {row["language"]: row["count"] for row in labelled.groupBy("language").count().collect()}
+    languages = sorted(counts)
+    shares = spark.createDataFrame([(x, min(1_000_000, rows_per_language * 1_000_000 // counts[x] + 1)) for x in languages], "language string, share int")
+    picked = labelled.join(F.broadcast(shares), "language").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "language")
     rows = picked.mapInArrow(_count_trigrams, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     table = np.full((BUCKETS, len(languages)), 0.5)
-    table[rows["bucket"].to_numpy(int), [languages.index(x) for x in rows["language"]]] += rows["n"].to_numpy(float)
+    place = {x: i for i, x in enumerate(languages)}
+    table[rows["bucket"].to_numpy(int), [place[x] for x in rows["language"]]] += rows["n"].to_numpy(float)
     return languages, np.log(table / table.sum(axis=0))
 
 

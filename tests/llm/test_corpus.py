@@ -184,6 +184,18 @@ def test_short_text_follows_its_site(spark):
     assert all(found[i] == label for i, (_, label) in enumerate(rows)) and found[90] == "de" and 91 in found
 
 
+def test_rare_languages_are_found_among_many(spark):
+    # Made-up languages, each with letters of its own; the later ones have few texts.
+    rng = random.Random(5)
+    word = lambda i: "".join(chr(0x4E00 + 20 * i + rng.randrange(20)) for _ in range(4))
+    rows = [(" ".join(word(i) for _ in range(20)), f"x{i:02}") for i in range(70) for _ in range(12 if i < 55 else 3)]
+    names, table = languages.fit_text_model(spark.createDataFrame(rows, "text string, language string"), rows_per_language=6)
+    assert len(names) == 70
+    records = spark.createDataFrame([(i, text, None, None, None) for i, (text, _) in enumerate(rows)], "id long, text string, declared string, suffix string, host string")
+    found = {r["id"]: r["language"] for r in languages.identify_languages(records, names, table).collect()}
+    assert all(found[i] == label for i, (_, label) in enumerate(rows))
+
+
 def test_quality_model_on_held_out_rows(spark):
     rng = random.Random(3)
     rows = [(i, _sentence(rng, 40) + (" ### $$$ !!" * 9 if i % 3 == 0 else ""), "site", None, i % 3 != 0) for i in range(400)]
