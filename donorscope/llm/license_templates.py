@@ -1,4 +1,6 @@
-"""Texts of common licence notices."""
+"""Texts of common licences and of the notices that refer to them."""
+
+from importlib.resources import files
 
 #: Licence identifier and form of the notice -> its text.
 TEMPLATES = {
@@ -10,17 +12,6 @@ TEMPLATES = {
         "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific "
         "language governing permissions and limitations under the License."),
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-NC-4.0 notice": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-SA-4.0 notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."),
@@ -35,3 +26,27 @@ TEMPLATES = {
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     "Rights reserved": "All rights reserved.",
 }
+
+_GNU = {"GPL": ("", ("1.0", "2.0", "3.0")), "LGPL": ("Library ", ("2.0",)), "LGPL ": ("Lesser ", ("2.1", "3.0")), "AGPL": ("Affero ", ("3.0",))}
+for _name, (_kind, _versions) in _GNU.items():
+    for _version in _versions:
+        _id, _number = f"{_name.strip()}-{_version}", _version.removesuffix(".0")
+        _license = f"GNU {_kind}General Public License"
+        _grant = f"This program is free software: you can redistribute it and/or modify it under the terms of the {_license} as published by the Free Software Foundation"
+        TEMPLATES |= {
+            _id: f"This work is licensed under the {_license}, version {_number}.",
+            f"{_id} header": f"{_grant}, either version {_number} of the License, or (at your option) any later version.",
+            f"{_id} only header": f"{_grant}, version {_number} of the License."}
+
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for _name, _kind in _CREATIVE_COMMONS.items():
+    for _version, _area in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        TEMPLATES |= {f"CC-{_name}-{_version}": f"Licensed under CC {_name} {_version}.",
+                      f"CC-{_name}-{_version} notice": f"This work is licensed under a Creative Commons {_kind} {_version} {_area} License."}
+
+TEMPLATES["BSD conditions"] = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met:")
+TEMPLATES |= {f"{_file.name.removesuffix('.txt')} text": _file.read_text("utf-8")
+              for _file in files("donorscope.llm").joinpath("license_texts").iterdir() if _file.name.endswith(".txt")}
