@@ -1,18 +1,27 @@
 """Scan for licence notices: normalised text against templates by Dice coefficient.
 
-A whole text, each of its paragraphs and each of its lines may be a notice. Word counts
-rule out templates of the wrong size first; only the rest are compared by word bigrams.
+A notice is a run of neighbouring lines and sentences. A run that is most similar to a template
+begins and ends with a piece that shares enough word pairs with it, as it would gain by losing
+any other. Only such runs are compared, with the templates whose size and version agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorscope.llm.common import filled_text, free_prefix, where_computed
+from donorscope.llm.common import stored, where_computed
 from donorscope.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.8
+#: Templates with more word pairs are whole licences, which only whole texts are compared with.
+MAX_NOTICE = 400
+#: A text without any of these says nothing about a licence.
+CUE = r"(?i)licen[cs]|copyright|permi(?:ssion|tted)|redistribut|rights reserved|public domain|free software"
+#: Where a line or a sentence ends and another with words follows.
+BREAK = r"(?<=\n|[.!?;:]\s)(?=[^\n]*[\p{L}\p{N}])"
 
 
 def normalized_words(text: Column) -> Column:
@@ -26,39 +35,70 @@ def bigrams(words: Column) -> Column:
                                        lambda a, b: F.xxhash64(a, b)))
 
 
-def template_table(df: DataFrame, templates: dict[str, str]) -> list[tuple[str, list[int]]]:
-    """(name, bigrams) of each template, normalised the way documents are."""
-    rows = df.sparkSession.createDataFrame(list(templates.items()), "name string, text string")
-    words = rows.select("name", normalized_words(F.col("text")).alias("words"))
-    return [(r["name"], r["pairs"]) for r in words.select("name", bigrams(F.col("words")).alias("pairs")).orderBy("name").collect()]
+def template_table(df: DataFrame, templates: dict[str, str]) -> DataFrame:
+    """(license, own, versions): word pairs of each template and the forms of the version it names."""
+    rows = []
+    for name, text in templates.items():
+        found = re.search(r"-(\d+\.\d+)", name)
+        short = found[1].removesuffix(".0") if found else ""
+        rows.append((name, text, [found[1], short, f"v{found[1]}", f"v{short}"] if found else []))
+    table = df.sparkSession.createDataFrame(rows, "license string, text string, versions array<string>")
+    table = table.withColumn("words", normalized_words(F.col("text")))
+    versions = F.when(F.arrays_overlap("words", "versions"), F.col("versions")).otherwise(F.array().cast("array<string>"))
+    table = table.select("license", bigrams(F.col("words")).alias("own"), versions.alias("versions"))
+    return df.sparkSession.createDataFrame(table.collect(), table.schema)
+
+
+def candidate_runs(texts: DataFrame, known: list[int], min_dice: float, least: float, most: float) -> DataFrame:
+    """(row, first, last, notice): runs of pieces that may be notices of ``least`` to ``most`` words."""
+    pieces = texts.select("row", F.posexplode(F.split("text", BREAK, -1)).alias("place", "piece")).withColumn("words", normalized_words(F.col("piece")))
+    pieces = pieces.withColumn("pairs", bigrams(F.col("words")))
+    shared = F.size(F.array_intersect("pairs", F.split(F.lit(",".join(map(str, known))), ",").cast("array<bigint>")))
+    # One more pair may reach into the next piece.
+    pieces = pieces.select("row", "place", "piece", F.size("words").alias("n"), (shared + 1 >= min_dice / 2 * F.size("words")).alias("likely"),
+                           F.col("piece").rlike(CUE).cast("int").alias("cue"))
+    so_far = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("total", F.sum("n").over(so_far)).withColumn("cues", F.sum("cue").over(so_far))
+    parts = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "piece"))).alias("parts"), F.collect_list(
+        F.when(F.col("likely"), F.struct("place", "n", "cue", "total", "cues"))).alias("likely"))
+
+    def runs_from(a: Column) -> Column:
+        n = lambda b: b["total"] - a["total"] + a["n"]
+        ends = F.filter("likely", lambda b: (b["place"] >= a["place"]) & (n(b) >= least) & (n(b) <= most) & (b["cues"] - a["cues"] + a["cue"] > 0))
+        return F.transform(ends, lambda b: F.struct(a["place"].alias("first"), b["place"].alias("last")))
+
+    runs = parts.select("row", "parts", F.explode(F.flatten(F.transform("likely", runs_from))).alias("run"))
+    inside = F.slice("parts", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1)
+    return runs.select("row", "run.first", "run.last", F.array_join(inside["piece"], "").alias("notice"))
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """One row per notice found: doc_id, notice (its text), license and dice.
 
-    Each distinct passage of a document is compared once and gets its most similar template,
-    ties to the greater name. Texts that are NULL or empty have no notices; repeated rows each
-    report their own; an empty table gives no rows. The template table is fixed by its
-    argument and stands in the plan.
+    Each run gets its most similar template, ties to the greater name. Of runs that overlap,
+    the one that shares most with its template is the notice; a document reports equal notices
+    once. Texts that are NULL or empty have none; repeated rows each report their own.
     """
-    p = free_prefix(docs)
     table = template_table(docs, templates)
-    sizes = [len(pairs) for _, pairs in table]
+    sizes = {row["license"]: row["own"] for row in table.collect()}
+    short = [own for own in sizes.values() if len(own) <= MAX_NOTICE]
     low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
-    text = filled_text()
-    passages = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[\x20\x09\r]*\n", -1), F.split(text, "\n", -1)))
-    # A text of n bigrams has over n words of one character and a separator each.
-    long_enough = F.filter(passages, lambda x: F.length(x) > 2 * low * min(sizes))
-    words, pairs = F.col(p + "words"), F.col(p + "pairs")
-
-    def dice(own: list[int]) -> Column:
-        fits = (F.size(pairs) >= low * len(own)) & (F.size(pairs) <= high * len(own))
-        shared = F.size(F.array_intersect(pairs, F.array(*map(F.lit, own))))
-        return F.when(fits, 2.0 * shared / (F.size(pairs) + len(own))).otherwise(0.0)
-
-    best = F.greatest(*(F.struct(dice(own).alias("dice"), F.lit(name).alias("license")) for name, own in table))
-    found = docs.select("doc_id", F.explode_outer(long_enough).alias(p + "notice")).withColumn(p + "words", normalized_words(F.col(p + "notice")))
-    sized = where_computed(found, (F.size(words) - 1 >= low * min(sizes)) & (F.size(words) - 1 <= 2 * high * max(sizes)))
-    judged = sized.withColumn(p + "pairs", bigrams(words)).withColumn(p + "best", best)
-    return where_computed(judged, F.col(p + "best.dice") >= min_dice).select(
-        "doc_id", F.col(p + "notice").alias("notice"), F.col(p + "best.license").alias("license"), F.col(p + "best.dice").alias("dice"))
+    # Pairs count once, so a run may have more words than pairs.
+    most = 2 * high * max(map(len, short), default=0)
+    # Row numbers can differ when a table is computed again, so they are stored with it.
+    texts = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).where(F.col("text").rlike(CUE)), "licence-texts")
+    runs = candidate_runs(texts, sorted({x for own in short for x in own}), min_dice, low * min(map(len, short), default=0), most)
+    whole = texts.select("row", F.lit(0).alias("first"), F.lit(2**31 - 1).alias("last"), F.col("text").alias("notice")).where(F.length("notice") > 2 * low * MAX_NOTICE)
+    judged = runs.unionByName(whole).withColumn("words", normalized_words(F.col("notice"))).withColumn("pairs", bigrams(F.col("words")))
+    n, m = F.size("pairs"), F.size("own")
+    agree = (n >= low * m) & (n <= high * m) & ((F.size("versions") == 0) | F.arrays_overlap("words", "versions"))
+    compared = judged.join(F.broadcast(table), agree).select(
+        "row", "first", "last", "notice", "license", (n + m).alias("both"), F.size(F.array_intersect("pairs", "own")).alias("shared"))
+    alike = where_computed(compared.withColumn("dice", 2.0 * F.col("shared") / F.col("both")), F.col("dice") >= min_dice)
+    best = alike.groupBy("row", "first", "last").agg(F.max(F.struct("dice", "license", "shared", "notice")).alias("best"))
+    ranked = best.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+        "best.shared", "best.dice", "first", "last", "best.license", F.btrim("best.notice", F.lit(" \t\r\n")).alias("notice"))), asc=False).alias("found"))
+    apart = lambda chosen, x: ~F.exists(chosen, lambda y: (y["first"] <= x["last"]) & (x["first"] <= y["last"]))
+    chosen = F.aggregate("found", F.slice("found", 1, 0), lambda chosen, x: F.when(apart(chosen, x), F.concat(chosen, F.array(x))).otherwise(chosen))
+    notices = F.array_distinct(F.transform(chosen, lambda x: F.struct(x["notice"].alias("notice"), x["license"].alias("license"), x["dice"].alias("dice"))))
+    return texts.select("row", "doc_id").join(ranked.select("row", F.explode(notices).alias("found")), "row").select("doc_id", "found.*")

@@ -4,13 +4,14 @@ import base64
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from donorscope.llm import byte_bpe, languages, licenses, line_chunks, mixing, near_duplicates, quality_model, quality_rules, repeated_passages, vector_search
+from donorscope.llm import byte_bpe, languages, license_templates, licenses, line_chunks, mixing, near_duplicates, quality_model, quality_rules, repeated_passages, vector_search
 from donorscope.llm.jobs import RANK_FILE
 
 SCHEMA = "doc_id long, text string, source string, size int, words string"
@@ -160,6 +161,20 @@ def test_license_notices_and_clean_text(spark):
     assert [(r["doc_id"], r["license"]) for r in found] == [(1, "MIT")]
 
 
+def test_licence_versions_and_wrapped_notices(spark):
+    grant = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(1, 21))
+    bsd = license_templates.TEMPLATES["BSD-3-Clause text"]
+    cases = [(grant.format("", 2), "GPL-2.0 header"), (grant.format("Affero ", 3), "AGPL-3.0 header"), (grant.format("Lesser ", "2.1"), "LGPL-2.1 header"),
+             ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0 notice"), (bsd, "BSD-3-Clause text"),
+             (textwrap.fill(grant.format("", 3), 70) + "\n" + code, "GPL-3.0 header"),
+             ("The parser is small and quick. Released under the MIT License. It has no dependencies and runs anywhere.", "MIT"),
+             (license_templates.TEMPLATES["GPL-2.0 text"], "GPL-2.0 text"), (grant.format("", 9), None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect())
+    assert found == [(i, name) for i, (_, name) in enumerate(cases) if name]
+
+
 def test_nearest_vectors_find_most_true_neighbours(spark):
     points = np.random.default_rng(2).normal(size=(1500, 24))
     points[7] = points[11] = points[3]
