@@ -8,7 +8,7 @@ from donorscope.jobs.inputs import featured_forms, places, raw_forms
 from donorscope.plans import forms, geography, selection
 from donorscope.session import job_dir
 from donorscope.sources.csv_files import read_exported_csv, write_csv
-from donorscope.sources.published import new_run_id, publish, read_published
+from donorscope.sources.published import new_run_id, publish_table
 from donorscope.sources.tables import read_table
 
 
@@ -19,17 +19,12 @@ def tables_dir(spark: SparkSession) -> str:
 
 def clean_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean forms table (latest delivery per form) and return it."""
-    base = tables_dir(spark)
-    publish(forms.clean_screening_forms(raw_forms(spark, data_dir)), base, "clean_screening_forms")
-    return read_published(spark, base, "clean_screening_forms")
+    return publish_table(forms.clean_screening_forms(raw_forms(spark, data_dir)), tables_dir(spark), "clean_screening_forms")
 
 
 def featured_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the featured forms table, partitioned by form year, and return it."""
-    base = tables_dir(spark)
-    featured = featured_forms(spark, data_dir)
-    publish(featured, base, "featured_screening_forms", partition_by=["year"])
-    return read_published(spark, base, "featured_screening_forms", featured.schema)
+    return publish_table(featured_forms(spark, data_dir), tables_dir(spark), "featured_screening_forms", partition_by=["year"])
 
 
 def normalize_answers(spark: SparkSession, data_dir: str) -> DataFrame:

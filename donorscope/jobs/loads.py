@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.forms import tables_dir
 from donorscope.jobs.inputs import places, raw_forms
-from donorscope.plans import campaigns, forms, geography, health, overview, retention, trends, upsert
+from donorscope.plans import campaigns, forms, geography, health, overview, retention, standard_reports, trends, upsert
 from donorscope.session import job_dir
 from donorscope.sources.form_exports import check_export_lines, parsed_rows
-from donorscope.sources.published import new_run_id, publish, read_published
+from donorscope.sources.published import new_run_id, publish_table
 from donorscope.sources.tables import read_table
 
 
@@ -23,16 +23,34 @@ def ingest_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     folder is the raw forms table and its ``quarantined`` folder keeps each rejected line
     with file name, line number and reason (``quarantined_lines`` reads it).
     """
+    return parsed_rows(_checked_lines(spark, data_dir))
+
+
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = check_export_lines(read_table(spark, data_dir, "form_export_lines"))
-    base = tables_dir(spark)
-    publish(checked, base, "export_lines", new_run_id(), partition_by=["outcome"])
-    return parsed_rows(read_published(spark, base, "export_lines", checked.schema))
+    return publish_table(checked, tables_dir(spark), "export_lines", partition_by=["outcome"])
+
+
+def featured_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV exports all the way to featured forms, quarantining malformed lines; publishes both tables.
+
+    The result has the columns of the featured forms, with file, line and export number in
+    place of the form number, so every report runs on it.
+    """
+    featured = forms.featured_form_exports(parsed_rows(_checked_lines(spark, data_dir), "declares_age"))
+    return publish_table(featured, tables_dir(spark), "featured_form_exports", partition_by=["year"])
+
+
+def report_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard reports straight from CSV exports, each row counting as one form."""
+    featured = forms.featured_form_exports(parsed_rows(_checked_lines(spark, data_dir), "declares_age"))
+    return standard_reports.standard_reports(featured)
 
 
 def exported_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage per eligibility status over the forms in CSV export lines."""
-    parsed = parsed_rows(check_export_lines(read_table(spark, data_dir, "form_export_lines")))
-    return health.eligibility_distribution(forms.featured_export_rows(parsed))
+    parsed = parsed_rows(check_export_lines(read_table(spark, data_dir, "form_export_lines")), "declares_age")
+    return health.eligibility_distribution(forms.featured_form_exports(parsed))
 
 
 # Version of the stored clean-forms layout and cleaning rules; bump it when either changes.
@@ -79,14 +97,12 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     base = tables_dir(spark)
     run = new_run_id()
     built = forms.featured_screening_forms(raw_forms(spark, data_dir))
-    publish(built, base, "featured_screening_forms", run, partition_by=["year"])
-    featured = read_published(spark, base, "featured_screening_forms", built.schema)
+    featured = publish_table(built, base, "featured_screening_forms", run, partition_by=["year"])
     counts = [("featured_screening_forms", featured.count())]
     outputs = {name: report(featured) for name, report in REPORTS.items()}
     outputs["donor_map_points"] = geography.donor_map_points(raw_forms(spark, data_dir), places(spark, data_dir))
     for name, table in outputs.items():
-        publish(table, base, name, run)
-        counts.append((name, read_published(spark, base, name).count()))
+        counts.append((name, publish_table(table, base, name, run).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

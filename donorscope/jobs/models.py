@@ -1,8 +1,8 @@
 """Entry points for modelling: preparation, training, evaluation and request scoring.
 
 Training is the expensive step, so a fitted model is kept per (application, data
-folder, model type) for the life of the process and shared by the evaluation and
-scoring jobs; each fit is also saved below the shared work folder.
+folder, model type) for as long as the forms don't change and shared by the evaluation
+and scoring jobs; each fit is also saved below the shared work folder.
 """
 
 from __future__ import annotations
@@ -15,24 +15,22 @@ from donorscope import schema
 from donorscope.jobs.inputs import eligibility_requests, featured_forms
 from donorscope.ml import classification, evaluation, preparation, screening
 from donorscope.session import job_dir
-from donorscope.sources.published import new_run_id, publish, read_published
+from donorscope.sources.published import new_run_id, publish_table
+from donorscope.sources.tables import table_state
 
 _TRAINED: dict[tuple, tuple[classification.TrainedModel, str]] = {}
 
 
 def trained_model(spark: SparkSession, data_dir: str, model_type: str = "rf") -> tuple[classification.TrainedModel, str]:
-    """The fitted model for this data folder and its saved path (fitted once per process)."""
+    """The fitted model for this data folder and its saved path (fitted once per process and state of the forms)."""
     kind = classification.resolve_model_type(model_type)
-    key = (spark.sparkContext.applicationId, data_dir, kind)
+    key = (spark.sparkContext.applicationId, data_dir, kind, table_state(spark, data_dir, "screening_forms"))
     if key not in _TRAINED:
         modeling = preparation.modeling_table(featured_forms(spark, data_dir))
         trained = classification.train_eligibility_model(modeling, kind)
         path = job_dir(spark, "models", kind, new_run_id())
         trained.model.write().save(path)
-        base = job_dir(spark, "tables")
-        name = f"{kind}_test_predictions"
-        publish(trained.test_predictions, base, name)
-        trained.test_predictions = read_published(spark, base, name)
+        trained.test_predictions = publish_table(trained.test_predictions, job_dir(spark, "tables"), f"{kind}_test_predictions")
         trained.release()
         _TRAINED[key] = (trained, path)
     return _TRAINED[key]
@@ -116,9 +114,7 @@ def score_eligibility_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     _, path = trained_model(spark, data_dir, "rf")
     model = PipelineModel.load(path)
     decisions = screening.combine_rules_and_model(_scored_requests(spark, data_dir, model))
-    base = job_dir(spark, "tables")
-    publish(decisions, base, "scored_eligibility_requests")
-    return read_published(spark, base, "scored_eligibility_requests")
+    return publish_table(decisions, job_dir(spark, "tables"), "scored_eligibility_requests")
 
 
 def explain_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.inputs import featured_forms
-from donorscope.plans import approx, campaigns, donors, geography, health, overview, retention, selection, trends
+from donorscope.plans import approx, campaigns, donors, geography, health, overview, registry, retention, selection, standard_reports, trends
+from donorscope.session import job_dir
+from donorscope.sources.published import publish_table
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,14 @@ def selection_eligibility(spark: SparkSession, data_dir: str, members: dict[str,
     return health.eligibility_by_age_group(selection.within_dates(chosen, start, end))
 
 
+def report_selection(spark: SparkSession, data_dir: str, gender: str | None = "Female", age_group: str | None = None,
+                     previous_donation: str | None = None, eligibility: str | None = None,
+                     start: str | None = "2020-01-01", end: str | None = "2020-12-31") -> DataFrame:
+    """The standard reports over the forms that the filters select; a choice of None leaves its filter unset."""
+    values = {"gender": gender, "age_group": age_group, "previous_donation": previous_donation, "eligibility": eligibility}
+    return standard_reports.standard_reports(standard_reports.select_forms(featured_forms(spark, data_dir), values, start, end))
+
+
 def data_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest form time with 'Mon YYYY' labels (all NULL without dates)."""
     return overview.data_period(featured_forms(spark, data_dir))
@@ -288,3 +298,23 @@ def donor_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each first-year donor cohort that returns the following year."""
     return donors.cohort_retention(featured_forms(spark, data_dir))
+
+
+def donor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one merged record per donor, with the answers that contradict each other, and return it."""
+    return publish_table(registry.donor_registry(featured_forms(spark, data_dir)), job_dir(spark, "tables"), "donor_registry")
+
+
+def deferred_donor_recall(spark: SparkSession, data_dir: str, as_of: str = "2022-03-31") -> DataFrame:
+    """Temporarily deferred donors with the day from which they may donate again, due or not on ``as_of``."""
+    return registry.deferred_donor_recall(featured_forms(spark, data_dir), as_of)
+
+
+def unsafe_clearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms cleared as eligible against a deferral that the donor's other forms show."""
+    return registry.unsafe_clearances(featured_forms(spark, data_dir))
+
+
+def retention_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention among the ten largest neighborhoods, for forms that carry no district."""
+    return retention.retention_top_locations(featured_forms(spark, data_dir), level="neighborhood")

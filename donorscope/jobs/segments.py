@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from donorscope import schema
 from donorscope.jobs.inputs import featured_forms, segmented_donors
-from donorscope.ml import preparation, segmentation
+from donorscope.ml import preparation, saved_segments, segmentation
 from donorscope.plans import segments
 from donorscope.session import job_dir
-from donorscope.sources.published import publish, read_published
+from donorscope.sources.published import new_run_id, publish_table
 
 DISPLAY_COORDS = ["pca_1", "pca_2", "pca_3"]
 
@@ -23,12 +23,26 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forms_with_segments(spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 3) -> DataFrame:
     """All featured forms with a segment fitted on those whose age is known; the others have NULL."""
-    built = featured_forms(spark, data_dir)
-    forms = spark.read.schema(built.schema).parquet(publish(built, job_dir(spark, "tables"), "forms_to_segment"))
+    forms = publish_table(featured_forms(spark, data_dir), job_dir(spark, "tables"), "forms_to_segment")
     points = segmentation.segment_points(forms.where(F.col("age").isNotNull()), "form_id")
     return segmentation.attach_clusters(forms, segmentation.kmeans_segments(points, k, n_init, key="form_id").labels, "form_id")
 
 
+def label_current_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved segment of every current form (NULL for a form that was not segmented) beside its present values."""
+    labels = segmented_donors(spark, data_dir).select(F.col("record_id").alias("form_id"), "cluster")
+    return segmentation.attach_clusters(featured_forms(spark, data_dir), labels, "form_id", "cluster").select(
+        "form_id", "cluster", "gender", "age", "health_risk_score", "previous_donation", "eligibility", "district")
+
+
+def segment_new_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest segment of every form that came after the saved segmentation, whose values are stored for later runs."""
+    labelled = segmented_donors(spark, data_dir)
+    path = saved_segments.summarize_segmentation(labelled).save(spark, job_dir(spark, "segmentations", new_run_id()))
+    saved = saved_segments.load_segmentation(spark, path)
+    return saved_segments.segment_new_forms(featured_forms(spark, data_dir), saved, labelled)
+
+
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette per candidate k for the saved donors and the chosen k."""
     points = segmentation.segment_points(segmented_donors(spark, data_dir))
@@ -100,7 +114,7 @@ def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, s
 
     Features: by default standardised age (median-filled), risk score and flags plus 0/1
     codes of gender, age group and donation history; ``groups`` picks named groups
-    instead (demographics, health, location, eligibility). k is chosen by the sampled
+    instead (demographics, health, location, eligibility). k is chosen by the one-pass
     silhouette over 2..min(max_clusters, n // 5) with ``search_starts`` starts per k, then
     refitted with ``n_init`` starts; three principal components are added for display.
 
@@ -114,8 +128,7 @@ def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, s
     featured = featured_forms(spark, data_dir).select(
         F.col("form_id").alias("record_id"), *[c for c in REPORT_COLUMNS if c != "blood_type"],
         F.coalesce(F.col("blood_type"), F.lit("Unknown")).alias("blood_type"), *extra)
-    publish(featured, base, "segment_inputs")
-    inputs = read_published(spark, base, "segment_inputs", featured.schema)
+    inputs = publish_table(featured, base, "segment_inputs")
 
     median_age = inputs.agg(F.median(F.col("age").cast("double"))).first()[0]
     fills = preparation.fit_fill_values(inputs, [], coded) if coded else {}
@@ -134,8 +147,7 @@ def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, s
     features += [(F.col(f"_c_{c}") == F.lit(v)).cast("double").alias(f"x_{c}_{i}")
                  for c in coded for i, v in enumerate(categories[f"_c_{c}"])]
     points = prepared.select("record_id", *REPORT_COLUMNS, *features)
-    publish(points, base, "segment_points")
-    points = read_published(spark, base, "segment_points", points.schema)
+    points = publish_table(points, base, "segment_points")
     columns = [c for c in points.columns if c.startswith("x_")]
 
     scores = segmentation.choose_k(points.select("record_id", *columns), max_clusters, search_starts, seed,
@@ -147,5 +159,4 @@ def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, s
                                           keep=REPORT_COLUMNS + ["segment"])
     table = display.select("record_id", *REPORT_COLUMNS, F.col("segment").alias("cluster"),
                            F.col("pc_1").alias("pca_1"), F.col("pc_2").alias("pca_2"), F.col("pc_3").alias("pca_3"))
-    publish(table, base, "segmented_donors")
-    return read_published(spark, base, "segmented_donors", table.schema)
+    return publish_table(table, base, "segmented_donors")

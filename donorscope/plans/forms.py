@@ -64,8 +64,12 @@ def binarize_flags(raw: DataFrame, tokens: list[str] | None = None) -> DataFrame
 
 def clean_columns() -> list:
     """Expressions turning a raw delivery into a clean form row."""
+    return [F.col("form_id"), *clean_answers()]
+
+
+def clean_answers() -> list:
+    """Expressions turning raw answers into clean ones, without the form's number."""
     return [
-        F.col("form_id"),
         F.col("donor_id"),
         fx.parse_timestamp(F.col("date_remplissage")).alias("form_ts"),
         fx.parse_date(F.col("date_naissance")).alias("birth_date"),
@@ -94,9 +98,9 @@ def clean_screening_forms(raw: DataFrame) -> DataFrame:
     return latest_deliveries(raw).select(*clean_columns())
 
 
-def add_features(clean: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
-    """Append age, age band, blood-group parts, risk score and calendar parts."""
-    age = fx.age_from_birth(F.col("birth_date"), as_of_year)
+def add_features(clean: DataFrame, as_of_year: int = schema.AS_OF_YEAR, age: F.Column | None = None) -> DataFrame:
+    """Append age (from the birth date unless given), age band, blood-group parts, risk score and calendar parts."""
+    age = fx.age_from_birth(F.col("birth_date"), as_of_year) if age is None else age
     risk = sum((F.col(flag).cast("int") for flag in schema.FLAGS), F.lit(0))
     return (clean
             .withColumn("age", age)
@@ -116,13 +120,21 @@ def featured_screening_forms(raw: DataFrame, as_of_year: int = schema.AS_OF_YEAR
     return add_features(clean_screening_forms(raw), as_of_year).select(*schema.FEATURED_COLUMNS)
 
 
-def featured_export_rows(parsed: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
-    """The featured forms table from parsed export rows, so that every report can read exports.
+EXPORT_KEY = ["file_name", "line_no", "export_no"]
+
 
-    Exports carry no form number; each row is a form, numbered by a hash of its file and line.
+def featured_form_exports(parsed: DataFrame, as_of_year: int = schema.AS_OF_YEAR) -> DataFrame:
+    """Featured forms from parsed export rows, known by file and line, so that every report can read exports.
+
+    A file with an age column states the ages of its forms: its birth dates are not used, and an
+    age that is missing or no whole number stays unknown. In all other files the age follows from
+    the birth date. ``parsed`` says which is which in ``declares_age``.
     """
-    raw = parsed.withColumn("form_id", F.xxhash64("file_name", "line_no"))
-    return add_features(raw.select(*clean_columns()), as_of_year).select(*schema.FEATURED_COLUMNS)
+    text = fx.strip_unicode(F.col("age"))
+    stated = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    clean = parsed.select(*EXPORT_KEY, *clean_answers(), stated.alias("_stated"), "declares_age")
+    age = F.when(F.col("declares_age"), F.col("_stated")).otherwise(fx.age_from_birth(F.col("birth_date"), as_of_year))
+    return add_features(clean, as_of_year, age).select(*EXPORT_KEY, *schema.FEATURED_COLUMNS[1:])
 
 
 def ml_encoded_forms(featured: DataFrame) -> DataFrame:
@@ -227,7 +239,7 @@ def _sql_clean_select() -> str:
         f"coalesce(lower({sql_strip(raw)}) IN ({sql_list(schema.FLAG_TRUE_TOKENS)}), false) AS {flag}"
         for flag, raw in schema.HEALTH_FLAGS.items())
     return f"""
-    form_id, donor_id,
+    donor_id,
     {sql_timestamp('date_remplissage')} AS form_ts,
     CAST({sql_timestamp('date_naissance')} AS DATE) AS birth_date,
     CASE WHEN sexe IN ({sql_list(schema.MALE_TOKENS)}) THEN 'Male'
@@ -249,15 +261,18 @@ WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY form_id ORDER BY received_at DESC) AS _rn
   FROM screening_forms
 )
-SELECT {_sql_clean_select()}
+SELECT form_id, {_sql_clean_select()}
 FROM ranked WHERE _rn = 1
 """
 
 _RISK_SQL = " + ".join(f"CAST({f} AS INTEGER)" for f in schema.FLAGS)
 
-FEATURED_FORMS_SQL = f"""
-WITH clean AS ({CLEAN_FORMS_SQL}),
-aged AS (SELECT *, CAST({schema.AS_OF_YEAR} - year(birth_date) AS INTEGER) AS age FROM clean)
+_BIRTH_AGE_SQL = f"CAST({schema.AS_OF_YEAR} - year(birth_date) AS INTEGER)"
+
+
+def _sql_features(aged: str) -> str:
+    return f"""
+WITH aged AS ({aged})
 SELECT *,
   CASE WHEN age >= 0 AND age < 18 THEN '<18' WHEN age >= 18 AND age < 25 THEN '18-24'
        WHEN age >= 25 AND age < 35 THEN '25-34' WHEN age >= 35 AND age < 45 THEN '35-44'
@@ -278,6 +293,16 @@ FROM aged
 """
 
 
+FEATURED_FORMS_SQL = _sql_features(f"SELECT *, {_BIRTH_AGE_SQL} AS age FROM ({CLEAN_FORMS_SQL})")
+
+# Over the rows of ``parsed_exports``, with the fact whether their file declares ages.
+FEATURED_FORM_EXPORTS_SQL = _sql_features(f"""
+SELECT file_name, line_no, export_no, {_sql_clean_select()},
+  CASE WHEN NOT declares_age THEN {_BIRTH_AGE_SQL}
+       WHEN regexp_full_match({sql_strip('age')}, '[+-]?[0-9]+') THEN TRY_CAST({sql_strip('age')} AS INTEGER) END AS age
+FROM parsed_exports""")
+
+
 def featured_cte(body: str) -> str:
     """A DuckDB statement over the featured forms, available as ``featured``."""
     return f"WITH featured AS ({FEATURED_FORMS_SQL})\n{body}"

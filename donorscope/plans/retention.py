@@ -228,6 +228,12 @@ RETENTION_TOP_LOCATIONS_SQL = featured_cte(f"""
 SELECT district, n, retention_rate, CAST(rk AS INTEGER) AS rank, rk = 1 AS is_best FROM (
   SELECT *, row_number() OVER (ORDER BY retention_rate DESC, district) AS rk FROM big)""")
 
+RETENTION_TOP_NEIGHBORHOODS_SQL = featured_cte(f"""
+, r AS ({_retention_sql("neighborhood")})
+, big AS (SELECT * FROM r ORDER BY n DESC, neighborhood LIMIT 10)
+SELECT neighborhood, n, retention_rate, CAST(rk AS INTEGER) AS rank, rk = 1 AS is_best FROM (
+  SELECT *, row_number() OVER (ORDER BY retention_rate DESC, neighborhood) AS rk FROM big)""")
+
 RETENTION_TWO_FACTOR_SQL = featured_cte(f"""
 , r AS (SELECT *, gender || ' - ' || age_group AS label FROM ({_retention_sql("gender, age_group", "gender IS NOT NULL AND age_group IS NOT NULL")}))
 SELECT gender, age_group, label, n, retention_rate,

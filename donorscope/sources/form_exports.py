@@ -107,7 +107,8 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
 
     The header table has one row per file and is joined to the record lines on
     file_name (a broadcast when it is small, a shuffle join otherwise). Each line is
-    parsed at most once, so both outcomes come from a single pass.
+    parsed at most once, so both outcomes come from a single pass. ``declares_age`` says
+    whether the line's file has an age column at all.
     """
     lines = spread(lines)
     header_lines = lines.where(F.col("line_no") == 1).select("file_name", _without_cr(F.col("line")).alias("_h"))
@@ -131,12 +132,13 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
     return with_values.select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
         F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantined")).alias("outcome"),
-        F.col("_reason").alias("reason"), F.when(~ok, F.col("line")).alias("line"), *picked)
+        F.col("_reason").alias("reason"), F.when(~ok, F.col("line")).alias("line"), *picked,
+        F.coalesce(F.array_contains("_names", "age"), F.lit(False)).alias("declares_age"))
 
 
-def parsed_rows(checked: DataFrame) -> DataFrame:
-    """The parsed rows of ``check_export_lines`` output."""
-    return checked.where(F.col("outcome") == "parsed").select("file_name", "line_no", *EXPORT_COLUMNS)
+def parsed_rows(checked: DataFrame, *file_facts: str) -> DataFrame:
+    """The parsed rows of ``check_export_lines`` output, with chosen facts about their file (``declares_age``)."""
+    return checked.where(F.col("outcome") == "parsed").select("file_name", "line_no", *EXPORT_COLUMNS, *file_facts)
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:

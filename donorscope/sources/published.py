@@ -59,6 +59,13 @@ def publish(df: DataFrame, base: str, name: str, run_id: str | None = None,
     return path
 
 
+def publish_table(df: DataFrame, base: str, name: str, run_id: str | None = None,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` and return the rows of exactly that version, whatever other runs publish meanwhile."""
+    path = publish(df, base, name, run_id, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_published(spark: SparkSession, base: str, name: str, schema: StructType | None = None) -> DataFrame:
     """The latest committed version of table ``name``.
 

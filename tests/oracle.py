@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["screening_forms", "form_export_lines", "geocode_input", "place_coordinates",
-          "eligibility_requests", "segmented_donors"]
+          "eligibility_requests", "segmented_donors", "parsed_exports"]
 
 
 def data_root() -> str:

@@ -36,14 +36,14 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_reports_read_exported_lines(spark):
     from donorscope.plans import forms, health
-    from donorscope.sources.form_exports import parse_export_lines
+    from donorscope.sources.form_exports import check_export_lines, parsed_rows
 
     # Lines made up for this test.
     lines = ["ID,Sexe,Date de naissance,ELIGIBILITE", "7,Homme,1990-05-01,Eligible", "8,Femme,1985-02-03,Eligible",
              "9,Femme,,Temporairement Non-eligible", "broken"]
-    parsed, _ = parse_export_lines(spark.createDataFrame([("a.csv", i + 1, line) for i, line in enumerate(lines)],
-                                                         "file_name string, line_no int, line string"))
-    featured = forms.featured_export_rows(parsed)
+    parsed = parsed_rows(check_export_lines(spark.createDataFrame(
+        [("a.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")), "declares_age")
+    featured = forms.featured_form_exports(parsed)
     assert sorted((r.donor_id, r.gender) for r in featured.collect()) == [("7", "Male"), ("8", "Female"), ("9", "Female")]
     counts = {r.eligibility: r.n for r in health.eligibility_distribution(featured).collect()}
     assert counts["Eligible"] == 2 and sum(counts.values()) == 3
