@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscope.llm import byte_bpe, licenses, line_chunks, mixing, near_duplicates, quality_model, quality_rules, vector_search
+from donorscope.llm import (byte_bpe, collocations, licenses, line_chunks, middle_filling, mixing, near_duplicates, personal_data, quality_model,
+                            quality_rules, vector_search)
 from donorscope.llm import languages as lang_id
 from donorscope.llm import repeated_passages as passages
 from donorscope.operators.stats import small_side
@@ -101,3 +102,27 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("page_id").alias("id"), text.alias("text"), F.nullif(declared, F.lit("")).alias("declared"),
         F.nullif(F.regexp_extract(host, r"\.([a-z]+)$", 1), F.lit("")).alias("suffix"), F.nullif(host, F.lit("")).alias("host"))
     return lang_id.identify_languages(records, languages, table).withColumnRenamed("id", "page_id")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of the known forms, and all spans."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    known = F.col("known")
+    counts = [F.size(F.array_compact(F.transform(known["kind"], lambda found: F.when(found == number, 1)))).cast("long").alias(f"n_{kind}")
+              for number, kind in enumerate(personal_data.KINDS)]
+    return personal_data.personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.array_sort(F.concat(known, "found"))).alias("spans"))
+
+
+def middle_filling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuts and form of every document rearranged for infilling, with digests of the result and of the text restored from it."""
+    filled = middle_filling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = middle_filling.restore_text(F.col("output"), F.col("form"))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(restored, 256).alias("restored_sha256"))

@@ -42,6 +42,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def sequence_hashes(parts: list[np.ndarray]) -> np.ndarray:
+    """One hash per sequence, from the hashes of its first, second, ... members."""
+    whole = parts[0]
+    for more in parts[1:]:
+        whole = mix(whole * np.uint64(_BASE) + more)
+    return whole
+
+
+def lower_range_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges with A-Z lower-cased."""
+    return range_hashes(prefix_sums(data, _LOWER), begins, ends)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, np.uint64)
     factors[:1] = 1
@@ -71,14 +84,22 @@ def word_begins(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return begins
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words with A-Z lower-cased, and for each text where its words begin among them."""
-    inside = ~_SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of marked bytes begin and end; texts that follow each other share no run."""
+    edge = np.zeros(len(inside) + 1, bool)
     edge[starts] = True
     before, after = np.concatenate([[False], inside[:-1]]), np.concatenate([inside[1:], [False]])
-    begins = np.flatnonzero(inside & (~before | edge[:-1]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
+def word_ranges(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts begin and end."""
+    return runs(~_SPACE[data], starts)
+
+
+def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with A-Z lower-cased, and for each text where its words begin among them."""
+    begins, ends = word_ranges(data, starts)
     return range_hashes(prefix_sums(data, _LOWER), begins, ends), np.searchsorted(begins, starts)
 
 
