@@ -33,12 +33,13 @@ RANKED, TILE = 1 << 14, 1 << 10
 #: A tile with this many pairs is counted by direct address.
 DENSE = 1 << 15
 #: Words counted at once in a task.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
+#: Rows that a task passes on at once.
+ROWS = 1 << 15
 #: Bits of the map of frequent units (4 MB).
 MAP_BITS = 25
 #: The best phrases are first found in so many parts of each language.
 PARTS = 64
-COUNTS = "lang string, key binary, n bigint"
 
 # Bytes between words: 1 for space and tab, 2 for those that no phrase crosses.
 _GAP = np.zeros(256, np.uint8)
@@ -56,11 +57,10 @@ class Words(NamedTuple):
 
 
 class Units(NamedTuple):
-    """Frequent phrases of one length: a bitmap of all, and the words and language of each ranked one."""
+    """Frequent phrases of one length: a bitmap of all, and the words of each ranked one."""
 
     bits: np.ndarray
     words: np.ndarray
-    langs: list[str]
 
 
 def _read(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Words]]:
@@ -129,12 +129,16 @@ def count_pairs(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (i, j, i)
 
 
-def _rows(langs: pa.Array, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(words: np.ndarray, counts: np.ndarray, langs: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
     """Counted phrases as rows; ``words`` has a row of word numbers per phrase."""
-    width = words.shape[1] * 8
-    offsets = pa.py_buffer((np.arange(len(words) + 1) * width).astype(np.int32))
-    keys = pa.Array.from_buffers(pa.binary(), len(words), [None, offsets, pa.py_buffer(np.ascontiguousarray(words))])
-    return pa.RecordBatch.from_arrays([langs, keys, pa.array(counts.astype(np.int64))], names=["lang", "key", "n"])
+    for start in range(0, len(words), ROWS):
+        part = np.ascontiguousarray(words[start:start + ROWS])
+        offsets = pa.py_buffer((np.arange(len(part) + 1) * words.shape[1] * 8).astype(np.int32))
+        columns = {"key": pa.Array.from_buffers(pa.binary(), len(part), [None, offsets, pa.py_buffer(part)]),
+                   "n": pa.array(counts[start:start + ROWS].astype(np.int64))}
+        if langs is not None:
+            columns["lang"] = langs.slice(start, ROWS)
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +146,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
         names = pa.array(chunk.names, pa.string())
         ids, first, counts = np.unique(chunk.ids, return_index=True, return_counts=True)
-        yield _rows(names.take(pa.array(chunk.langs[first])), ids[:, None], counts)
-        yield _rows(names, np.empty((len(names), 0), np.uint64), np.bincount(chunk.langs, minlength=len(names)))
+        yield from _rows(ids[:, None], counts, names.take(pa.array(chunk.langs[first])))
+        yield from _rows(np.empty((len(names), 0), np.uint64), np.bincount(chunk.langs, minlength=len(names)), names)
 
 
 def _count_phrases(size: int, known: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -159,8 +163,7 @@ def _count_phrases(size: int, known: Units) -> Callable[[Iterator[pa.RecordBatch
         return np.where(ordered[place] == units, order[place], -1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads = pa.array(known.langs, pa.string())
-        for ids, pieces, langs, names in _chunks(batches):
+        for ids, pieces, *_ in _chunks(batches):
             n = len(ids) - size + 1
             if n < 1:
                 continue
@@ -171,12 +174,11 @@ def _count_phrases(size: int, known: Units) -> Callable[[Iterator[pa.RecordBatch
             both = (i >= 0) & (j >= 0)
             a, b, counts = count_pairs(i[both], j[both])
             if len(a):
-                yield _rows(heads.take(pa.array(a)), np.column_stack([known.words[a], known.words[b][:, -1]]), counts)
+                yield from _rows(np.column_stack([known.words[a], known.words[b][:, -1]]), counts)
             rest = at[~both]
             _, first, counts = np.unique(sequence_hashes([units[rest], ids[rest + size - 1]]), return_index=True, return_counts=True)
-            if len(first):
-                rest = rest[first]
-                yield _rows(pa.array(names, pa.string()).take(pa.array(langs[rest])), np.column_stack([ids[rest + k] for k in range(size)]), counts)
+            rest = rest[first]
+            yield from _rows(np.column_stack([ids[rest + k] for k in range(size)]), counts)
 
     return count
 
@@ -202,20 +204,23 @@ def _known(counts: DataFrame, size: int) -> Units:
     """The units of ``size`` words that ``counts`` holds; the most frequent get ranks, in order."""
     top = counts.orderBy(F.col("n").desc(), "key").limit(RANKED).collect()
     words = np.frombuffer(b"".join(row["key"] for row in top), np.uint64).reshape(len(top), size)
-    return Units(_bitmap(counts), words, [row["lang"] for row in top])
+    return Units(_bitmap(counts), words)
 
 
 def phrase_counts(docs: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
-    """(phrases, totals): all phrases of 1 to ``max_words`` words that occur ``min_count`` times or more, and words per language."""
-    counted = docs.mapInArrow(_count_words, COUNTS).groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    """(phrases, totals): all phrases of 1 to ``max_words`` words that occur ``min_count`` times or more, and words per language.
+
+    Only single words carry their language, as their numbers differ by it.
+    """
+    counted = docs.mapInArrow(_count_words, "key binary, n bigint, lang string").groupBy("key", "lang").agg(F.sum("n").alias("n"))
     counted = stored(counted.where((F.col("n") >= min_count) | (F.length("key") == 0)), "frequent-words")
     totals = counted.where(F.length("key") == 0).select("lang", F.col("n").alias("total"))
     level = counted.where(F.length("key") > 0)
     phrases = level
     for size in range(2, max_words + 1):
-        counted = docs.mapInArrow(_count_phrases(size, _known(level, size - 1)), COUNTS).groupBy("lang", "key").agg(F.sum("n").alias("n"))
+        counted = docs.mapInArrow(_count_phrases(size, _known(level, size - 1)), "key binary, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
         level = stored(counted.where(F.col("n") >= min_count), f"frequent-phrases-{size}")
-        phrases = phrases.unionByName(level)
+        phrases = phrases.unionByName(level, allowMissingColumns=True)
     return phrases, totals
 
 
@@ -234,14 +239,15 @@ def score_phrases(phrases: DataFrame, covered_percent: int = 80) -> DataFrame:
     ``covered_percent`` as often or more. Products are decimals, as they may pass 64 bits.
     """
     size = (F.length("key") / 8).cast("int")
-    candidates = phrases.where(size >= 2).select("lang", "key", F.col("n").alias("a"))
-    parts = small_side(phrases.select(F.col("key").alias("part"), "n"))
+    candidates = phrases.where(size >= 2).select("key", F.col("n").alias("a"))
+    parts = small_side(phrases.select(F.col("key").alias("part"), "n", "lang"))
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
     cuts = cuts.withColumns({"first": _words_of(1, F.col("k")), "rest": _words_of(F.col("k") + 1)})
-    for part, name in (("first", "l"), ("rest", "r")):
-        cuts = cuts.join(parts.withColumnsRenamed({"part": part, "n": name}), part)
+    cuts = cuts.join(parts.withColumnsRenamed({"part": "first", "n": "l"}), "first")
+    cuts = cuts.join(parts.drop("lang").withColumnsRenamed({"part": "rest", "n": "r"}), "rest")
     score = F.expr("cast(2000000 as decimal(18,0)) * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))")
-    scored = cuts.groupBy("lang", "key", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    # The cut after the first word tells the language.
+    scored = cuts.groupBy("key", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"), F.max("lang").alias("lang"))
     inner = candidates.where(size >= 3).withColumn("from", F.explode(F.sequence(F.lit(1), size - 1))).withColumn(
         "words", F.explode(F.sequence(F.lit(2), F.least(size - F.col("from") + 1, size - 1))))
     covers = inner.select(_words_of(F.col("from"), F.col("words")).alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))

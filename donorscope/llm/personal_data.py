@@ -11,6 +11,7 @@ unknown form in the slots of good patterns, such as a local phone number, are pe
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -31,6 +32,8 @@ GOOD = 0.8
 #: Digits that make a word of unknown form an identifier.
 MIN_DIGITS = 4
 ROUNDS = 3
+#: Patterns whose other words a task counts before it passes the counts on.
+HELD_PATTERNS = 1 << 18
 #: Bits of the map of patterns (1 MB).
 MAP_BITS = 23
 _LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -147,7 +150,15 @@ def pattern_map(patterns: DataFrame) -> np.ndarray:
 def _slots(bits: np.ndarray):
     """What stands in the slots of the patterns in a bitmap: identifiers one by one, other words as numbers."""
 
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
+                                          names=["pattern", "item", "kind", "n", "owner", "start", "end"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others: Counter[int] = Counter()
         for batch in batches:
             owners = batch.column("owner").to_pylist()
             for run in _runs(batch.column("text")):
@@ -172,12 +183,12 @@ def _slots(bits: np.ndarray):
                     rows.append((run.patterns[word].view(np.int64), _item(piece), None, 1, owners[run.row + i],
                                  int(run.chars[begin] - zero), int(run.chars[end] - zero)))
                 hit[unknown] = False
-                others, counts = np.unique(run.patterns[hit & ~known], return_counts=True)
-                rows += [(p, None, None, n, None, None, None) for p, n in zip(others.view(np.int64).tolist(), counts.tolist())]
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
-                columns = zip(*rows) if rows else [()] * len(types)
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
-                                                 names=["pattern", "item", "kind", "n", "owner", "start", "end"])
+                others.update(run.patterns[hit & ~known].view(np.int64).tolist())
+                if len(others) > HELD_PATTERNS:
+                    rows += [(p, None, None, n, None, None, None) for p, n in others.items()]
+                    others.clear()
+                yield as_batch(rows)
+        yield as_batch([(p, None, None, n, None, None, None) for p, n in others.items()])
 
     return read
 
