@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from donorscope import schema
 from donorscope.jobs.inputs import featured_forms, segmented_donors
-from donorscope.ml import preparation, saved_segments, segmentation
+from donorscope.ml import cluster_choice, preparation, saved_segments, segmentation
 from donorscope.plans import segments
 from donorscope.session import job_dir
 from donorscope.sources.published import new_run_id, publish_table
@@ -44,9 +44,16 @@ def segment_new_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silhouette per candidate k for the saved donors and the chosen k."""
-    points = segmentation.segment_points(segmented_donors(spark, data_dir))
-    return segmentation.choose_k(points, max_clusters=10, n_init=10, seed=42)
+    """Silhouette per candidate k for the saved donors and the chosen k; very few donors have only a default."""
+    scores = cluster_choice_scores(spark, data_dir).select("k", "silhouette", F.col("is_chosen").alias("chosen"))
+    if scores.isEmpty():
+        return spark.createDataFrame([(cluster_choice.default_k(segmented_donors(spark, data_dir).count()), None, True)], scores.schema)
+    return scores
+
+
+def cluster_choice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centroids, cost and exact silhouette of every candidate number of segments of the saved donors."""
+    return cluster_choice.cluster_choice_scores(segmentation.segment_points(segmented_donors(spark, data_dir)))
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
