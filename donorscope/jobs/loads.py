@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.forms import tables_dir
@@ -13,7 +10,7 @@ from donorscope.plans import campaigns, forms, geography, health, overview, rete
 from donorscope.session import job_dir
 from donorscope.sources.form_exports import check_export_lines, parsed_rows
 from donorscope.sources.published import new_run_id, publish_table
-from donorscope.sources.tables import read_table
+from donorscope.sources.tables import path_tag, read_table
 
 
 def ingest_form_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +51,7 @@ def exported_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Version of the stored clean-forms layout and cleaning rules; bump it when either changes.
-STORE_VERSION = "2"
+STORE_VERSION = "3"
 
 
 def upsert_clean_forms(spark: SparkSession, data_dir: str, batch_months: int = 6) -> DataFrame:
@@ -64,13 +61,8 @@ def upsert_clean_forms(spark: SparkSession, data_dir: str, batch_months: int = 6
     version, so a rerun resumes its own batches and never mixes layouts.
     """
     raw = raw_forms(spark, data_dir)
-    base = job_dir(spark, "stores", f"v{STORE_VERSION}", _tag(data_dir), f"months{batch_months}")
-    latest = upsert.upsert_in_batches(spark, raw, base, batch_months)
-    return spark.read.parquet(latest)
-
-
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    base = job_dir(spark, "stores", f"v{STORE_VERSION}", path_tag(spark, data_dir), f"months{batch_months}")
+    return upsert.upsert_in_batches(spark, raw, base, batch_months)
 
 
 REPORTS = {

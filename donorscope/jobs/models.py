@@ -7,6 +7,9 @@ and scoring jobs; each fit is also saved below the shared work folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +85,36 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.evaluate(trained_model(spark, data_dir, "svm")[0])
 
 
+MODEL_KINDS = ["random_forest", "gradient_boosting", "logistic_regression", "svm"]
+
+
+def compare_eligibility_models(spark: SparkSession, data_dir: str, features: list[str] | None = None, test_size: float = 0.3) -> DataFrame:
+    """Held-out metrics of every model type on chosen features and one common split.
+
+    By default the features are age, gender, age group, risk score and the ten flags. Each model is
+    saved with its preprocessing, and beside it the list of its features.
+    """
+    chosen = features or ["age", "gender", "age_group", "health_risk_score", *schema.FLAGS]
+    run, tables = new_run_id(), job_dir(spark, "tables")
+    modeling = preparation.modeling_table(featured_forms(spark, data_dir))
+    split = publish_table(preparation.stratified_split(modeling, test_size=test_size), tables, "compared_split", run)
+    split = split.select("form_id", "target", "split", *chosen).persist()
+
+    def compare(kind: str) -> DataFrame:
+        trained = classification.train_on_split(split, kind, chosen)
+        folder = job_dir(spark, "models", "compared", run, kind)
+        trained.model.write().save(f"{folder}/model")
+        spark.createDataFrame([(c,) for c in chosen], "feature string").coalesce(1).write.parquet(f"{folder}/features")
+        trained.test_predictions = publish_table(trained.test_predictions, tables, f"compared_{kind}_predictions", run)
+        return classification.evaluate(trained).select(F.lit(kind).alias("model"), "*")
+
+    # The fits are separate jobs of many small steps, so they run side by side.
+    with ThreadPoolExecutor(max_workers=len(MODEL_KINDS)) as pool:
+        reports = list(pool.map(compare, MODEL_KINDS))
+    split.unpersist()
+    return reduce(DataFrame.unionByName, reports)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual by predicted counts of the random forest on its test rows."""
     return evaluation.confusion_matrix(trained_model(spark, data_dir, "rf")[0].test_predictions)

@@ -10,22 +10,21 @@ incompatible one.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.models import trained_model
 from donorscope.session import job_dir
+from donorscope.sources.tables import path_tag
 from donorscope.streaming import forms_stream, requests_stream
 
 
 # Version of the streams' state layout and cleaning rules; bump it when either changes.
-STATE_VERSION = "5"
+STATE_VERSION = "6"
 
 
 def _location(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", f"{name}-v{STATE_VERSION}", tag)
+    return job_dir(spark, "streams", f"{name}-v{STATE_VERSION}", path_tag(spark, data_dir))
 
 
 def _source(data_dir: str, table: str) -> str:

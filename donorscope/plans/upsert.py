@@ -3,12 +3,9 @@
 Pending deliveries are those later than the stored row of their form, so one that arrives for
 an old period is found like any other. They are applied in batches of ascending
 ``received_at`` (calendar periods of ``batch_months`` months). Each batch is cleaned and merged
-with the stored table by form_id, keeping the row with the latest received_at; the result is
-published as a new committed version. Merging is idempotent (re-applying a batch changes
-nothing), and a restart goes on with what is still pending.
-
-Every merge rewrites the stored table, like a copy-on-write MERGE without a table
-format; a transactional table format would rewrite only touched files.
+into the parts of the store that its forms fall into, keeping the row with the latest
+received_at. Merging is idempotent (re-applying a batch changes nothing), and a restart goes
+on with what is still pending.
 """
 
 from __future__ import annotations
@@ -16,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorscope.operators.dedup import latest_per_key
 from donorscope.plans.forms import CLEAN_FORMS_SQL, clean_deliveries
-from donorscope.sources.published import committed_versions, new_run_id, publish
-
-STORE_NAME = "clean_forms_store"
+from donorscope.sources.keyed_store import KeyedStore
 
 
 def batch_key(batch_months: int) -> F.Column:
@@ -33,36 +27,29 @@ def batch_keys(raw: DataFrame, batch_months: int = 6) -> list[int]:
     return [r[0] for r in raw.select(batch_key(batch_months).alias("b")).distinct().orderBy("b").collect()]
 
 
-def merge_batch(stored: DataFrame | None, batch_clean: DataFrame) -> DataFrame:
-    """Latest delivery per form_id among the stored rows and a cleaned batch."""
-    rows = batch_clean if stored is None else stored.unionByName(batch_clean)
-    return latest_per_key(rows, "form_id", "received_at")
+def forms_store(spark: SparkSession, base: str, raw: DataFrame) -> KeyedStore:
+    """The store of clean forms under ``base``, with the columns that ``raw`` deliveries give."""
+    return KeyedStore(spark, base, clean_deliveries(raw).schema, "form_id", "received_at")
 
 
-def pending_deliveries(stored: DataFrame | None, raw: DataFrame) -> DataFrame:
+def pending_deliveries(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """The deliveries of ``raw`` that the stored table lacks: new forms and later versions."""
-    if stored is None:
-        return raw
     applied = stored.select(F.col("form_id").alias("_form"), F.col("received_at").alias("_applied"))
     return (raw.join(applied, F.col("form_id") == F.col("_form"), "left")
             .where(F.col("_applied").isNull() | (F.col("received_at") > F.col("_applied"))).drop("_form", "_applied"))
 
 
 def upsert_in_batches(spark: SparkSession, raw: DataFrame, base: str, batch_months: int = 6,
-                      stop_after: int | None = None) -> str:
-    """Apply all pending batches to the store under ``base``; returns the latest version path.
+                      stop_after: int | None = None) -> DataFrame:
+    """Apply all pending batches to the store under ``base``; returns the stored forms.
 
     ``stop_after`` applies at most that many batches (to stop and resume later).
     """
-    key = batch_key(batch_months)
-    versions = committed_versions(spark, base, STORE_NAME)
-    latest = f"{base}/{STORE_NAME}/{versions[-1]}" if versions else None
-    pending = pending_deliveries(spark.read.parquet(latest) if latest else None, raw)
+    store = forms_store(spark, base, raw)
+    pending = pending_deliveries(store.read(), raw)
     for b in batch_keys(pending, batch_months)[:stop_after]:
-        stored = spark.read.parquet(latest) if latest else None
-        batch = clean_deliveries(pending.where(key == b))
-        latest = publish(merge_batch(stored, batch), base, STORE_NAME, new_run_id())
-    return latest
+        store.merge(clean_deliveries(pending.where(batch_key(batch_months) == b)))
+    return store.read()
 
 
 # DuckDB statement: the stored table after the last batch.

@@ -43,6 +43,22 @@ def committed_versions(spark: SparkSession, base: str, name: str) -> list[str]:
     return sorted(versions)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has ended well."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def latest_version(spark: SparkSession, base: str, name: str, before: str | None = None) -> str | None:
+    """The greatest committed version name of a table, or the greatest below ``before``; None without one.
+
+    Versions are looked at from the newest on, so only those that failed cost a second look.
+    """
+    fs, root = _fs(spark, f"{base}/{name}")
+    names = sorted((status.getPath().getName() for status in fs.listStatus(root)), reverse=True) if fs.exists(root) else []
+    return next((v for v in names if (before is None or v < before) and is_committed(spark, f"{base}/{name}/{v}")), None)
+
+
 def publish(df: DataFrame, base: str, name: str, run_id: str | None = None,
             partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of table ``name``; returns its path.

@@ -3,27 +3,25 @@
 Deliveries are keyed by form_id; the latest ``received_at`` wins, so repeats and older
 deliveries arriving late change nothing and no delivery is dropped for being late.
 
-* Ingestion keeps the latest row per form as a JVM streaming aggregate.
-* Running counts need the form's previous values to retract them when a correction
-  arrives, which no built-in aggregate offers; a per-form state in Spark's
-  fault-tolerant state store (``applyInPandasWithState``) emits a retraction of the old
-  values (-1) and the new values (+1), so counts move a form between days or statuses
-  without ever double-counting it. That state function runs in Python once per form
-  touched by a micro-batch, which is its main cost.
+The last values of every form lie in a store split by form number. A micro-batch is joined
+with the stored rows of its own forms only: a form that changes takes its old values out of
+the running totals (-1) and puts its new ones in (+1), so a correction moves it between days
+or statuses and nothing is counted twice. Everything runs as joins and aggregates, without
+Python per form. Store and totals are versioned by micro-batch, so a batch that is replayed
+after a failure starts from the same state and leaves the same result.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from donorscope.operators.dedup import latest_per_key
 from donorscope.plans.forms import CLEAN_FORMS_SQL, clean_deliveries, featured_cte
-from donorscope.session import ship_package
-from donorscope.streaming.runner import batch_sink, read_batches, read_latest, run_until_available, totals_sink
+from donorscope.sources.keyed_store import KeyedStore
+from donorscope.sources.published import is_committed, latest_version
+from donorscope.streaming.runner import batch_name, read_latest, run_until_available
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -31,116 +29,78 @@ def delivery_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
 
     A single file is addressed through a one-file glob, since a file stream needs a folder.
     """
-    ship_package(spark)
     schema = spark.read.parquet(source).schema
     path = source[:-1] + f"[{source[-1]}]" if source.endswith(".parquet") else source
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _order(col: str = "received_at") -> F.Column:
-    # Casting timestamp_ntz to text is zone-independent and sorts like the timestamp.
-    return F.col(col).cast("string")
+def _last_values(spark: SparkSession, location: str, schema: StructType) -> KeyedStore:
+    return KeyedStore(spark, f"{location}/forms", schema, "form_id", "received_at")
 
 
-def _newest(batches) -> tuple[pd.DataFrame, int]:
-    """The group's rows (usually one chunk) and the position of its newest delivery."""
-    chunks = list(batches)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    return pdf, int(np.argmax(pdf["_order"].to_numpy()))
+def ingest_forms(spark: SparkSession, source: str, location: str) -> DataFrame:
+    """Stream deliveries into the store of clean forms; returns the current clean forms."""
+    cleaned = clean_deliveries(delivery_stream(spark, source))
+    store = _last_values(spark, location, cleaned.schema)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not is_committed(spark, f"{store.base}/lists/{batch_name(batch_id)}"):
+            store.merge(batch, batch_name(batch_id))
 
-def _changes(value_cols: list[str]):
-    """State function emitting (-1 old values, +1 new values) when a form's latest delivery changes."""
-    def fn(key, batches, state):
-        pdf, i = _newest(batches)
-        order = pdf["_order"].iat[i]
-        old = state.get if state.exists else None
-        if old is not None and order <= old[0]:
-            return
-        new_values = [None if pd.isna(v) else str(v) for v in (pdf[c].iat[i] for c in value_cols)]
-        state.update((order, *new_values))
-        if old is None:
-            yield pd.DataFrame({**{c: [v] for c, v in zip(value_cols, new_values)}, "delta": [1]})
-        else:
-            yield pd.DataFrame({**{c: [o, v] for c, o, v in zip(value_cols, old[1:], new_values)},
-                                "delta": [-1, 1]})
-    return fn
-
-
-def _changes_stream(deliveries: DataFrame, values: dict[str, F.Column]) -> DataFrame:
-    cols = list(values)
-    prepared = deliveries.select("form_id", _order().alias("_order"),
-                                 *[expr.cast("string").alias(name) for name, expr in values.items()])
-    out_schema = ", ".join([f"{c} string" for c in cols] + ["delta int"])
-    state_schema = ", ".join(["_order string"] + [f"{c} string" for c in cols])
-    return prepared.groupBy("form_id").applyInPandasWithState(
-        _changes(cols), out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+    run_until_available(cleaned, f"{location}/checkpoint", write)
+    return store.read()
 
 
-def ingest_forms(spark: SparkSession, source: str, location: str) -> DataFrame:
-    """Stream deliveries into a clean-forms change log; returns the current clean forms.
+def running_totals(spark: SparkSession, source: str, location: str, group: str, values: dict[str, Column]) -> DataFrame | None:
+    """Per value of ``group``: forms (``n``) and the sum of each other value, over every form's latest delivery.
 
-    The latest delivery per form is a JVM streaming aggregate (``max_by`` of the cleaned
-    row by arrival) kept in the state store; in update mode each micro-batch logs the
-    current row of every form it touched, one committed folder per batch. The table is
-    the latest logged row per form_id, so repeats and late older deliveries change nothing.
+    ``values`` are expressions over clean deliveries. None before the first delivery.
     """
-    cleaned = clean_deliveries(delivery_stream(spark, source))
-    columns = cleaned.columns
-    latest = (cleaned.groupBy("form_id")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in columns if c != "form_id"]), _order()).alias("_row"))
-              .select("form_id", "_row.*"))
-    out = f"{location}/changes"
-    run_until_available(latest, f"{location}/checkpoint", batch_sink(spark, out), output_mode="update")
-    log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cleaned.schema.fields)
-    log = read_batches(spark, out, log_schema)
-    return latest_per_key(log.drop("batch"), "form_id", "received_at")
+    measures = [name for name in values if name != group]
+    latest = clean_deliveries(delivery_stream(spark, source)).select(
+        "form_id", "received_at", *[expr.alias(name) for name, expr in values.items()])
+    store, totals = _last_values(spark, location, latest.schema), f"{location}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch_id)
+        if is_committed(spark, f"{store.base}/lists/{name}"):
+            return
+        new = latest_per_key(batch, "form_id", "received_at").persist()
+        old = store.read(name, store.touched(new)).select("form_id", *[F.col(c).alias(f"_{c}") for c in latest.columns[1:]])
+        changed = new.join(old, "form_id", "left").where(F.col("_received_at").isNull() | (F.col("received_at") > F.col("_received_at"))).persist()
+        if not is_committed(spark, f"{totals}/{name}"):
+            signed = lambda sign, mark: [F.lit(sign).alias("n"), *[(F.col(mark + m).cast("long") * sign).alias(m) for m in measures]]
+            moves = changed.select(group, *signed(1, "")).unionByName(
+                changed.where(F.col("_received_at").isNotNull()).select(F.col(f"_{group}").alias(group), *signed(-1, "_")))
+            earlier = latest_version(spark, location, "totals", name)
+            if earlier:
+                moves = spark.read.parquet(f"{totals}/{earlier}").unionByName(moves)
+            sums = moves.where(F.col(group).isNotNull()).groupBy(group).agg(*[F.sum(m).cast("long").alias(m) for m in ["n", *measures]])
+            sums.write.mode("append").parquet(f"{totals}/{name}")
+        store.merge(changed.select(*latest.columns), name)
+        changed.unpersist()
+        new.unpersist()
+
+    run_until_available(latest, f"{location}/checkpoint", write)
+    sums = read_latest(spark, totals)
+    return None if sums is None else sums.where(F.col("n") > 0)
 
 
 def daily_form_counts(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Forms per form date, each form counted once on the date of its latest delivery."""
-    deliveries = clean_deliveries(delivery_stream(spark, source))
-    changes = _changes_stream(deliveries, {"form_date": F.to_date("form_ts")})
-    out = f"{location}/totals"
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("form_date").isNotNull()).select(
-            F.col("form_date").cast("date").alias("form_date"), F.col("delta").cast("long").alias("n"))
-
-    run_until_available(changes, f"{location}/checkpoint", totals_sink(spark, out, ["form_date"], ["n"], prepare),
-                        output_mode="update")
-    totals = read_latest(spark, out)
-    if totals is None:
-        return spark.createDataFrame([], "form_date date, n bigint")
-    return totals.where(F.col("n") > 0).select("form_date", F.col("n").cast("long"))
+    totals = running_totals(spark, source, location, "form_date", {"form_date": F.to_date("form_ts")})
+    return spark.createDataFrame([], "form_date date, n bigint") if totals is None else totals
 
 
 def campaign_kpis(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Per campaign: forms, eligible rate and retention rate from each form's latest delivery."""
-    deliveries = clean_deliveries(delivery_stream(spark, source))
-    changes = _changes_stream(deliveries, {
-        "campaign": F.col("campaign"),
-        "eligible": (F.col("eligibility") == "Eligible").cast("int"),
-        "returning": (F.col("previous_donation") == "Yes").cast("int"),
-    })
-    out = f"{location}/totals"
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        delta = F.col("delta").cast("long")
-        return batch.where(F.col("campaign").isNotNull()).select(
-            "campaign", delta.alias("n"), (delta * F.col("eligible").cast("long")).alias("eligible_n"),
-            (delta * F.col("returning").cast("long")).alias("returning_n"))
-
-    run_until_available(changes, f"{location}/checkpoint",
-                        totals_sink(spark, out, ["campaign"], ["n", "eligible_n", "returning_n"], prepare),
-                        output_mode="update")
-    totals = read_latest(spark, out)
+    totals = running_totals(spark, source, location, "campaign", {
+        "campaign": F.col("campaign"), "eligible_n": (F.col("eligibility") == "Eligible").cast("int"),
+        "returning_n": (F.col("previous_donation") == "Yes").cast("int")})
     if totals is None:
         return spark.createDataFrame([], "campaign string, n bigint, eligible_rate double, retention_rate double")
-    live = totals.where(F.col("n") > 0)
-    return live.select("campaign", F.col("n").cast("long"),
-                       (100.0 * F.col("eligible_n") / F.col("n")).alias("eligible_rate"),
-                       (100.0 * F.col("returning_n") / F.col("n")).alias("retention_rate"))
+    return totals.select("campaign", "n", (100.0 * F.col("eligible_n") / F.col("n")).alias("eligible_rate"),
+                         (100.0 * F.col("returning_n") / F.col("n")).alias("retention_rate"))
 
 
 # DuckDB statements stating the final results of the streams.

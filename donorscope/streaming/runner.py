@@ -11,18 +11,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from donorscope.sources.published import committed_versions
+from donorscope.sources.published import is_committed, latest_version
+
+
+def batch_name(batch_id: int) -> str:
+    """The folder of a micro-batch; names sort like their numbers."""
+    return f"batch={batch_id:012d}"
 
 
 def batch_sink(spark: SparkSession, out: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch once to ``out/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch={batch_id:012d}"
-        base, table = out.rsplit("/", 1)
-        fs_done = {v for v in committed_versions(spark, base, table)}
-        if name in fs_done:
+        name = batch_name(batch_id)
+        if is_committed(spark, f"{out}/{name}"):
             return
         rows = transform(batch, batch_id) if transform else batch
         # Append into the batch folder: an earlier failed attempt left only hidden
@@ -61,39 +63,12 @@ def run_until_available(stream: DataFrame, checkpoint: str, sink, output_mode: s
 
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All committed micro-batch outputs (with their ``batch`` number)."""
-    base, table = out.rsplit("/", 1)
-    if not committed_versions(spark, base, table):
+    if latest_version(spark, *out.rsplit("/", 1)) is None:
         return spark.createDataFrame([], schema + ", batch long")
     return spark.read.schema(schema + ", batch long").parquet(out)
 
 
-def totals_sink(spark: SparkSession, out: str, keys: list[str], measures: list[str],
-                prepare: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function keeping running sums per key, one committed version per batch.
-
-    Each micro-batch adds its summed deltas to the previous version's totals and writes
-    the result as ``out/batch=<id>``; a replayed batch whose version is committed is
-    skipped. The totals table has one row per key (days, campaigns), so rewriting it per
-    batch is cheap.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch={batch_id:012d}"
-        base, table = out.rsplit("/", 1)
-        committed = committed_versions(spark, base, table)
-        if name in committed:
-            return
-        deltas = prepare(batch).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        earlier = [v for v in committed if v < name]
-        merged = deltas
-        if earlier:
-            merged = spark.read.parquet(f"{out}/{earlier[-1]}").unionByName(deltas) \
-                .groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        merged.write.mode("append").parquet(f"{out}/{name}")
-    return write
-
-
 def read_latest(spark: SparkSession, out: str) -> DataFrame | None:
     """The latest committed batch version under ``out`` (None before the first batch)."""
-    base, table = out.rsplit("/", 1)
-    versions = committed_versions(spark, base, table)
-    return spark.read.parquet(f"{out}/{versions[-1]}") if versions else None
+    version = latest_version(spark, *out.rsplit("/", 1))
+    return spark.read.parquet(f"{out}/{version}") if version else None

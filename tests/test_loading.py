@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from donorscope.plans import upsert
 from donorscope.plans.forms import clean_deliveries, clean_screening_forms
 from donorscope.plans.selection import feature_ranges
+from donorscope.sources import keyed_store
 from donorscope.sources.csv_files import read_exported_csv, write_csv
 from donorscope.sources.form_exports import BLOOD_TYPE_MARKERS, EXPORT_COLUMNS, HEADER_ALIASES, parse_export_lines
 from donorscope.streaming import forms_stream, requests_stream
@@ -67,15 +68,43 @@ def test_upsert_resumes_and_is_idempotent(spark):
     raw = _deliveries(spark)
     base = tempfile.mkdtemp(prefix="upsert-test-")
     upsert.upsert_in_batches(spark, raw, base, batch_months=6, stop_after=1)
-    latest = upsert.upsert_in_batches(spark, raw, base, batch_months=6)
-    again = upsert.upsert_in_batches(spark, raw, base, batch_months=6)
-    assert again == latest
-    got = spark.read.parquet(latest)
+    got = upsert.upsert_in_batches(spark, raw, base, batch_months=6)
+    store = upsert.forms_store(spark, base, raw)
+    parts = store.current_parts()
+    upsert.upsert_in_batches(spark, raw, base, batch_months=6)
+    assert store.current_parts() == parts
     want = clean_screening_forms(raw)
     cols = want.columns
     assert sorted(got.select(*cols).collect()) == sorted(want.collect())
-    merged_twice = upsert.merge_batch(got, clean_deliveries(raw))
-    assert sorted(merged_twice.select(*cols).collect()) == sorted(want.collect())
+    store.merge(clean_deliveries(raw))
+    assert sorted(store.read().select(*cols).collect()) == sorted(want.collect())
+
+
+def test_one_new_delivery_rewrites_one_part(spark, tmp_path):
+    raw = _deliveries(spark)
+    upsert.upsert_in_batches(spark, raw, str(tmp_path))
+    store = upsert.forms_store(spark, str(tmp_path), raw)
+    before = store.current_parts()
+    more = raw.unionByName(frame(spark, [raw_row(4, "Femme", received=dt.datetime(2022, 1, 1))]))
+    upsert.upsert_in_batches(spark, more, str(tmp_path))
+    after = store.current_parts()
+    assert len(before) > 1 and sum(after[part] != folder for part, folder in before.items()) == 1
+    assert sorted(store.read().drop("received_at").collect()) == sorted(clean_screening_forms(more).collect())
+
+
+def test_a_merge_repeated_after_a_failure_changes_nothing(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "k long, at int, v string")
+    store = keyed_store.KeyedStore(spark, str(tmp_path), rows((1, 1, "a")).schema, "k", "at", parts=4)
+    store.merge(rows((1, 1, "a"), (2, 5, "b"), (2, 4, "old")), "batch=1")
+    # The list of the second merge is lost, as if the job had ended before writing it.
+    list_folder = tmp_path / "lists" / "batch=2"
+    store.merge(rows((1, 2, "c"), (3, 1, "d"), (2, 1, "late")), "batch=2")
+    (list_folder / "_SUCCESS").unlink()
+    assert sorted(map(tuple, store.read().collect())) == [(1, 1, "a"), (2, 5, "b")]
+    for part in list_folder.glob("*.parquet"):
+        part.unlink()
+    store.merge(rows((1, 2, "c"), (3, 1, "d"), (2, 1, "late")), "batch=2")
+    assert sorted(map(tuple, store.read().collect())) == [(1, 2, "c"), (2, 5, "b"), (3, 1, "d")]
 
 
 def test_stream_restart_counts_each_form_once(spark):
@@ -119,8 +148,7 @@ def test_upsert_takes_late_deliveries_of_applied_and_older_periods(spark, tmp_pa
     everything = raw
     for more in (None, same_period, older):
         everything = everything if more is None else everything.unionByName(more)
-        latest = upsert.upsert_in_batches(spark, everything, str(tmp_path))
-        stored = {r[0] for r in spark.read.parquet(latest).select("form_id").collect()}
+        stored = {r[0] for r in upsert.upsert_in_batches(spark, everything, str(tmp_path)).select("form_id").collect()}
         assert stored == {r[0] for r in everything.select("form_id").distinct().collect()}
 
 

@@ -145,3 +145,51 @@ def test_one_hot_names_match_and_unseen_values_are_zeros(spark):
     encoded = model.transform(rows.limit(1).withColumn(column, F.lit("never seen"))).select("features", f"{column}_ohe").first()
     assert encoded["features"].size == len(classification.feature_names(model))
     assert encoded[f"{column}_ohe"].toArray().sum() == 0
+
+
+def test_models_share_a_split_and_ignore_features_not_chosen(spark, monkeypatch):
+    data_dir = sf_dir("sf0.001")
+    monkeypatch.setattr(models, "MODEL_KINDS", ["logistic_regression", "random_forest"])
+    rows = models.compare_eligibility_models(spark, data_dir, ["age", "carrier", "gender"], 0.3).collect()
+    total = preparation.modeling_table(featured_forms(spark, data_dir)).count()
+    assert {(r.n_train, r.n_test) for r in rows} == {(rows[0].n_train, total - rows[0].n_train)}
+    forms = featured_forms(spark, data_dir)
+    monkeypatch.setattr(models, "featured_forms", lambda *_: forms.withColumns({"tattoo": F.lit(True), "previous_donation": F.lit("Yes")}))
+    assert models.compare_eligibility_models(spark, data_dir, ["age", "carrier", "gender"], 0.3).collect() == rows
+    with pytest.raises(ValueError):
+        classification.preprocessing_stages(["age", "colour"])
+
+
+def _kernel_machine(kernel, labels, limits, steps=200_000):
+    """Dual weights and offset of an exact support-vector machine: the pair that violates most is solved again and again."""
+    a, slope = np.zeros(len(labels)), -np.ones(len(labels))
+    for _ in range(steps):
+        rise = -labels * slope
+        up = np.where(((labels > 0) & (a < limits)) | ((labels < 0) & (a > 0)), rise, -np.inf)
+        down = np.where(((labels > 0) & (a > 0)) | ((labels < 0) & (a < limits)), rise, np.inf)
+        i, j = up.argmax(), down.argmin()
+        if up[i] - down[j] < 1e-3:
+            break
+        step = (up[i] - down[j]) / max(kernel[i, i] + kernel[j, j] - 2 * kernel[i, j], 1e-12)
+        step = min(step, limits[i] - a[i] if labels[i] > 0 else a[i], a[j] if labels[j] > 0 else limits[j] - a[j])
+        a[i] += labels[i] * step
+        a[j] -= labels[j] * step
+        slope += labels * step * (kernel[i] - kernel[j])
+    return a * labels, (up[i] + down[j]) / 2
+
+
+def test_svm_stays_within_two_points_of_the_exact_kernel_machine(spark):
+    modeling = preparation.modeling_table(featured_forms(spark, sf_dir("sf0.01"))).where("form_id % 3 = 0")
+    split = preparation.stratified_split(modeling).persist()
+    trained = classification.train_on_split(split, "svm")
+    fourier = next(s for s in trained.model.stages if s.hasParam("gamma"))
+    gamma = fourier.getOrDefault(fourier.gamma)
+    points = trained.model.transform(split).select("split", "target", "features").collect()
+    x, y = (np.array([f(r) for r in points]) for f in (lambda r: r.features.toArray(), lambda r: 2 * r.target - 1))
+    train = np.array([r.split == "train" for r in points])
+    squares = (x ** 2).sum(1)
+    kernel = np.exp(-gamma * np.maximum(squares[:, None] + squares - 2 * x @ x.T, 0))
+    balance = {c: train.sum() / (2 * (y[train] == c).sum()) for c in (-1, 1)}
+    weights, offset = _kernel_machine(kernel[np.ix_(train, train)], y[train], np.array([balance[c] for c in y[train]]))
+    exact = ((kernel[np.ix_(~train, train)] @ weights + offset > 0) == (y[~train] > 0)).mean()
+    assert classification.evaluate(trained).first().accuracy == pytest.approx(exact, abs=0.02)
