@@ -28,6 +28,11 @@ def forms_with_segments(spark: SparkSession, data_dir: str, k: int = 4, n_init:
     return segmentation.attach_clusters(forms, segmentation.kmeans_segments(points, k, n_init, key="form_id").labels, "form_id")
 
 
+def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default clustering features of every form, in long form."""
+    return segmentation.feature_matrix(featured_forms(spark, data_dir))
+
+
 def label_current_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved segment of every current form (NULL for a form that was not segmented) beside its present values."""
     labels = segmented_donors(spark, data_dir).select(F.col("record_id").alias("form_id"), "cluster")

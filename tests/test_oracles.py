@@ -4,7 +4,7 @@ import pytest
 
 from donorscope.jobs import forms as form_jobs
 from donorscope.jobs import loads, models, reports, segments, streams
-from donorscope.ml import preparation, saved_segments, screening
+from donorscope.ml import preparation, saved_segments, screening, segmentation
 from donorscope.plans import approx, campaigns, donors, geography, health, overview, registry, retention, selection, standard_reports, trends, upsert
 from donorscope.plans import forms as plan_forms
 from donorscope.plans import segments as plan_segments
@@ -34,6 +34,7 @@ CASES += [
     *[(n, getattr(segments, n), getattr(plan_segments, n.upper() + "_SQL"))
       for n in ["cluster_sizes", "cluster_profiles", "cluster_numeric_stats", "cluster_category_shares",
                 "cluster_outcome_rates", "cluster_vs_overall", "cluster_feature_means"]],
+    ("clustering_features", segments.clustering_features, segmentation.CLUSTERING_FEATURES_SQL),
     *[(n, getattr(segments, n), getattr(saved_segments, n.upper() + "_SQL")) for n in ["segment_new_forms", "label_current_forms"]],
     ("approx_top_neighborhoods", reports.approx_top_neighborhoods, approx.APPROX_TOP_NEIGHBORHOODS_SQL),
     ("silhouette_score", segments.silhouette_score, plan_segments.SILHOUETTE_SCORE_SQL),
