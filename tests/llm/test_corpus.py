@@ -228,3 +228,15 @@ def test_empty_tables(spark, docs):
     assert line_chunks.drop_repeated_lines(empty).isEmpty()
     assert mixing.mix_documents(empty, (1.0,)).isEmpty()
     assert licenses.license_notices(empty).isEmpty()
+
+
+def test_whole_licences_in_front_of_code_and_pieces_without_words(spark):
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(1, 601))
+    whole = {name: text for name, text in license_templates.TEMPLATES.items() if name.endswith(" text")}
+    rows = [(i, text + "\n" + code) for i, text in enumerate(whole.values())]
+    rows += [(100, "\nReleased under the MIT License."), (101, "-----\nReleased under the MIT License.\n-----\n\n"), (102, "\n\n---"), (103, code)]
+    rows += [(104, "Released under the MIT License.\nsome other words\n" * 3000)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    names = {i: {r["license"] for r in found if r["doc_id"] == i} for i, _ in rows}
+    assert all(name in names[i] for i, name in enumerate(whole))
+    assert names[100] == names[101] == names[104] == {"MIT"} and not names[102] and not names[103]
