@@ -55,12 +55,15 @@ def fit_text_model(labelled: DataFrame, rows_per_language: int = 5_000) -> tuple
 
     Every language that labels a text is kept. Each learns from at most about
     ``rows_per_language`` of its texts, picked by hash, so that rare ones keep all of theirs.
+    Without any label there are no languages.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     labelled = labelled.where("language is not null and text is not null").select("text", "language")
     counts = {row["language"]: row["count"] for row in labelled.groupBy("language").count().collect()}
     languages = sorted(counts)
+    if not languages:
+        return [], np.zeros((BUCKETS, 0))
     shares = spark.createDataFrame([(x, min(1_000_000, rows_per_language * 1_000_000 // counts[x] + 1)) for x in languages], "language string, share int")
     picked = labelled.join(F.broadcast(shares), "language").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "language")
     rows = picked.mapInArrow(_count_trigrams, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -96,8 +99,11 @@ def identify_languages(records: DataFrame, languages: list[str], table: np.ndarr
     ``declared`` is the language that the record states, ``suffix`` and ``host`` say where it
     stands; any may be NULL and then adds nothing. A record without text or any other
     evidence gets the most frequent language. Ties go to the greater code. Repeated rows are
-    scored alike, one by one; an empty table gives none.
+    scored alike, one by one; an empty table gives none. Without ``languages`` all get NULL.
     """
+    if not languages:
+        return records.select(F.col("id").cast("long").alias("id"), F.lit(None).cast("string").alias("language"),
+                              F.lit(None).cast("double").alias("probability"), "declared")
     ship_package(records.sparkSession)
     size = range(len(languages))
     scored = stored(records.select(F.col("id").cast("long").alias("id"), "text", "declared", "suffix", "host").mapInArrow(

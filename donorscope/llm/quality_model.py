@@ -37,15 +37,17 @@ def with_features(docs: DataFrame) -> DataFrame:
             }).drop("words"))
 
 
-def fit_document_model(labelled: DataFrame, sample_rows: int = 20_000) -> tuple[PipelineModel, float]:
+def fit_document_model(labelled: DataFrame, sample_rows: int = 20_000) -> tuple[PipelineModel | None, float]:
     """The logistic model and the share of good documents it was trained on.
 
     ``labelled`` has doc_id, text and a boolean ``good``. At most about ``sample_rows`` rows,
-    picked by a hash of doc_id, are used.
+    picked by a hash of doc_id, are used. Without any there is no model, and the share is a half.
     """
     labelled = labelled.where("good is not null").select("doc_id", "text", F.col("good").cast("double").alias("label"))
     share = min(1.0, sample_rows / max(labelled.count(), 1))
     sample = stored(with_features(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)).drop("text"), "labelled")
+    if sample.isEmpty():
+        return None, 0.5
     stages = [HashingTF(inputCol="distinct_words", outputCol="word_features", numFeatures=WORD_BUCKETS, binary=True),
               VectorAssembler(inputCols=["word_features", *STYLE], outputCol="features"),
               LogisticRegression(maxIter=50, regParam=0.01, tol=1e-4)]
@@ -73,16 +75,19 @@ def prior_strength(places: DataFrame) -> float:
     return min(max(1 / between - 1, 1.0), 10_000.0) if between > 0 else 10_000.0
 
 
-def classify(docs: DataFrame, model: PipelineModel, base_rate: float, threshold: float = 0.5) -> DataFrame:
+def classify(docs: DataFrame, model: PipelineModel | None, base_rate: float, threshold: float = 0.5) -> DataFrame:
     """(doc_id, quality, text_quality, place_quality, kept) of documents (doc_id, text, site, section).
 
     Any column may be NULL: no text counts as empty, and documents without site or section
     share a place of their own. Repeated rows are judged one by one; an empty table gives none.
+    Without a model every text has the base rate.
     """
     from pyspark.ml.functions import vector_to_array
 
-    judged = model.transform(with_features(docs.select("doc_id", "text", "site", "section")))
-    judged = stored(judged.select("doc_id", "site", "section", vector_to_array("probability")[1].alias("p")), "judged")
+    judged = docs.select("doc_id", "text", "site", "section")
+    good = F.lit(base_rate) if model is None else vector_to_array("probability")[1]
+    judged = judged if model is None else model.transform(with_features(judged))
+    judged = stored(judged.select("doc_id", "site", "section", good.alias("p")), "judged")
     sections = stored(judged.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")), "sections")
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     row = sites.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()

@@ -16,29 +16,40 @@ from donorscope.llm.common import WORD, filled_text, free_prefix, where_computed
 
 
 class Rule(NamedTuple):
-    """A ratio must lie within [least, most]; documents under ``from_words`` words are exempt."""
+    """A ratio must lie within [least, most].
+
+    Documents under ``from_words`` words are exempt, and those that don't meet the condition ``only``.
+    """
 
     ratio: str
     least: float | None = None
     most: float | None = None
     from_words: int = 0
+    only: str | None = None
 
 
-#: Thresholds of the ratios that ``ratios`` defines.
+#: Thresholds of the ratios that ``ratios`` defines, with conditions that ``conditions`` does.
 RULES = (
-    Rule("mean_word_chars", least=2.0, most=15.0),
+    Rule("mean_word_chars", least=2.0, most=15.0, only="spaced_script"),
     Rule("symbols_per_word", most=0.1),
-    Rule("stop_word_share", least=0.01, from_words=50),
+    Rule("stop_word_share", least=0.01, from_words=50, only="known_language"),
     Rule("repeated_line_share", most=0.5),
 )
 
-#: Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a", "and", "as", "at", "by", "for", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with",
-    "dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "qui", "sur", "un", "une",
-    "auf", "das", "dem", "den", "der", "die", "ein", "eine", "ist", "mit", "nicht", "und", "von", "zu",
-    "con", "del", "el", "los", "las", "no", "para", "por", "se", "su", "una", "y",
-)
+#: Frequent function words by language. Documents that declare another language are not judged by them.
+STOP_WORDS = {
+    "en": ("a", "and", "as", "at", "by", "for", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with"),
+    "fr": ("dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "qui", "sur", "un", "une"),
+    "de": ("auf", "das", "dem", "den", "der", "die", "ein", "eine", "ist", "mit", "nicht", "und", "von", "zu"),
+    "es": ("con", "de", "del", "el", "en", "la", "las", "los", "no", "para", "por", "que", "se", "su", "un", "una", "y"),
+    "it": ("che", "con", "da", "del", "della", "di", "e", "il", "in", "la", "le", "non", "per", "si", "sono", "un", "una"),
+    "pt": ("as", "com", "da", "de", "do", "e", "em", "na", "no", "não", "o", "os", "para", "por", "que", "um", "uma"),
+    "nl": ("de", "een", "en", "het", "in", "is", "met", "niet", "op", "te", "van", "voor", "zijn"),
+    "ru": ("а", "в", "для", "и", "из", "к", "как", "на", "не", "но", "о", "от", "по", "с", "что", "это"),
+}
+
+#: Letters of scripts that put no spaces between words: Thai to Myanmar, Khmer, and those of China and Japan.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]"
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 10
@@ -82,9 +93,17 @@ def ratios(p: str) -> dict[str, Column]:
     }
 
 
+def conditions(p: str) -> dict[str, Column]:
+    """What rules may ask of a document before they judge it."""
+    return {
+        "known_language": F.col(p + "known_language"),
+        "spaced_script": 2 * F.col(p + "n_unspaced") <= F.col(p + "word_chars"),
+    }
+
+
 def compile_rules(rules: tuple[Rule, ...], p: str) -> Column:
     """One boolean column: whether a document meets every rule of the table."""
-    values, tests = ratios(p), [F.lit(True)]
+    values, asked, tests = ratios(p), conditions(p), [F.lit(True)]
     for rule in rules:
         value = values[rule.ratio]
         inside = F.lit(True)
@@ -92,7 +111,9 @@ def compile_rules(rules: tuple[Rule, ...], p: str) -> Column:
             inside = inside & (value >= rule.least)
         if rule.most is not None:
             inside = inside & (value <= rule.most)
-        tests.append(inside | (F.col(p + "n_words") < rule.from_words) if rule.from_words else inside)
+        if rule.from_words:
+            inside = inside | (F.col(p + "n_words") < rule.from_words)
+        tests.append(inside | ~asked[rule.only] if rule.only else inside)
     return reduce(lambda a, b: a & b, tests)
 
 
@@ -101,11 +122,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame,
 
     NULL and empty texts have no words: all their counts are 0, they fail the base rules and
     are not kept. Repeated rows are judged one by one; an empty table stays empty; other
-    columns, whatever their names, are left as they are.
+    columns, whatever their names, are left as they are. A text column ``lang`` tells which
+    documents the stop words suit; without one, or where it is NULL, they apply.
     """
     p = free_prefix(docs)
     text = filled_text()
     words, lines = F.col(p + "words"), F.col(p + "lines")
+    declared = F.lower(F.substring("lang", 1, 2)) if dict(docs.dtypes).get("lang") == "string" else F.lit(None).cast("string")
     out = docs.withColumns({p + "words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
                             p + "lines": F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))})
     for step in _repeated_word_steps(p):
@@ -114,7 +137,9 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame,
         p + "n_words": F.size(words).cast("long"),
         p + "word_chars": (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long"),
         p + "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-        p + "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))).cast("long"),
+        p + "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*sorted({w for own in STOP_WORDS.values() for w in own})))).cast("long"),
+        p + "known_language": F.coalesce(declared.isin(*STOP_WORDS), F.lit(True)),
+        p + "n_unspaced": F.regexp_count(text, F.lit(UNSPACED)),
         p + "n_lines": F.size(lines).cast("long"),
         p + "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
     })

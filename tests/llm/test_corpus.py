@@ -240,3 +240,39 @@ def test_whole_licences_in_front_of_code_and_pieces_without_words(spark):
     names = {i: {r["license"] for r in found if r["doc_id"] == i} for i, _ in rows}
     assert all(name in names[i] for i, name in enumerate(whole))
     assert names[100] == names[101] == names[104] == {"MIT"} and not names[102] and not names[103]
+
+
+def test_clean_texts_of_other_languages_stay_in_the_pipeline(spark):
+    # Words in random order, made up for this test.
+    words = {"ru": "река течёт мимо старого города и несёт лодки к морю где рыбаки ждут вечера".split(),
+             "it": "il fiume scorre lento accanto alla vecchia torre mentre le barche tornano verso porto".split(),
+             "zh": ["".join(random.Random(k).sample("河水慢流过古老的城市桥渔民在港口等待傍晚到来船只", 18)) for k in range(20)],
+             "fi": "joki virtaa hitaasti vanhan kaupungin ohi ja veneet palaavat illalla kohti satamaa".split()}
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choice(own) for _ in range(70)), lang, "s", 0) for i, (lang, own) in enumerate(words.items())]
+    rows.append((9, rows[3][1], "en", "s", 0))
+    kept = corpus_pipeline.keep_good_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2, 3}
+
+
+def test_small_sites_are_drawn_towards_the_whole(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(["fine", "river", "stone"] if i % 3 else ["spam", "buy", "stone"]) for _ in range(30)), f"site{i // 2}", None) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, site string, section string")
+    model, rate = quality_model.fit_document_model(docs.withColumn("good", F.col("doc_id") % 3 != 0))
+    out = {r["doc_id"]: r for r in quality_model.classify(docs, model, rate).collect()}
+    whole = sum(r["text_quality"] for r in out.values()) / len(out)
+    for i, r in out.items():
+        # The other document of the site alone would say nearly 0 or 1.
+        alone = out[i ^ 1]["text_quality"]
+        assert abs(r["place_quality"] - whole) < 0.6 * abs(alone - whole)
+
+
+def test_models_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", "b")], "doc_id long, text string, site string, section string")
+    model, rate = quality_model.fit_document_model(docs.withColumn("good", F.lit(None).cast("boolean")))
+    assert [r["text_quality"] for r in quality_model.classify(docs, model, rate).collect()] == [0.5]
+    assert quality_model.classify(docs.limit(0), model, rate).collect() == []
+    known, table = languages.fit_text_model(docs.select("text", F.lit(None).cast("string").alias("language")))
+    records = docs.select(F.col("doc_id").alias("id"), "text", *[F.lit(None).cast("string").alias(c) for c in ("declared", "suffix", "host")])
+    assert [tuple(r) for r in languages.identify_languages(records, known, table).collect()] == [(1, None, None, None)]
