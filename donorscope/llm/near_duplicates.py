@@ -114,28 +114,33 @@ def _compared(pairs: DataFrame, texts: DataFrame, shingle_size: int, name: str)
 
 def _find_links(shingle_size: int, percent: int):
     def find_links(group: pa.Table) -> pa.Table:
-        """Links between documents of the same unit but different components, one per document and component."""
+        """Links between documents of the same unit but different components: as many as it takes to join these, no more."""
         group = group.combine_chunks().sort_by([("hub", "ascending"), ("ask_part", "ascending"), ("part", "ascending"), ("asks", "descending")])
         unit = np.stack([group.column(c).to_numpy() for c in ("hub", "ask_part", "part")], axis=1)
         cuts = np.concatenate([[0], np.flatnonzero((unit[1:] != unit[:-1]).any(axis=1)) + 1, [len(unit)]])
-        ids, component, far = (group.column(c).to_numpy() for c in ("doc_id", "component", "far"))
+        ids, far = (group.column(c).to_numpy() for c in ("doc_id", "far"))
+        names, component = np.unique(group.column("component").to_numpy(), return_inverse=True)
+        # Components that links have joined so far share a label, and are not compared again.
+        label = np.arange(len(names))
         asks = group.column("asks").to_numpy(zero_copy_only=False)
         sketch = group.column("sketch").combine_chunks().flatten().to_numpy(zero_copy_only=False).view(np.uint8).reshape(-1, 64)
         sets = list(shingle_sets(group.column("text").combine_chunks(), shingle_size))
         size = np.array([len(x) for x in sets])
-        found = set()
+        found = []
         for first, last in zip(cuts[:-1], cuts[1:]):
             members = np.arange(first, last)[~asks[first:last]]
             for one in range(first, last - len(members)):
-                able = members[(component[members] != component[one]) & (100 * np.minimum(size[members], size[one]) >= percent * np.maximum(size[members], size[one]))
+                able = members[(label[component[members]] != label[component[one]]) & (100 * np.minimum(size[members], size[one]) >= percent * np.maximum(size[members], size[one]))
                                & ~(np.abs(far[members] - far[one]) > 1 - percent / 100 + 1e-9)]
                 able = able[(sketch[able] != sketch[one]).sum(axis=1) <= MAX_DIFFERENT]
                 if len(able):
                     places = np.concatenate([[0], np.cumsum(size[able])[:-1]])
                     shared = np.add.reduceat(np.isin(np.concatenate([sets[i] for i in able]), sets[one]).astype(np.int64), places)
                     linked = able[100 * shared >= percent * (size[able] + size[one] - shared)]
-                    found.update((ids[one], ids[i]) for i in linked[np.unique(component[linked], return_index=True)[1]])
-        pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+                    for i in linked[np.unique(label[component[linked]], return_index=True)[1]]:
+                        label[label == label[component[i]]] = label[component[one]]
+                        found.append((ids[one], ids[i]))
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return find_links
