@@ -1,9 +1,9 @@
 """Removal of multi-line passages that repeat across a corpus.
 
 A passage is a run of lines of which two or more hold words, with ``min_words`` words in all.
-From every line the shortest such run that begins there and the shortest that ends there are
-looked up. Together they cover each longer passage to its last line, and as they depend on
-nothing around them, a copy is found wherever it stands. Of equal runs the first stays.
+From every line with words the shortest such run that begins there and the shortest that ends
+there are looked up. Together they cover each longer passage to its last line, and as they depend
+on nothing around them, a copy is found wherever it stands. Of equal runs the first stays.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ DIGEST_BYTES = 20
 
 
 def shortest_runs(data: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, begin, end): the byte ranges of the shortest passages from and up to every line."""
+    """(text, begin, end): the byte ranges of the shortest passages from and up to every line with words."""
     breaks = np.flatnonzero(data == 10)
     begins, ends = np.sort(np.concatenate([starts[:-1], breaks + 1])), np.sort(np.concatenate([breaks, starts[1:]]))
     n_lines = np.diff(np.searchsorted(breaks, starts)) + 1
@@ -35,12 +35,13 @@ def shortest_runs(data: np.ndarray, starts: np.ndarray, min_words: int) -> tuple
     first = last - n_lines[text] + 1
     words = np.concatenate([[0], np.cumsum(word_begins(data, starts))])
     before, after = words[begins], words[ends]
-    filled_after = np.cumsum(after > before)
-    filled_before = filled_after - (after > before)
+    filled = after > before
+    filled_after = np.cumsum(filled)
+    filled_before = filled_after - filled
     to = np.maximum(np.searchsorted(after, before + min_words), np.searchsorted(filled_after, filled_before + 2))
     since = np.minimum(np.searchsorted(before, after - min_words, "right"), np.searchsorted(filled_before, filled_after - 2, "right")) - 1
     line = np.arange(len(text))
-    runs = np.concatenate([np.stack([line, to], 1)[to <= last], np.stack([since, line], 1)[since >= first]])
+    runs = np.concatenate([np.stack([line, to], 1)[filled & (to <= last)], np.stack([since, line], 1)[filled & (since >= first)]])
     runs = np.unique(runs[:, 0] * len(text) + runs[:, 1])
     one, other = runs // max(len(text), 1), runs % max(len(text), 1)
     return text[one], begins[one], ends[other]
@@ -87,12 +88,16 @@ def _without_runs(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
             out.append((None, None))
             continue
         data, kept, done, lines = text.encode() + b"\n", [], 0, 0
-        for begin, end in sorted((cut["begin"], cut["end"] + 1) for cut in cuts):
-            # The line break after a run goes with it.
-            kept.append(data[done:max(begin, done)])
+        # The line break after a run goes with it.
+        for begin, end in [*sorted((cut["begin"], cut["end"] + 1) for cut in cuts), (len(data), len(data))]:
+            between = data[done:max(begin, done)]
+            if between.isspace():
+                lines += between.count(b"\n")
+            else:
+                kept.append(between)
             lines += data.count(b"\n", max(begin, done), end)
             done = max(done, end)
-        out.append((b"".join([*kept, data[done:]])[:-1].decode(), lines))
+        out.append((b"".join(kept)[:-1].decode(), lines))
     return pd.DataFrame(out, columns=["text", "n_lines"])
 
 
@@ -101,7 +106,8 @@ def drop_repeated_lines(docs: DataFrame, removed_name: str = "n_removed_lines",
 
     The order is that of doc_id, rows without one coming last, then of the place in the text.
     Rows that share a doc_id, or have none, are documents of their own. Single lines and
-    passages under ``min_words`` words always stay. NULL texts stay NULL and empty ones empty.
+    passages under ``min_words`` words always stay. Lines without words go if they stand between
+    two removed passages, or between one and an end of the text. NULL texts stay NULL and empty ones empty.
     An existing column called ``removed_name`` is replaced; all others are kept.
     """
     ship_package(docs.sparkSession)

@@ -147,6 +147,18 @@ def test_shared_passages_of_any_length_go_whole(spark):
     assert sorted(out, key=str) == sorted(expected, key=str)
 
 
+def test_blank_lines_cost_no_more_than_their_bytes(spark):
+    passage = "five words in this line\n\nand five more in this"
+    rows = [(1, passage), (2, "\n" * 1_000_000 + passage + "\n \n"), (3, "own line\n\n" + passage + "\n\nown end"), (4, "\n" * 1_000_000)]
+    data = np.frombuffer("".join(text for _, text in rows).encode(), np.uint8)
+    starts = np.cumsum([0, *(len(text) for _, text in rows)])
+    text, begins, ends = line_chunks.shortest_runs(data, starts, 10)
+    assert set(text.tolist()) == {0, 1, 2}
+    assert (ends - begins).sum() < 1000
+    out = {r["doc_id"]: r["text"] for r in line_chunks.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: passage, 2: "", 3: "own line\n\n\nown end", 4: rows[3][1]}
+
+
 def test_copied_documents_leave_no_row(spark):
     rng = random.Random(9)
     texts = ["\n".join(_sentence(rng, rng.randint(1, 14)) for _ in range(rng.randint(4, 9))) for _ in range(30)]
