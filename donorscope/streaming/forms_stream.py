@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from donorscope.operators.dedup import latest_per_key
 from donorscope.plans.forms import CLEAN_FORMS_SQL, clean_deliveries, featured_cte
 from donorscope.sources.keyed_store import KeyedStore
-from donorscope.sources.published import is_committed, latest_version
+from donorscope.sources.published import is_committed, latest_version, new_run_id
 from donorscope.streaming.runner import batch_name, read_latest, run_until_available
 
 
@@ -68,15 +68,15 @@ def running_totals(spark: SparkSession, source: str, location: str, group: str,
         new = latest_per_key(batch, "form_id", "received_at").persist()
         old = store.read(name, store.touched(new)).select("form_id", *[F.col(c).alias(f"_{c}") for c in latest.columns[1:]])
         changed = new.join(old, "form_id", "left").where(F.col("_received_at").isNull() | (F.col("received_at") > F.col("_received_at"))).persist()
-        if not is_committed(spark, f"{totals}/{name}"):
-            signed = lambda sign, mark: [F.lit(sign).alias("n"), *[(F.col(mark + m).cast("long") * sign).alias(m) for m in measures]]
-            moves = changed.select(group, *signed(1, "")).unionByName(
-                changed.where(F.col("_received_at").isNotNull()).select(F.col(f"_{group}").alias(group), *signed(-1, "_")))
-            earlier = latest_version(spark, location, "totals", name)
-            if earlier:
-                moves = spark.read.parquet(f"{totals}/{earlier}").unionByName(moves)
-            sums = moves.where(F.col(group).isNotNull()).groupBy(group).agg(*[F.sum(m).cast("long").alias(m) for m in ["n", *measures]])
-            sums.write.mode("append").parquet(f"{totals}/{name}")
+        signed = lambda sign, mark: [F.lit(sign).alias("n"), *[(F.col(mark + m).cast("long") * sign).alias(m) for m in measures]]
+        moves = changed.select(group, *signed(1, "")).unionByName(
+            changed.where(F.col("_received_at").isNotNull()).select(F.col(f"_{group}").alias(group), *signed(-1, "_")))
+        earlier = latest_version(spark, location, "totals", name)
+        if earlier:
+            moves = spark.read.parquet(f"{totals}/{earlier}").unionByName(moves)
+        sums = moves.where(F.col(group).isNotNull()).groupBy(group).agg(*[F.sum(m).cast("long").alias(m) for m in ["n", *measures]])
+        # Each attempt has a folder of its own, as files of a failed one would be counted too.
+        sums.write.parquet(f"{totals}/{name}-{new_run_id()}")
         store.merge(changed.select(*latest.columns), name)
         changed.unpersist()
         new.unpersist()

@@ -124,6 +124,16 @@ def test_stream_restart_counts_each_form_once(spark):
     assert kpis.eligible_rate == 100.0 * latest.where("eligibility = 'Eligible'").count() / latest.count()
 
 
+def test_stream_batch_replayed_after_a_crash_counts_once(spark, tmp_path):
+    source, location = str(tmp_path / "forms"), tmp_path / "daily"
+    _deliveries(spark).coalesce(1).write.parquet(source)
+    counts = sorted(forms_stream.daily_form_counts(spark, source, str(location)).collect())
+    # As if the job had ended after its last file of totals and before the marker that commits them.
+    for marker in [*location.glob("totals/*/_SUCCESS"), *location.glob("forms/lists/*/_SUCCESS"), *location.glob("checkpoint/commits/*")]:
+        marker.unlink()
+    assert sorted(forms_stream.daily_form_counts(spark, source, str(location)).collect()) == counts
+
+
 def test_csv_headers_resolve_to_stored_names(spark):
     # Header spellings and values are made up for the test.
     text = ('N° fiche,ID, Date de remplissage de la fiche ,Genre,"Porteur(HIV,hbs,hcv)",'
