@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from donorscope import schema
 from donorscope.jobs.inputs import featured_forms, segmented_donors
-from donorscope.ml import cluster_choice, preparation, saved_segments, segmentation
+from donorscope.ml import cluster_choice, preparation, saved_segments, segmentation, wide_features
 from donorscope.plans import segments
 from donorscope.session import job_dir
 from donorscope.sources.published import new_run_id, publish_table
@@ -122,53 +122,47 @@ REPORT_COLUMNS = ["gender", "age", "age_group", "health_risk_score", *schema.FLA
 
 def segment_donors(spark: SparkSession, data_dir: str, max_clusters: int = 10, search_starts: int = 3,
                    n_init: int = 10, seed: int = 42, groups: list[str] | None = None) -> DataFrame:
-    """Segment the featured forms and publish the labelled table; returns it.
+    """Segment the featured forms and publish the labelled table; returns it."""
+    return segment_forms(featured_forms(spark, data_dir), max_clusters, search_starts, n_init, seed, groups)
 
-    Features: by default standardised age (median-filled), risk score and flags plus 0/1
-    codes of gender, age group and donation history; ``groups`` picks named groups
-    instead (demographics, health, location, eligibility). k is chosen by the one-pass
-    silhouette over 2..min(max_clusters, n // 5) with ``search_starts`` starts per k, then
-    refitted with ``n_init`` starts; three principal components are added for display.
+
+def segment_forms(forms: DataFrame, max_clusters: int = 10, search_starts: int = 3, n_init: int = 10, seed: int = 42,
+                  groups: list[str] | None = None) -> DataFrame:
+    """Segment featured forms and publish the labelled table; returns it.
+
+    Features are those of ``clustering_features``: by default standardised age (median-filled),
+    risk score and flags plus 0/1 codes of gender, donation history, age group and blood type,
+    a missing one counting as the most frequent; ``groups`` picks named groups instead
+    (demographics, health, location, eligibility). Codes are sparse, so columns may have many
+    thousand categories. k is chosen by the one-pass silhouette over 2..min(max_clusters, n // 5)
+    with ``search_starts`` starts per k, then refitted with ``n_init`` starts; three principal
+    components are added for display.
 
     The forms are cleaned once into a stored input table; the statistics are fitted on
     it, and the points (features plus the columns the labelled table keeps) are one
     projection of it, also stored, so the labels and display coordinates need no join.
     """
     numeric, coded = segmentation.clustering_features(groups)
-    base = job_dir(spark, "tables")
+    base = job_dir(forms.sparkSession, "tables")
     extra = [c for c in coded if c not in REPORT_COLUMNS]
-    featured = featured_forms(spark, data_dir).select(
-        F.col("form_id").alias("record_id"), *[c for c in REPORT_COLUMNS if c != "blood_type"],
-        F.coalesce(F.col("blood_type"), F.lit("Unknown")).alias("blood_type"), *extra)
-    inputs = publish_table(featured, base, "segment_inputs")
+    inputs = publish_table(forms.select(F.col("form_id").alias("record_id"), *REPORT_COLUMNS, *extra), base, "segment_inputs")
 
-    median_age = inputs.agg(F.median(F.col("age").cast("double"))).first()[0]
     fills = preparation.fit_fill_values(inputs, [], coded) if coded else {}
-    as_number = {"age": F.coalesce(F.col("age").cast("double"), F.lit(median_age).cast("double")),
-                 "health_risk_score": F.col("health_risk_score").cast("double"),
-                 **{f: F.col(f).cast("int").cast("double") for f in schema.FLAGS}}
+    as_number = dict(zip(segmentation.POINT_COLUMNS, segmentation.point_numbers(segmentation.typical_age(inputs))))
     prepared = inputs.select(
-        "record_id", *REPORT_COLUMNS,
+        "record_id", *[F.coalesce(c, F.lit("Unknown")).alias(c) if c == "blood_type" else c for c in REPORT_COLUMNS],
         *[as_number[c].alias(f"_n_{c}") for c in numeric],
         *[F.coalesce(F.col(c), F.lit(fills[c])).alias(f"_c_{c}") for c in coded])
     stats = preparation.fit_standardizer(prepared, [f"_n_{c}" for c in numeric]) if numeric else {}
-    categories = preparation.category_lists(prepared, [f"_c_{c}" for c in coded]) if coded else {}
-    features = [preparation.standardize_column(f"_n_{c}", *stats[f"_n_{c}"]).alias(f"x_{c}") for c in numeric]
-    # Code columns are numbered: category values may differ only in case, and column
-    # names are matched without regard to case.
-    features += [(F.col(f"_c_{c}") == F.lit(v)).cast("double").alias(f"x_{c}_{i}")
-                 for c in coded for i, v in enumerate(categories[f"_c_{c}"])]
-    points = prepared.select("record_id", *REPORT_COLUMNS, *features)
-    points = publish_table(points, base, "segment_points")
-    columns = [c for c in points.columns if c.startswith("x_")]
-
-    scores = segmentation.choose_k(points.select("record_id", *columns), max_clusters, search_starts, seed,
-                                   "record_id", columns)
+    scaled = prepared.withColumns({c: F.coalesce(preparation.standardize_column(c, *stats[c]), F.lit(0.0)) for c in stats})
+    encoded, size = wide_features.encode_features(scaled, list(stats), [f"_c_{c}" for c in coded])
+    points = publish_table(encoded.select("record_id", *REPORT_COLUMNS, "x", "numbers", "places"), base, "segment_points")
+
+    scores = segmentation.choose_k(points.select("record_id", "x"), max_clusters, search_starts, seed, "record_id", ["x"])
     k = scores.where("chosen").first()["k"]
-    labelled = segmentation.kmeans_segments(points, k, n_init, seed, "record_id", columns=columns,
-                                            keep=REPORT_COLUMNS + columns).labels
-    display = segmentation.pca_projection(points, 3, "record_id", columns, rows=labelled,
-                                          keep=REPORT_COLUMNS + ["segment"])
-    table = display.select("record_id", *REPORT_COLUMNS, F.col("segment").alias("cluster"),
-                           F.col("pc_1").alias("pca_1"), F.col("pc_2").alias("pca_2"), F.col("pc_3").alias("pca_3"))
+    labelled = segmentation.kmeans_segments(points, k, n_init, seed, "record_id", columns=["x"],
+                                            keep=REPORT_COLUMNS + ["numbers", "places"]).labels
+    display = wide_features.component_scores(*wide_features.principal_components(points, size))
+    table = labelled.withColumn("display", display).select(
+        "record_id", *REPORT_COLUMNS, F.col("segment").alias("cluster"), *[F.col("display")[j].alias(c) for j, c in enumerate(DISPLAY_COORDS)])
     return publish_table(table, base, "segmented_donors")

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from donorscope.jobs import segments
-from donorscope.ml import segmentation
+from donorscope.jobs.inputs import featured_forms
+from donorscope.ml import segmentation, wide_features
 from donorscope.plans.segments import cluster_samples
 from oracle import sf_dir
 
@@ -146,3 +149,25 @@ def test_silhouette_takes_any_number_of_clusters(spark):
     got = segmentation.silhouette_score(df, ["a", "b"], "k", block_rows=1000).first()
     assert (got.n_rows, got.n_clusters) == (3000, 1500)
     assert got.silhouette == pytest.approx(0.9, abs=0.01)
+
+
+def test_components_of_sparse_features_equal_dense_ones(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, float(a), float(b), ["", "v", "V", "w"][rng.integers(4)], f"w{min(rng.geometric(0.1), 90)}") for i, (a, b) in enumerate(rng.normal(size=(500, 2)))]
+    encoded, size = wide_features.encode_features(spark.createDataFrame(rows, "id long, a double, b double, c string, d string"), ["a", "b"], ["c", "d"])
+    mean, components = wide_features.principal_components(encoded, size)
+    found = encoded.select("id", "x", wide_features.component_scores(mean, components).alias("scores")).orderBy("id").collect()
+    dense = np.array([r["x"].toArray() for r in found])
+    values, vectors = np.linalg.eigh(np.cov(dense.T))
+    vectors = vectors[:, ::-1][:, :3]
+    vectors *= np.sign(vectors[np.abs(vectors).argmax(0), range(3)])
+    assert np.allclose([r["scores"] for r in found], (dense - dense.mean(0)) @ vectors, atol=1e-6)
+
+
+def test_forms_with_ten_thousand_neighborhoods_are_segmented(spark):
+    forms = featured_forms(spark, sf_dir("sf0.001")).limit(500).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(19))))
+    forms = forms.withColumn("form_id", F.col("form_id") * 20 + F.col("copy")).withColumn("neighborhood", F.concat(F.lit("n"), "form_id"))
+    rows = segments.segment_forms(forms, max_clusters=3, search_starts=1, n_init=1, groups=["health", "location"]).collect()
+    assert len({r.neighborhood for r in rows}) == len(rows) == 10_000
+    assert {r.cluster for r in rows} <= {0, 1, 2} and all(r.pca_3 is not None for r in rows)
+    assert segments.segment_forms(forms.limit(0)).isEmpty()
