@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorscope.jobs.inputs import featured_forms, places, raw_forms
-from donorscope.plans import forms, geography, selection
+from donorscope.plans import forms, geography, history, selection
 from donorscope.session import job_dir
 from donorscope.sources.csv_files import read_exported_csv, write_csv
 from donorscope.sources.published import new_run_id, publish_table
@@ -27,6 +27,13 @@ def featured_screening_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(featured_forms(spark, data_dir), tables_dir(spark), "featured_screening_forms", partition_by=["year"])
 
 
+def form_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every version of each form with the time in which it was current, and return the table."""
+    run, tables = new_run_id(), tables_dir(spark)
+    changes = publish_table(history.form_changes(raw_forms(spark, data_dir)), tables, "form_changes", run)
+    return publish_table(history.form_history(changes), tables, "form_history", run)
+
+
 def normalize_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical answers of every delivery."""
     return forms.normalize_answers(raw_forms(spark, data_dir))

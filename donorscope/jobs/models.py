@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorscope import schema
-from donorscope.jobs.inputs import eligibility_requests, featured_forms
+from donorscope.jobs.inputs import eligibility_requests, featured_forms, raw_forms
 from donorscope.ml import classification, evaluation, preparation, screening
 from donorscope.session import job_dir
 from donorscope.sources.published import new_run_id, publish_table
@@ -115,6 +115,22 @@ def compare_eligibility_models(spark: SparkSession, data_dir: str, features: lis
     return reduce(DataFrame.unionByName, reports)
 
 
+def train_three_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest that tells eligible, temporarily and definitely ineligible donors apart: held-out quality per category.
+
+    The model is saved with its preprocessing.
+    """
+    run, tables = new_run_id(), job_dir(spark, "tables")
+    split = publish_table(preparation.stratified_split(preparation.category_table(raw_forms(spark, data_dir))), tables, "category_split", run)
+    model = classification.train_categories(split, len(preparation.CATEGORIES))
+    rows = split.select("target", "split", F.lit(None).cast("int").alias("prediction"))
+    if model:
+        model.write().save(job_dir(spark, "models", "eligibility_categories", run))
+        predicted = model.transform(split.where(F.col("split") == "test")).select("target", "split", F.col("prediction").cast("int"))
+        rows = rows.where(F.col("split") == "train").unionByName(publish_table(predicted, tables, "category_predictions", run))
+    return evaluation.category_metrics(rows, preparation.CATEGORIES)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual by predicted counts of the random forest on its test rows."""
     return evaluation.confusion_matrix(trained_model(spark, data_dir, "rf")[0].test_predictions)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorscope.jobs.inputs import featured_forms
-from donorscope.plans import approx, campaigns, donors, geography, health, overview, registry, retention, selection, standard_reports, trends
+from donorscope.jobs.inputs import eligibility_requests, featured_forms
+from donorscope.plans import approx, campaigns, donors, drift, geography, health, overview, registry, retention, selection, standard_reports, trends
 from donorscope.session import job_dir
 from donorscope.sources.published import publish_table
 
@@ -318,3 +318,13 @@ def unsafe_clearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention among the ten largest neighborhoods, for forms that carry no district."""
     return retention.retention_top_locations(featured_forms(spark, data_dir), level="neighborhood")
+
+
+def first_to_second_donation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New donors won by each campaign, and those who donated again within a year."""
+    return donors.first_to_second_donation(featured_forms(spark, data_dir))
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distance between self-screening requests and the forms behind the eligibility model."""
+    return drift.request_drift(eligibility_requests(spark, data_dir), featured_forms(spark, data_dir))

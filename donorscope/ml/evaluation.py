@@ -30,6 +30,24 @@ def classification_metrics(preds: DataFrame, label: str = "target", prediction:
     return row.select(accuracy.alias("accuracy"), precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
 
+def category_metrics(rows: DataFrame, categories: list[int]) -> DataFrame:
+    """Per category: its training and test rows, the test rows given it, and precision, recall and F1 (0 when undefined).
+
+    ``rows`` has target, split and, on test rows, the predicted category.
+    """
+    test = F.col("split") == "test"
+    is_in, given = (lambda k: F.col("target") == k), (lambda k: test & (F.col("prediction") == k))
+    counts = rows.agg(*[F.count_if(condition).alias(f"{name}{k}") for k in categories for name, condition in [
+        ("train", ~test & is_in(k)), ("test", test & is_in(k)), ("given", given(k)), ("hits", given(k) & is_in(k))]])
+    cells = [F.struct(F.lit(k).alias("category"), F.col(f"train{k}").alias("n_train"), F.col(f"test{k}").alias("n_test"),
+                      F.col(f"given{k}").alias("n_predicted"), F.col(f"hits{k}").alias("hits")) for k in categories]
+    ratio = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+    hits = F.col("hits")
+    return counts.select(F.inline(F.array(*cells))).select(
+        "category", "n_train", "n_test", "n_predicted", ratio(hits, F.col("n_predicted")).alias("precision"),
+        ratio(hits, F.col("n_test")).alias("recall"), ratio(2 * hits, F.col("n_predicted") + F.col("n_test")).alias("f1"))
+
+
 def confusion_matrix(preds: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
     """Four cells (actual, predicted), each 0 or 1, with their counts (zeros included)."""
     y, p = F.col(label) == 1, F.col(prediction) == 1

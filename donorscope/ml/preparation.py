@@ -11,26 +11,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorscope import functions as fx
 from donorscope import schema
 from donorscope.operators.stats import small_side
-from donorscope.plans.forms import featured_cte
+from donorscope.plans.forms import add_features, clean_columns, featured_cte, latest_deliveries
 
 NUMERIC_FEATURES = ["age", "health_risk_score"]
 CATEGORICAL_FEATURES = ["gender", "previous_donation", "age_group"]
 MODEL_FEATURES = NUMERIC_FEATURES + schema.FLAGS + CATEGORICAL_FEATURES
 
 
-def modeling_table(featured: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Features and the 0/1 eligibility target per form; no rows below ``min_rows`` forms."""
+def eligibility_target() -> Column:
+    """1 for a form cleared as eligible, else 0."""
+    return F.when(F.col("eligibility") == "Eligible", 1).otherwise(0)
+
+
+def modeling_table(featured: DataFrame, min_rows: int = 10, target: Column | None = None) -> DataFrame:
+    """Features and the target (by default 0/1 eligibility) per form; no rows below ``min_rows`` forms."""
     enough = featured.agg(F.count(F.lit(1))).scalar() >= min_rows
     return featured.where(enough).select(
         "form_id", "age", "health_risk_score",
         *[F.col(flag).cast("int").alias(flag) for flag in schema.FLAGS],
         "gender", "previous_donation", "age_group",
-        F.when(F.col("eligibility") == "Eligible", 1).otherwise(0).alias("target"),
+        (eligibility_target() if target is None else target).alias("target"),
     )
 
 
+# Eligibility categories: definitely and temporarily ineligible, eligible.
+CATEGORIES = [0, 1, 2]
+
+
+def category_table(raw: DataFrame) -> DataFrame:
+    """Features and eligibility category of each form whose raw answer names one.
+
+    An answer such as 'Non' doesn't say for how long a donor is deferred, so its form is left out.
+    """
+    answer = F.lower(fx.strip_unicode(F.col("eligibilite")))
+    category = (F.when(F.col("eligibility") == "Eligible", 2).when(answer.startswith("temporairement"), 1)
+                .when(answer.startswith("définitivement"), 0))
+    featured = add_features(latest_deliveries(raw).select(*clean_columns(), "eligibilite"))
+    return modeling_table(featured, min_rows=0, target=category).where(F.col("target").isNotNull())
+
+
 def fit_fill_values(df: DataFrame, numeric: list[str], categorical: list[str]) -> dict[str, object]:
     """Median of each numeric column and mode of each categorical one (non-NULL values).
 

@@ -54,23 +54,24 @@ def deferral_rules(featured: DataFrame) -> DataFrame:
     return featured.select("form_id", *rule_columns())
 
 
-def request_features(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+def request_features(requests: DataFrame, dedupe: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Model features of each distinct request; a flag is set only by exactly 'Oui' or 'Yes'.
 
     Resubmissions are identical rows; ``dedupe`` keeps one per request_id (a stream
-    de-duplicates upstream instead).
+    de-duplicates upstream instead). Columns named in ``keep`` are carried along at the end.
     """
+    keep = keep or []
     flags = [fx.request_flag(F.col(raw)).alias(flag) for flag, raw in schema.HEALTH_FLAGS.items()]
     distinct = requests.dropDuplicates(["request_id"]) if dedupe else requests
     base = distinct.select(
         "request_id", F.col("age").cast("int").alias("age"),
         fx.gender(F.col("sexe")).alias("gender"),
-        fx.previous_donation(F.col("deja_donne")).alias("previous_donation"), *flags)
+        fx.previous_donation(F.col("deja_donne")).alias("previous_donation"), *flags, *keep)
     risk = sum((F.col(f).cast("int") for f in schema.FLAGS), F.lit(0))
     return (base.withColumn("health_risk_score", risk.cast("int"))
             .withColumn("age_group", fx.age_group(F.col("age")))
             .select("request_id", "age", "health_risk_score", *[F.col(f).cast("int").alias(f) for f in schema.FLAGS],
-                    *[F.col(f).alias(f"{f}_flag") for f in schema.FLAGS], "gender", "previous_donation", "age_group"))
+                    *[F.col(f).alias(f"{f}_flag") for f in schema.FLAGS], "gender", "previous_donation", "age_group", *keep))
 
 
 def next_step(category: Column) -> Column:

@@ -234,7 +234,7 @@ def sql_location(expr: str) -> str:
     return f"coalesce({sql_strip(inner)}, 'Unknown')"
 
 
-def _sql_clean_select() -> str:
+def sql_clean_select() -> str:
     flags = ",\n    ".join(
         f"coalesce(lower({sql_strip(raw)}) IN ({sql_list(schema.FLAG_TRUE_TOKENS)}), false) AS {flag}"
         for flag, raw in schema.HEALTH_FLAGS.items())
@@ -261,7 +261,7 @@ WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY form_id ORDER BY received_at DESC) AS _rn
   FROM screening_forms
 )
-SELECT form_id, {_sql_clean_select()}
+SELECT form_id, {sql_clean_select()}
 FROM ranked WHERE _rn = 1
 """
 
@@ -297,7 +297,7 @@ FEATURED_FORMS_SQL = _sql_features(f"SELECT *, {_BIRTH_AGE_SQL} AS age FROM ({CL
 
 # Over the rows of ``parsed_exports``, with the fact whether their file declares ages.
 FEATURED_FORM_EXPORTS_SQL = _sql_features(f"""
-SELECT file_name, line_no, export_no, {_sql_clean_select()},
+SELECT file_name, line_no, export_no, {sql_clean_select()},
   CASE WHEN NOT declares_age THEN {_BIRTH_AGE_SQL}
        WHEN regexp_full_match({sql_strip('age')}, '[+-]?[0-9]+') THEN TRY_CAST({sql_strip('age')} AS INTEGER) END AS age
 FROM parsed_exports""")

@@ -5,19 +5,20 @@ import pytest
 from donorscope.jobs import forms as form_jobs
 from donorscope.jobs import loads, models, reports, segments, streams
 from donorscope.ml import preparation, saved_segments, screening, segmentation
-from donorscope.plans import approx, campaigns, donors, geography, health, overview, registry, retention, selection, standard_reports, trends, upsert
+from donorscope.plans import approx, campaigns, donors, drift, geography, health, history, overview, registry, retention, selection, standard_reports, trends, upsert
 from donorscope.plans import forms as plan_forms
 from donorscope.plans import segments as plan_segments
 from donorscope.streaming import forms_stream, requests_stream
 from oracle import assert_same_rows, sf_dir
 
-REPORT_MODULES = [overview, geography, health, trends, campaigns, retention, donors, registry, standard_reports]
+REPORT_MODULES = [overview, geography, health, trends, campaigns, retention, donors, registry, standard_reports, drift]
 
 CASES = [(name, getattr(reports, name), getattr(m, name.upper() + "_SQL"))
          for m in REPORT_MODULES for name in dir(reports)
          if callable(getattr(reports, name)) and hasattr(m, name.upper() + "_SQL")]
 CASES += [
     ("clean_screening_forms", form_jobs.clean_screening_forms, plan_forms.CLEAN_FORMS_SQL),
+    ("form_history", form_jobs.form_history, history.FORM_HISTORY_SQL),
     ("featured_screening_forms", form_jobs.featured_screening_forms, plan_forms.FEATURED_FORMS_SQL),
     *[(n, getattr(form_jobs, n), getattr(plan_forms, n.upper() + "_SQL"))
       for n in ["normalize_answers", "parse_form_dates", "clean_locations", "binarize_flags", "ml_encoded_forms",
