@@ -31,6 +31,10 @@ PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}
              + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + "]+")
 #: Words handled at once when ids are put in place, to bound a task's memory.
 SLICE_WORDS = 200_000
+#: Words that a task remembers with their ids; beyond them it begins anew, so that its memory doesn't follow the corpus.
+KNOWN_WORDS = 500_000
+#: Blocks answered at once, for the same reason.
+ANSWERED_BLOCKS = 200
 #: Rows decoded at once, for the same reason.
 DECODE_ROWS = 1000
 
@@ -110,23 +114,30 @@ def _blocks(parts: int, places: bool) -> Callable[[Iterator[pa.RecordBatch]], It
     return number_words
 
 
-def _encode_words(lines: bytes) -> Callable[[pa.Table], pa.Table]:
-    def encode(group: pa.Table) -> pa.Table:
-        """Encode each distinct word of a part once and answer every block that sent it."""
-        lists = group.column("words").combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        encoding = _encoding(lines)
-        ids = [encoding.encode_ordinary(word) for word in coded.dictionary.to_pylist()]
-        starts = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
-        flat, ends = gather(np.array([i for x in ids for i in x], np.int32), starts, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64))
-        sizes = np.diff(ends, prepend=0).astype(np.int32)
-        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int32)
-        outer = np.concatenate([[0], ends])[bounds].astype(np.int32)
-        n = group.num_rows
-        return pa.table({"block": group.column("block"), "part": group.column("part"), "words": pa.nulls(n, pa.list_(pa.string())),
-                         "ids": pa.ListArray.from_arrays(pa.array(outer), pa.array(flat)),
-                         "sizes": pa.ListArray.from_arrays(pa.array(bounds), pa.array(sizes)),
-                         "doc_ids": pa.nulls(n, pa.list_(pa.int64())), "ends": pa.nulls(n, pa.list_(pa.int32())), "places": pa.nulls(n, pa.binary())})
+def _encode_words(lines: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encode each distinct word of a part once and answer every block that sent it, a few blocks at a time."""
+        encoding, known = _encoding(lines), {}
+        for whole in batches:
+            for row in range(0, whole.num_rows, ANSWERED_BLOCKS):
+                asked = whole.slice(row, ANSWERED_BLOCKS)
+                lists = asked.column("words")
+                coded = lists.flatten().dictionary_encode()
+                words = coded.dictionary.to_pylist()
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encoding.encode_ordinary(word), np.int32).tobytes()
+                ids = [known[word] for word in words]
+                starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int64)
+                flat, ends = gather(np.frombuffer(b"".join(ids), np.int32), starts, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64))
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int32)
+                outer = np.concatenate([[0], ends])[bounds].astype(np.int32)
+                answer = {"block": asked.column("block"), "part": asked.column("part"),
+                          "ids": pa.ListArray.from_arrays(pa.array(outer), pa.array(flat)),
+                          "sizes": pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.diff(ends, prepend=0).astype(np.int32)))}
+                yield pa.RecordBatch.from_arrays([answer.get(f.name, pa.nulls(asked.num_rows, f.type)) for f in asked.schema], names=asked.schema.names)
 
     return encode
 
@@ -176,7 +187,8 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cut = docs.select("doc_id", F.regexp_extract_all(filled_text(), F.lit(PRE_TOKEN), F.lit(0)).alias("tokens"))
-    answers = cut.mapInArrow(_blocks(parts, False), PARCELS).groupBy("part").applyInArrow(_encode_words(ranks), PARCELS)
+    asked = cut.mapInArrow(_blocks(parts, False), PARCELS).repartitionById(parts, F.col("part"))
+    answers = asked.mapInArrow(_encode_words(ranks), PARCELS)
     places = cut.mapInArrow(_blocks(parts, True), PARCELS)
     return answers.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(_place_ids, "doc_id long, tokens binary")
 
