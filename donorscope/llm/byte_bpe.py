@@ -190,6 +190,9 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     asked = cut.mapInArrow(_blocks(parts, False), PARCELS).repartitionById(parts, F.col("part"))
     answers = asked.mapInArrow(_encode_words(ranks), PARCELS)
     places = cut.mapInArrow(_blocks(parts, True), PARCELS)
+    # Blocks grow in number with the input, and so do the tasks that put their ids in place.
+    tasks = max(parts, docs.rdd.getNumPartitions())
+    answers, places = answers.repartition(tasks, "block"), places.repartition(tasks, "block")
     return answers.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(_place_ids, "doc_id long, tokens binary")
 
 
