@@ -1,7 +1,7 @@
 """Nearest neighbours by an adaptive dimension scan of inverted lists.
 
 Vectors are filed under the nearest of a set of centres. A query looks into the lists of its
-nearest centres. There, vectors are compared in a rotated space, a block of columns at a time:
+nearest centres, as many as a sample of vectors compared with all others shows to be needed. There, vectors are compared in a rotated space, a block of columns at a time:
 after a random rotation a partial distance estimates the whole one, so a candidate that is
 already too far, by a test at a fixed error level, is given up early.
 """
@@ -25,6 +25,10 @@ EPSILON = 2.1
 ROWS = 1024
 #: Lists that every query looks into, all of them in a small table.
 MIN_PROBES = 32
+#: Vectors whose true neighbours tell how many lists a query needs.
+CALIBRATION_ROWS = 200
+#: Queries that a task compares with a part of a list.
+QUERY_ROWS = 16_384
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -82,6 +86,38 @@ def _file_under(centres: np.ndarray, counts: np.ndarray | None, probes: int, wan
     return file_under
 
 
+def _nearest_lists(ids: np.ndarray, asked: np.ndarray, k: int):
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lists and distances of the k vectors of this task that are nearest to each asked one."""
+        best, lists = np.full((len(ids), k), np.inf), np.zeros((len(ids), k), np.int32)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            points = _matrix(batch.column("embedding"), batch.num_rows)
+            far = (asked**2).sum(axis=1)[:, None] + _distances(asked, points)
+            far[ids[:, None] == batch.column("vec_id").to_numpy()] = np.inf
+            far, own = np.hstack([best, far]), np.hstack([lists, np.tile(batch.column("list").to_numpy(), (len(ids), 1))])
+            keep = np.argpartition(far, k - 1, axis=1)[:, :k]
+            best, lists = np.take_along_axis(far, keep, axis=1), np.take_along_axis(own, keep, axis=1)
+        query, place = np.nonzero(np.isfinite(best))
+        yield pa.RecordBatch.from_pydict({"query": query, "far": best[query, place], "list": lists[query, place]})
+
+    return nearest
+
+
+def needed_probes(filed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+    """Nearest lists that together hold the share ``recall`` of the true k nearest vectors of a sample."""
+    if len(centres) <= MIN_PROBES:
+        return len(centres)
+    sample = filed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CALIBRATION_ROWS).select("vec_id", "embedding").collect()
+    ids, asked = np.array([r["vec_id"] for r in sample]), np.array([r["embedding"] for r in sample])
+    found = filed.mapInArrow(_nearest_lists(ids, asked, k), "query long, far double, list int")
+    nearest = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "list"))).where(F.col("rank") <= k)
+    order = np.argsort(np.argsort(_distances(asked, centres), axis=1, kind="stable"), axis=1)
+    places = sorted(int(order[r["query"], r["list"]]) for r in nearest.select("query", "list").collect())
+    return max(MIN_PROBES, places[min(len(places) - 1, int(recall * len(places)))] + 1)
+
+
 def scan(query: np.ndarray, turned_query: np.ndarray, points: np.ndarray, turned: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k nearest points found by (distance, id), giving up candidates from partial distances."""
     best_ids, best, size = ids[:0], np.empty(0), turned.shape[1]
@@ -119,12 +155,12 @@ def _search(rotation: np.ndarray, k: int):
     return search
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe_share: float = 0.6, list_rows: int = 8192) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95, list_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k nearest other vectors by Euclidean distance.
 
-    ``queries`` holds rows of ``vectors``. Each looks into the nearest ``probe_share`` of the lists, more
-    if those hold too few vectors. Lists over ``list_rows`` rows are split, and a query visits
-    all parts. Scores are exact distances of the original vectors; ties go to the smaller
+    ``queries`` holds rows of ``vectors``. Each looks into so many of the nearest lists that they
+    hold the share ``recall`` of a sample's true neighbours, more if those hold too few vectors. Lists over ``list_rows`` rows are split, and a query visits
+    all parts; queries are dealt in blocks, so that no task holds them all. Scores are exact distances of the original vectors; ties go to the smaller
     vec_id. Vectors that are NULL, zero, of an unusual length or not finite take no part; an
     empty table gives no rows.
     """
@@ -141,12 +177,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe_s
     for row in sizes:
         counts[row["list"]] = row["count"]
     parts = small_side(vectors.sparkSession.createDataFrame([(i, int(-(-c // list_rows))) for i, c in enumerate(counts.tolist()) if c], "list int, parts int"))
-    asked = usable_vectors(queries).mapInArrow(_file_under(centres, counts, max(MIN_PROBES, round(probe_share * len(centres))), k), schema)
+    queries = usable_vectors(queries)
+    blocks = max(1, -(-queries.count() // QUERY_ROWS))
+    asked = queries.mapInArrow(_file_under(centres, counts, needed_probes(filed, centres, k, recall), k), schema)
     asked = asked.select("vec_id", "embedding", F.explode("lists").alias("list")).join(parts, "list").select(
-        "vec_id", "embedding", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    placed = filed.join(parts, "list").select("vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"))
+        "vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    placed = filed.join(parts, "list").select("vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"),
+                                              F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(centres.shape[1],) * 2))[0]
-    found = placed.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInArrow(
+    found = placed.groupBy("list", "part", "block").cogroup(asked.groupBy("list", "part", "block")).applyInArrow(
         _search(rotation, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -202,6 +202,15 @@ def test_nearest_vectors_find_most_true_neighbours(spark):
     assert hits >= 0.9 * 400
 
 
+def test_queries_dealt_in_blocks_find_the_same(spark, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(300, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = lambda: sorted(map(tuple, vector_search.nearest_vectors(vectors, vectors.where("vec_id < 40")).collect()))
+    together = found()
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)
+    assert found() == together and len(together) == 400
+
+
 def test_short_text_follows_its_site(spark):
     rows = [("the river and the stone are blue tonight", "en")] * 30 + [("der fluss und der stein sind heute blau", "de")] * 30
     names, table = languages.fit_text_model(spark.createDataFrame(rows, "text string, language string"))
