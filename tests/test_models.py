@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from donorscope.jobs import models
@@ -193,3 +194,21 @@ def test_svm_stays_within_two_points_of_the_exact_kernel_machine(spark):
     weights, offset = _kernel_machine(kernel[np.ix_(train, train)], y[train], np.array([balance[c] for c in y[train]]))
     exact = ((kernel[np.ix_(~train, train)] @ weights + offset > 0) == (y[~train] > 0)).mean()
     assert classification.evaluate(trained).first().accuracy == pytest.approx(exact, abs=0.02)
+
+
+def _equal_rows(spark, copies):
+    rows = [(Vectors.dense(float(i), 1.0), i % 2, 0.5 + i % 2) for i in range(4)]
+    return spark.createDataFrame(rows * copies, ["features", "target", "weight"])
+
+
+def test_equal_training_rows_become_one_weighted_point(spark):
+    points = classification.training_points(_equal_rows(spark, 50), "svm", 200).orderBy("weight").collect()
+    assert [(p.rows, p.weight) for p in points] == [(50.0, 25.0)] * 2 + [(50.0, 75.0)] * 2
+
+
+def test_forest_draws_from_a_bounded_number_of_points_of_full_weight(spark):
+    rows = _equal_rows(spark, 50)
+    assert classification.training_points(rows, "random_forest", 200, forest_points=200).count() == 200
+    points = classification.training_points(rows, "random_forest", 200, forest_points=40)
+    assert points.count() == 40
+    assert points.agg(F.sum("weight")).first()[0] == pytest.approx(200.0)
