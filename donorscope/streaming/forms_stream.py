@@ -24,14 +24,17 @@ from donorscope.sources.published import is_committed, latest_version, new_run_i
 from donorscope.streaming.runner import batch_name, read_latest, run_until_available
 
 
-def delivery_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw deliveries read as a stream from a Parquet file or folder.
 
+    By default all waiting files make one micro-batch, as every batch merges with what is stored
+    and pays for its own jobs: a backlog then costs in proportion to its rows, not to its files.
     A single file is addressed through a one-file glob, since a file stream needs a folder.
     """
     schema = spark.read.parquet(source).schema
     path = source[:-1] + f"[{source[-1]}]" if source.endswith(".parquet") else source
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def _last_values(spark: SparkSession, location: str, schema: StructType) -> KeyedStore:

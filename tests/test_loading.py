@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from donorscope.plans import upsert
@@ -124,6 +125,16 @@ def test_stream_restart_counts_each_form_once(spark):
     assert kpis.eligible_rate == 100.0 * latest.where("eligibility = 'Eligible'").count() / latest.count()
 
 
+@pytest.mark.parametrize("job, table, output", [
+    (forms_stream.campaign_kpis, "screening_forms", "totals"),
+])
+def test_stream_takes_all_waiting_files_at_once(spark, tmp_path, job, table, output):
+    rows = spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet")
+    rows.repartition(5).write.parquet(str(tmp_path / "source"))
+    assert job(spark, str(tmp_path / "source"), str(tmp_path / "state")).count()
+    assert len(list((tmp_path / "state" / output).glob("batch=*"))) == 1
+
+
 def test_stream_batch_replayed_after_a_crash_counts_once(spark, tmp_path):
     source, location = str(tmp_path / "forms"), tmp_path / "daily"
     _deliveries(spark).coalesce(1).write.parquet(source)
