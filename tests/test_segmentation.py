@@ -171,3 +171,20 @@ def test_forms_with_ten_thousand_neighborhoods_are_segmented(spark):
     assert len({r.neighborhood for r in rows}) == len(rows) == 10_000
     assert {r.cluster for r in rows} <= {0, 1, 2} and all(r.pca_3 is not None for r in rows)
     assert segments.segment_forms(forms.limit(0)).isEmpty()
+
+
+def test_kmeans_starts_pass_over_distinct_points_only(spark, monkeypatch):
+    sizes = []
+
+    class Counting(segmentation.KMeans):
+        def fit(self, rows):
+            sizes.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(segmentation, "KMeans", Counting)
+    points = spark.range(600).selectExpr("id AS record_id", "double(id % 6 + if(id % 6 > 2, 100, 0)) AS v")
+    result = segmentation.kmeans_segments(points, k=2, n_init=2, columns=["v"])
+    assert sizes == [6, 6]
+    assert result.cost == pytest.approx(400.0)
+    assert [c[0] for c in result.centers] == pytest.approx([1.0, 104.0])
+    assert result.labels.where("segment = 0").count() == 300
