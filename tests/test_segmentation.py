@@ -188,3 +188,12 @@ def test_kmeans_starts_pass_over_distinct_points_only(spark, monkeypatch):
     assert result.cost == pytest.approx(400.0)
     assert [c[0] for c in result.centers] == pytest.approx([1.0, 104.0])
     assert result.labels.where("segment = 0").count() == 300
+
+
+def test_silhouette_sends_each_point_to_a_bounded_number_of_blocks(spark, monkeypatch):
+    blocks, mean = [], segmentation._mean_silhouette
+    monkeypatch.setattr(segmentation, "_mean_silhouette", lambda *a: blocks.append(a[4]) or mean(*a))
+    points = spark.range(200).selectExpr("double(id + if(id < 100, 0, 1000)) AS v", "int(id >= 100) AS cluster")
+    small = segmentation.silhouette_score(points, ["v"], "cluster", block_rows=2, most_blocks=3).first()
+    assert blocks == [3]
+    assert small.silhouette == pytest.approx(segmentation.silhouette_score(points, ["v"], "cluster").first().silhouette)
