@@ -129,6 +129,7 @@ def test_stream_restart_counts_each_form_once(spark):
     (forms_stream.campaign_kpis, "screening_forms", "totals"),
     (forms_stream.daily_form_counts, "screening_forms", "totals"),
     (forms_stream.ingest_forms, "screening_forms", "forms/lists"),
+    (requests_stream.hourly_requests, "eligibility_requests", "keys"),
 ])
 def test_stream_takes_all_waiting_files_at_once(spark, tmp_path, job, table, output):
     rows = spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet")
