@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,22 @@ def test_reports_on_an_empty_table(spark):
     growth = trends.year_over_year_growth(featured).first()
     assert growth.total_forms == 0 and growth.last_year is None
     assert health.condition_impact(featured).count() == 0
+
+
+@pytest.mark.parametrize("text", ["\t oui\n", " OUI ", "\x1cYes\x1f", "　True\u0085"])
+def test_flags_ignore_white_space_and_case(spark, text):
+    row = spark.createDataFrame([(text, f"x{text}", None)], "a string, b string, c string").select(
+        *[fx.flag_true(F.col(c)).alias(c) for c in "abc"], fx.strip_unicode(F.col("a")).alias("stripped")).first()
+    assert (row.a, row.b, row.c, row.stripped) == (True, False, False, text.strip())
+
+
+def test_cleaning_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    # The JVM only interprets methods of over 8,000 bytes, which makes cleaning several times slower.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        forms.featured_screening_forms(frame(spark, EDGE_ROWS)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
