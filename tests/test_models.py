@@ -212,3 +212,18 @@ def test_forest_draws_from_a_bounded_number_of_points_of_full_weight(spark):
     points = classification.training_points(rows, "random_forest", 200, forest_points=40)
     assert points.count() == 40
     assert points.agg(F.sum("weight")).first()[0] == pytest.approx(200.0)
+
+
+def test_equal_test_rows_are_scored_once_and_missing_values_find_their_score(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, 30 if i % 3 else None, "Male" if i % 2 else None) for i in range(60)], "form_id int, age int, gender string")
+    seen = []
+
+    def score(_, features):
+        seen.append(features.count())
+        return features.withColumns({"probability_eligible": F.coalesce("age", F.lit(0)) / 100.0, "prediction": F.lit(0)})
+
+    monkeypatch.setattr(classification, "score", score)
+    scored = classification.score_distinct(None, rows, ["age", "gender"]).collect()
+    assert seen == [4]
+    assert {r.form_id: r.probability_eligible for r in scored} == {i: 0.3 if i % 3 else 0.0 for i in range(60)}
+    assert len(scored) == 60
