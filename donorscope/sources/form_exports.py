@@ -3,8 +3,8 @@
 Exports arrive as text lines (file name, line number, line). Line 1 of each file is its
 header, spelled in one of several ways; every other line is a record. The whole parse is
 built-in column work: Spark's CSV parser applied per line (``from_csv``), a header
-table (one row per file) resolved to canonical names and joined back to its lines, and
-``array_position`` to pick each canonical column. Empty lines, lines whose field count
+table (one row per file) that says at which place each canonical column stands, joined back
+to its lines, and a look at that place for every column. Empty lines, lines whose field count
 differs from their header's, and lines of files without a header are quarantined with
 their file name, line number and reason instead of being output.
 """
@@ -75,14 +75,12 @@ def with_fields(df: DataFrame, line: str, width: int, out: str = "_fields", only
     """Add the CSV fields of column ``line`` as an array (quotes removed; empty -> NULL).
 
     Spark's CSV parser (``from_csv`` on a wide all-string schema) runs once per line in
-    its own projection, and only on rows meeting ``only`` when given; ``width`` is the
-    greatest number of fields, and only the first ``field_count`` are kept.
+    its own projection, and only on rows meeting ``only`` when given; the others have NULL in
+    every place. ``width`` is the greatest number of fields, and the size of the array.
     """
     csv = F.from_csv(F.col(line), ", ".join(f"f{i} string" for i in range(width)), _csv_options())
     parsed = df.withColumn("_csv", csv if only is None else F.when(only, csv))
-    fields = F.slice(F.array(*[F.col(f"_csv.f{i}") for i in range(width)]), 1,
-                     F.least(field_count(F.col(line)), F.lit(width)))
-    return parsed.withColumn(out, fields).drop("_csv")
+    return parsed.withColumn(out, F.array(*[F.col(f"_csv.f{i}") for i in range(width)])).drop("_csv")
 
 
 def _canonical_header(cell: Column) -> Column:
@@ -114,26 +112,28 @@ def check_export_lines(lines: DataFrame) -> DataFrame:
     header_lines = lines.where(F.col("line_no") == 1).select("file_name", _without_cr(F.col("line")).alias("_h"))
     # Only lines as wide as their header are parsed, so the widest header sets the width.
     width = header_lines.agg(F.max(field_count(F.col("_h")))).first()[0] or 1
-    headers = small_side(with_fields(header_lines, "_h", width, "_cells").select(
-        "file_name", F.transform(F.col("_cells"), _canonical_header).alias("_names")))
+    cells = F.slice("_cells", 1, F.least(field_count(F.col("_h")), F.lit(width)))
+    names = with_fields(header_lines, "_h", width, "_cells").select("file_name", F.transform(cells, _canonical_header).alias("_names"))
+    # The place of each column is found once per file; a column that the file lacks has none.
+    headers = small_side(names.select("file_name", F.size("_names").alias("_width"), F.struct(
+        *[F.nullif(F.array_position("_names", c), F.lit(0)).cast("int").alias(c) for c in EXPORT_COLUMNS]).alias("_place"),
+        F.array_contains("_names", "age").alias("_ages")))
     records = (lines.where(F.col("line_no") > 1)
                .select("file_name", "line_no", "line", _without_cr(F.col("line")).alias("_text")))
     joined = records.join(headers, "file_name", "left")
     counted = joined.withColumn("_count", field_count(F.col("_text")))
-    reason = (F.when(F.col("_names").isNull(), F.lit("no_header"))
+    reason = (F.when(F.col("_width").isNull(), F.lit("no_header"))
               .when(F.col("_text") == "", F.lit("empty_line"))
-              .when(F.col("_count") != F.size("_names"), F.lit("field_count")))
+              .when(F.col("_count") != F.col("_width"), F.lit("field_count")))
     checked = counted.withColumn("_reason", reason)
     ok = F.col("_reason").isNull()
     with_values = with_fields(checked, "_text", width, only=ok)
-    picked = [F.when(ok & (F.array_position("_names", c) > 0),
-                     F.element_at("_fields", F.array_position("_names", c).cast("int"))).alias(c)
-              for c in EXPORT_COLUMNS]
+    picked = [F.get("_fields", F.col(f"_place.{c}") - 1).alias(c) for c in EXPORT_COLUMNS]
     return with_values.select(
         "file_name", F.col("line_no").cast("int").alias("line_no"),
         F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantined")).alias("outcome"),
         F.col("_reason").alias("reason"), F.when(~ok, F.col("line")).alias("line"), *picked,
-        F.coalesce(F.array_contains("_names", "age"), F.lit(False)).alias("declares_age"))
+        F.coalesce("_ages", F.lit(False)).alias("declares_age"))
 
 
 def parsed_rows(checked: DataFrame, *file_facts: str) -> DataFrame:
