@@ -197,3 +197,15 @@ def test_silhouette_sends_each_point_to_a_bounded_number_of_blocks(spark, monkey
     small = segmentation.silhouette_score(points, ["v"], "cluster", block_rows=2, most_blocks=3).first()
     assert blocks == [3]
     assert small.silhouette == pytest.approx(segmentation.silhouette_score(points, ["v"], "cluster").first().silhouette)
+
+
+def test_choosing_k_finds_distinct_points_once_and_scores_all_rows(spark, monkeypatch):
+    found, gather = [], segmentation.gather
+    monkeypatch.setattr(segmentation, "gather", lambda rows, *each: found.append(rows.count()) or gather(rows, *each))
+    points = spark.range(700).selectExpr("id AS record_id", "double(if(id < 400, id % 3, 100 + id % 5)) AS v")
+    best = segmentation.choose_k(points, max_clusters=3, n_init=2, columns=["v"]).where("k = 2").first()
+    assert found == [8]
+    labels = segmentation.kmeans_segments(points, k=2, n_init=2, columns=["v"], keep=["v"]).labels
+    rows = segmentation.VectorAssembler(inputCols=["v"], outputCol="features").transform(labels)
+    plain = segmentation.ClusteringEvaluator(featuresCol="features", predictionCol="segment")
+    assert best.chosen and best.silhouette == pytest.approx(plain.evaluate(rows))
