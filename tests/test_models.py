@@ -227,3 +227,21 @@ def test_equal_test_rows_are_scored_once_and_missing_values_find_their_score(spa
     assert seen == [4]
     assert {r.form_id: r.probability_eligible for r in scored} == {i: 0.3 if i % 3 else 0.0 for i in range(60)}
     assert len(scored) == 60
+
+
+def test_statistics_of_counted_rows_equal_those_of_the_rows(spark):
+    rows = spark.createDataFrame([(30.0, "b"), (30.0, "b"), (20.0, "a"), (None, "a"), (50.0, None), (41.0, None)], "x double, c string")
+    counted = rows.groupBy("x", "c").agg(F.count(F.lit(1)).alias("rows")).withColumn("constant", F.lit(0.1))
+    assert preparation.fit_fill_values(counted, ["x"], ["c"], "rows") == preparation.fit_fill_values(rows, ["x"], ["c"]) == {"x": 30.0, "c": "a"}
+    assert preparation.fit_standardizer(counted, ["x"], "rows")["x"] == pytest.approx(preparation.fit_standardizer(rows, ["x"])["x"])
+    assert preparation.fit_fill_values(counted.limit(0), ["x"], ["c"], "rows") == {"x": None, "c": "Unknown"}
+
+
+def test_training_reads_the_forms_once(spark):
+    forms = featured_forms(spark, sf_dir("sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+    ids = F.udf(lambda i: read.add(1) or i, "long").asNondeterministic()
+    modeling = preparation.modeling_table(forms.withColumn("form_id", ids("form_id")), min_rows=0)
+    trained = classification.train_eligibility_model(modeling, "lr", min_rows=10)
+    assert trained.n_train + trained.n_test == trained.test_predictions.count() + trained.n_train == read.value
+    trained.release()
