form_history: shuffle the answers once to compare deliveries

Symptom: every delivery was cleaned twice, and its answers were shuffled again by form although most forms have deliveries on one day only.
Evidence: over 1.49 million deliveries it shuffled 908 MB and took 1,976 CPU seconds per GB; two stages each cleaned all rows and wrote 215 MB.
Fix: days that are followed by another day of the same form are found from form numbers and dates alone, and only their last deliveries are handed on. Both steps share one shuffle of the answers.
Effect: at 1 GB of input CPU 1375 -> 1084 s, shuffle 9.02 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.91 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 7173 -> 4894 s, shuffle 54.18 -> 30.82 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 11.59 GB, longest task 65 -> 63 s, peak JVM execution memory of a task 487 -> 570 MB; with hot keys, at 1 GB of input CPU 1421 -> 1096 s, shuffle 9.01 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.92 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -2,8 +2,8 @@
 
 A correction is compared with the delivery before it. A form with very many deliveries must not
 end up in one task, so deliveries are compared within one day of one form, and only the last
-delivery of each day is handed on to the form's next day. A form's days are few however often it
-is delivered.
+delivery of a day is handed on to the form's next day, if there is one. A form's days are few
+however often it is delivered, and most forms have a single one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorscope import schema
+from donorscope.operators.dedup import latest_per_key
 from donorscope.plans.forms import clean_deliveries, sql_clean_select
 
 ANSWERS = schema.CLEAN_COLUMNS[1:]
@@ -23,21 +24,24 @@ _DAY = ["form_id", "received_on"]
 def form_changes(raw: DataFrame) -> DataFrame:
     """The first delivery of each form and those that differ from the one before, with the columns that differ.
 
-    A delivery exported twice equals the one before it and so leaves no row.
+    A delivery exported twice equals the one before it and so leaves no row; one without a form number
+    has no history, and one without a time of arrival counts as the form's earliest.
     """
-    within_day = Window.partitionBy(*_DAY).orderBy("received_at")
-    deliveries = (clean_deliveries(raw)
-                  .select("form_id", F.to_date("received_at").alias("received_on"), "received_at", F.struct(*ANSWERS).alias("now"))
-                  .withColumn("before", F.lag("now").over(within_day))
-                  .withColumn("closes_day", F.lead("received_at").over(within_day).isNull()))
-    closing = deliveries.where("closes_day").select(*_DAY, "now")
-    day_before = closing.select(*_DAY, F.lag("now").over(Window.partitionBy("form_id").orderBy("received_on")).alias("day_before"))
-    compared = (deliveries.join(day_before.where(F.col("day_before").isNotNull()), _DAY, "left")
+    # No day and no form number is missing here, so both joins below share one shuffle of the answers.
+    day = F.coalesce(F.to_date("received_at"), F.expr("date'0001-01-01'"))
+    deliveries = (clean_deliveries(raw).where(F.col("form_id").isNotNull())
+                  .select("form_id", day.alias("received_on"), "received_at", F.struct(*ANSWERS).alias("now")))
+    next_day = F.lead("received_on").over(Window.partitionBy("form_id").orderBy("received_on"))
+    followed = deliveries.select(*_DAY).distinct().withColumn("next_day", next_day).where(F.col("next_day").isNotNull())
+    day_before = (latest_per_key(deliveries.join(followed, _DAY), _DAY, "received_at")
+                  .select("form_id", F.col("next_day").alias("received_on"), F.col("now").alias("day_before")))
+    before = F.lag("now").over(Window.partitionBy(*_DAY).orderBy("received_at"))
+    compared = (deliveries.withColumn("before", before).join(day_before, _DAY, "left")
                 .withColumn("before", F.coalesce("before", "day_before")))
     differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(ANSWERS)]
     changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
     return (compared.withColumn("changed", changed).where(F.col("before").isNull() | (F.size("changed") > 0))
-            .select(*_DAY, "received_at", "changed", "now.*"))
+            .select("form_id", F.to_date("received_at").alias("received_on"), "received_at", "changed", "now.*"))
 
 
 def form_history(changes: DataFrame) -> DataFrame:

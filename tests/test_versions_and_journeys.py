@@ -42,6 +42,24 @@ def test_a_form_with_many_deliveries_is_never_in_one_task(spark):
     assert len([line for line in windows if "received_on" not in line.split("], [")[-2]]) == 1
 
 
+def test_deliveries_are_cleaned_and_shuffled_once_for_their_history(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as over large tables
+    changes = history.form_changes(large.read.parquet(f"{sf_dir('sf0.001')}/screening_forms.parquet"))
+    changes.collect()
+    ran = changes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Days are compared over the shuffle that brought the deliveries of each day together.
+    assert "ReusedExchange" in ran
+
+
+def test_history_of_rows_without_form_or_arrival(spark, tmp_path):
+    rows = [raw_row(1, received=_at(1)), raw_row(1, prev="Oui", received=_at(3)), raw_row(None, received=_at(1)), raw_row(None, received=_at(2)),
+            raw_row(1, prev="Non") | {"received_at": None}, raw_row(2, prev="Non") | {"received_at": None}]
+    got = [(r.form_id, r.version, r.valid_from, r.changed) for r in _history(frame(spark, rows), tmp_path).orderBy("version").collect()]
+    # The delivery without a time comes first and is left out, but what follows is compared with it.
+    assert got == [(1, 2, _at(1), ["previous_donation"]), (1, 3, _at(3), ["previous_donation"])]
+
+
 def test_second_donations_count_from_the_first_form(spark):
     visit = lambda form_id, donor, date, prev="Non", elig="Eligible", centre="Centre A": raw_row(
         form_id, donor=donor, form_date=f"{date} 08:00:00", prev=prev, elig=elig, centre=centre)
